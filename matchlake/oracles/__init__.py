@@ -1,0 +1,19 @@
+"""DuckDB SQL that states, independently of the Spark code, what some queries
+return.  The tables are registered as views under their own names; each file
+``<query>.sql`` in this folder is the statement for that query.
+"""
+
+from __future__ import annotations
+
+import os
+
+HERE = os.path.dirname(__file__)
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for name in sorted(os.listdir(HERE)):
+        if name.endswith(".sql"):
+            with open(os.path.join(HERE, name), encoding="utf-8") as f:
+                out[name[:-4]] = f.read()
+    return out
