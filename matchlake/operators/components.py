@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.accounts import _side_accounts
+from matchlake.session import reliable_checkpoint
 
 MAX_ROUNDS = 64
 
@@ -66,10 +67,10 @@ def _signature(e: DataFrame):
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(v, component): component is the smallest id reachable from v."""
-    e = _undirected(edges).checkpoint()
+    e = reliable_checkpoint(_undirected(edges))
     sig = _signature(e)
     for _ in range(MAX_ROUNDS):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = reliable_checkpoint(_small_star(_large_star(e)))
         new_sig = _signature(e)
         if new_sig == sig:
             break

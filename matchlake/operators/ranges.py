@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import range_label
+from matchlake.session import reliable_checkpoint
 
 # Ranges broadcast to every task when the list is at most this long.
 MAX_BROADCAST_RANGES = 200_000
@@ -73,7 +74,11 @@ def pending_ranges(ranges: DataFrame, done: DataFrame) -> DataFrame:
 def range_progress(feed: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per distinct range: matches held, next number to fetch, and whether the
     feed has passed the range's end."""
-    seqs = feed.select("match_seq_num").where(F.col("match_seq_num").isNotNull()).distinct()
+    # The distinct numbers feed two steps (the range join and the overall
+    # maximum); materialising them once keeps the feed from being parsed twice.
+    seqs = reliable_checkpoint(
+        feed.select("match_seq_num").where(F.col("match_seq_num").isNotNull()).distinct()
+    )
     rs = distinct_ranges(ranges)
     held = (
         join_points_to_ranges(seqs, rs, "match_seq_num")

@@ -43,7 +43,7 @@ def _malformed(st: DataFrame):
     return F.count_if(F.col("parse_status") != "ok").alias("malformed_lines")
 
 
-def _player_counts(matches: DataFrame, used) -> list:
+def _player_counts(used) -> list:
     pl = F.col("players")
     bots = F.size(F.filter(pl, lambda p: p.isNotNull() & is_bot_player(p)))
     abandoned = F.size(F.filter(pl, lambda p: p.isNotNull() & is_abandoned_player(p)))
@@ -91,7 +91,7 @@ def win_rate_job(lines: DataFrame) -> JobOutput:
         F.count_if((F.col("parse_status") == "ok") & (lobby == LOBBY_TOURNAMENT)).alias(
             "tournament_matches"
         ),
-        *_player_counts(ok, (F.col("parse_status") == "ok") & (lobby != LOBBY_COOP_BOTS)),
+        *_player_counts((F.col("parse_status") == "ok") & (lobby != LOBBY_COOP_BOTS)),
     )
     return JobOutput(result, counters, bad, st)
 
@@ -109,7 +109,7 @@ def fifth_pick_job(lines: DataFrame) -> JobOutput:
         F.count_if(
             is_ok & ~lobby.isin(LOBBY_PUBLIC, LOBBY_TOURNAMENT, LOBBY_COOP_BOTS)
         ).alias("other_lobby_matches"),
-        *_player_counts(ok, is_ok & lobby.isin(LOBBY_PUBLIC, LOBBY_TOURNAMENT)),
+        *_player_counts(is_ok & lobby.isin(LOBBY_PUBLIC, LOBBY_TOURNAMENT)),
     )
     return JobOutput(result, counters, bad, st)
 

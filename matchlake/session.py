@@ -60,3 +60,28 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def reliable_checkpoint(df):
+    """Materialise df in the checkpoint folder and cut its lineage.
+
+    Used where a result feeds several later steps, so the expensive work
+    behind it (parsing JSON, for one) runs once, and where iterative jobs
+    would otherwise grow an ever longer plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Spread a scan over the cluster's cores when it yields fewer partitions.
+
+    A small Parquet file with one row group is read by a single task; the
+    per-row work after it (JSON parsing, array functions) then runs on one core.
+    Large inputs already have more splits than cores and are left untouched,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

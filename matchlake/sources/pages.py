@@ -66,13 +66,14 @@ def page_elements(pages: DataFrame) -> DataFrame:
         "page_id", "landed_at", F.posexplode("matches").alias("position", "match")
     ).where(starts_object(F.col("match")))
     keys = F.from_json(F.col("match"), ELEMENT_KEYS, {"mode": "PERMISSIVE"})
-    return elems.select(
+    parsed = elems.select("*", F.inline(F.array(F.struct(keys.alias("k")))))
+    return parsed.select(
         "page_id",
         "landed_at",
         F.col("position").cast("int").alias("position"),
         "match",
-        keys["match_id"].alias("match_id"),
-        keys["match_seq_num"].alias("match_seq_num"),
+        F.col("k.match_id").alias("match_id"),
+        F.col("k.match_seq_num").alias("match_seq_num"),
     )
 
 

@@ -85,7 +85,6 @@ def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
     totals_root = os.path.join(state_dir, "contributions")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         new = _new_first_copies(batch, seen_root, batch_id).persist()
         typed = typed_page_matches(new.select("page_id", "landed_at", "position", "match"))
         rows = player_rows(typed.where(win_rate_used()), "radiant_win")
@@ -96,7 +95,6 @@ def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
         write_batch(contrib, totals_root, batch_id)
         write_batch(new.select(*FEED_SCHEMA.fieldNames()), seen_root, batch_id)
         new.unpersist()
-        del spark
 
     run_until_caught_up(
         pages_stream, process, os.path.join(state_dir, "_checkpoint"), "hero_win_rate"
