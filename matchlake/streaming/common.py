@@ -51,7 +51,10 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, sort_by: str | None = None) -> None:
+    """Write one batch's rows; sorting by a key lets later reads skip row groups."""
+    if sort_by is not None and sort_by in df.columns:
+        df = df.sortWithinPartitions(sort_by)
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 

@@ -20,9 +20,10 @@ from matchlake.functions.schema import MATCH_COLUMNS, MATCH_SCHEMA
 from matchlake.operators.players import player_rows
 from matchlake.plans.store import archive_pages
 from matchlake.sources.pages import page_elements, typed_page_matches
-from matchlake.sources.writers import latest_version, version_path
+from matchlake.sources.writers import committed_versions, latest_version, version_path
 from matchlake.streaming.common import (
     earlier_batches,
+    exists,
     read_all_batches,
     run_until_caught_up,
     write_batch,
@@ -52,9 +53,28 @@ def first_copies(pages: DataFrame) -> DataFrame:
 
 
 def _new_first_copies(pages: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
+    """First copies in this batch of numbers no earlier batch has seen.
+
+    Only the slice of the seen state between the batch's smallest and largest
+    number is read: state files are sorted by number, so Parquet statistics
+    skip the rest of the history.
+    """
     spark = pages.sparkSession
-    seen = earlier_batches(spark, seen_root, batch_id, FEED_SCHEMA).select("match_seq_num")
-    return first_copies(pages).join(seen, "match_seq_num", "left_anti")
+    cands = first_copies(pages)
+    lo, hi = _seq_bounds(cands)
+    if lo is None:
+        return cands
+    seen = (
+        earlier_batches(spark, seen_root, batch_id, FEED_SCHEMA)
+        .where(F.col("match_seq_num").between(lo, hi))
+        .select("match_seq_num")
+    )
+    return cands.join(seen, "match_seq_num", "left_anti")
+
+
+def _seq_bounds(df: DataFrame):
+    """Smallest and largest match_seq_num of a micro-batch's rows."""
+    return tuple(df.agg(F.min("match_seq_num"), F.max("match_seq_num")).first())
 
 
 def stream_dedup_feed(pages_stream: DataFrame, state_dir: str) -> DataFrame:
@@ -63,7 +83,7 @@ def stream_dedup_feed(pages_stream: DataFrame, state_dir: str) -> DataFrame:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = _new_first_copies(batch, feed_root, batch_id)
-        write_batch(new.select(*FEED_SCHEMA.fieldNames()), feed_root, batch_id)
+        write_batch(new.select(*FEED_SCHEMA.fieldNames()), feed_root, batch_id, "match_seq_num")
 
     run_until_caught_up(pages_stream, process, os.path.join(state_dir, "_checkpoint"), "dedup_feed")
     spark = pages_stream.sparkSession
@@ -93,7 +113,7 @@ def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("games"), F.count_if(won).alias("wins")
         )
         write_batch(contrib, totals_root, batch_id)
-        write_batch(new.select(*FEED_SCHEMA.fieldNames()), seen_root, batch_id)
+        write_batch(new.select(*FEED_SCHEMA.fieldNames()), seen_root, batch_id, "match_seq_num")
         new.unpersist()
 
     run_until_caught_up(
@@ -190,17 +210,37 @@ def stream_archive_pages(
     """
     added_root = os.path.join(state_dir, "added")
     archive_root = os.path.join(state_dir, "archive")
-    have = archived.select("range_label", "match_seq_num").distinct()
+    index_root = os.path.join(state_dir, "archive_index")
+    spark = pages_stream.sparkSession
+    if not exists(spark, os.path.join(index_root, "_SUCCESS")):
+        # The archive's own contents are indexed once, sorted by number, so
+        # each batch reads only the slice of the index its numbers fall in.
+        (
+            archived.select("range_label", "match_seq_num")
+            .distinct()
+            .repartitionByRange("match_seq_num")
+            .sortWithinPartitions("match_seq_num")
+            .write.mode("overwrite")
+            .parquet(index_root)
+        )
+    index_schema = T.StructType(
+        [T.StructField("range_label", T.StringType()), T.StructField("match_seq_num", T.LongType())]
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cands = archive_pages(batch, ranges).select("range_label", "match_seq_num", "line")
-        prior = earlier_batches(spark, added_root, batch_id, ARCHIVED_SCHEMA).select(
-            "range_label", "match_seq_num"
+        cands = archive_pages(batch, ranges).select("range_label", "match_seq_num", "line").persist()
+        lo, hi = _seq_bounds(cands)
+        in_range = F.col("match_seq_num").between(lo, hi) if lo is not None else F.lit(False)
+        have = spark.read.schema(index_schema).parquet(index_root).where(in_range)
+        prior = (
+            earlier_batches(spark, added_root, batch_id, ARCHIVED_SCHEMA)
+            .where(in_range)
+            .select("range_label", "match_seq_num")
         )
         new = cands.join(have.unionByName(prior), ["range_label", "match_seq_num"], "left_anti")
         new = new.persist()
-        write_batch(new, added_root, batch_id)
+        write_batch(new, added_root, batch_id, "match_seq_num")
         (
             new.withColumn("batch_id", F.lit(batch_id))
             .repartition("range_label")
@@ -212,6 +252,7 @@ def stream_archive_pages(
             .text(archive_root, compression="gzip")
         )
         new.unpersist()
+        cands.unpersist()
 
     run_until_caught_up(
         pages_stream, process, os.path.join(state_dir, "_checkpoint"), "archive_pages"
@@ -232,8 +273,46 @@ STORE_SCHEMA = T.StructType(
 )
 
 
-def _latest_store_version(spark: SparkSession, root: str, at_most: int) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(latest_version(spark, root, at_most))
+# Sequence numbers per store bucket: a micro-batch of newly landed pages covers
+# a narrow stretch of the feed, so it touches only a few buckets.
+STORE_BUCKET_WIDTH = 1_000_000
+
+
+def _bucket(seq):
+    return F.floor(seq / F.lit(STORE_BUCKET_WIDTH)).cast("long")
+
+
+def _bucket_paths(spark: SparkSession, root: str, at_most: int | None = None) -> dict:
+    """Newest committed folder of every bucket, among versions numbered at most at_most."""
+    newest = {}
+    jvm = spark.sparkContext._jvm
+    for number, vpath in committed_versions(spark, root):
+        if at_most is not None and number > at_most:
+            continue
+        hpath = jvm.org.apache.hadoop.fs.Path(vpath)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("bucket="):
+                newest[int(name.split("=", 1)[1])] = os.path.join(vpath, name)
+    return newest
+
+
+def read_bucketed_store(spark: SparkSession, root: str, at_most: int | None = None) -> DataFrame:
+    paths = sorted(_bucket_paths(spark, root, at_most).values())
+    if not paths:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.schema(STORE_SCHEMA).parquet(*paths)
+
+
+def _write_buckets(df: DataFrame, root: str, number: int) -> None:
+    (
+        df.withColumn("bucket", _bucket(F.col("match_seq_num")))
+        .repartition("bucket")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(version_path(root, number))
+    )
 
 
 def stream_merge_into_store(
@@ -241,10 +320,13 @@ def stream_merge_into_store(
 ) -> DataFrame:
     """Keep the typed store current by upserting each batch's page matches.
 
-    Version 0 of the store is the typed records, one row per number; batch n
-    reads the newest version at most n and writes version n + 1.  A page copy
-    replaces the stored row when it landed later (ties: larger page_id, then
-    later position); rows from the records have no landing and always yield.
+    The store is split into buckets of STORE_BUCKET_WIDTH sequence numbers.
+    Version 0 holds the typed records, one row per number; batch n reads the
+    newest version (at most n) of each bucket its matches fall in and writes
+    only those buckets as version n + 1, so a batch costs what it touches, not
+    the size of the store.  A page copy replaces the stored row when it landed
+    later (ties: larger page_id, then later position); rows from the records
+    have no landing and always yield.
     """
     spark = pages_stream.sparkSession
     if latest_version(spark, store_root) is None:
@@ -254,11 +336,10 @@ def stream_merge_into_store(
             F.lit(None).cast("long").alias("_page_id"),
             F.lit(None).cast("int").alias("_position"),
         )
-        base.write.mode("overwrite").parquet(version_path(store_root, 0))
+        _write_buckets(base, store_root, 0)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark_b = batch.sparkSession
-        current = _latest_store_version(spark_b, store_root, batch_id)
         elems = page_elements(batch).where(
             F.col("match_id").isNotNull() & F.col("match_seq_num").isNotNull()
         )
@@ -266,31 +347,50 @@ def stream_merge_into_store(
         best = elems.groupBy("match_seq_num").agg(
             F.max_by(F.struct("page_id", "landed_at", "position", "match"), order).alias("b")
         )
-        typed = typed_page_matches(best.select("b.*")).select(
-            *MATCH_COLUMNS,
-            F.col("landed_at").alias("_landed_at"),
-            F.col("page_id").alias("_page_id"),
-            F.col("position").alias("_position"),
+        typed = (
+            typed_page_matches(best.select("b.*"))
+            .select(
+                *MATCH_COLUMNS,
+                F.col("landed_at").alias("_landed_at"),
+                F.col("page_id").alias("_page_id"),
+                F.col("position").alias("_position"),
+            )
+            .persist()
+        )
+        touched = sorted(
+            r[0] for r in typed.select(_bucket(F.col("match_seq_num"))).distinct().collect()
+        )
+        if not touched:
+            typed.unpersist()
+            return
+        paths = _bucket_paths(spark_b, store_root, batch_id)
+        current_paths = [paths[b] for b in touched if b in paths]
+        current = (
+            spark_b.read.schema(STORE_SCHEMA).parquet(*current_paths)
+            if current_paths
+            else spark_b.createDataFrame([], STORE_SCHEMA)
         )
         old_key = F.struct("_landed_at", "_page_id", "_position")
         stored = current.select(
             "match_seq_num", old_key.alias("k_old"), F.col("_landed_at").isNull().alias("plain")
         )
-        candidates = typed.join(stored, "match_seq_num", "left")
-        winners = candidates.where(
-            F.col("k_old").isNull()
-            | F.col("plain")
-            | (F.struct("_landed_at", "_page_id", "_position") > F.col("k_old"))
-        ).select(*STORE_SCHEMA.fieldNames())
+        winners = (
+            typed.join(stored, "match_seq_num", "left")
+            .where(
+                F.col("k_old").isNull()
+                | F.col("plain")
+                | (F.struct("_landed_at", "_page_id", "_position") > F.col("k_old"))
+            )
+            .select(*STORE_SCHEMA.fieldNames())
+        )
         kept = current.join(winners.select("match_seq_num"), "match_seq_num", "left_anti")
-        merged = kept.unionByName(winners)
-        merged.write.mode("overwrite").parquet(version_path(store_root, batch_id + 1))
+        _write_buckets(kept.unionByName(winners), store_root, batch_id + 1)
+        typed.unpersist()
 
     run_until_caught_up(
         pages_stream, process, os.path.join(state_dir, "_checkpoint"), "merge_into_store"
     )
-    cur = latest_version(spark, store_root)
-    return spark.read.schema(STORE_SCHEMA).parquet(cur).select(*MATCH_COLUMNS)
+    return read_bucketed_store(spark, store_root).select(*MATCH_COLUMNS)
 
 
 def stream_hourly_match_counts(
