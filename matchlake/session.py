@@ -31,6 +31,10 @@ def build_session(master: str | None = None, app_name: str = "matchlake", **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Streaming state (seen numbers, per-id trackers) kept off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     defaults.update({k.replace("__", "."): v for k, v in conf.items()})
     for key, value in defaults.items():
@@ -73,15 +77,36 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+# Input bytes per task below which spreading a scan is not worth a shuffle.
+SPREAD_BYTES_PER_TASK = 256 << 10
+
+
+def input_bytes(df) -> int:
+    """Total size of the files a DataFrame reads."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
 def spread(df):
-    """Spread a scan over the cluster's cores when it yields fewer partitions.
+    """Spread a scan over more tasks when it yields fewer partitions than cores.
 
-    A small Parquet file with one row group is read by a single task; the
-    per-row work after it (JSON parsing, array functions) then runs on one core.
-    Large inputs already have more splits than cores and are left untouched,
-    so no shuffle is added at scale.
+    A small Parquet file with one row group is read by a single task, and the
+    per-row work after it (JSON parsing, array functions) then runs on one
+    core.  The target is at most one task per SPREAD_BYTES_PER_TASK of input, so
+    tiny tables stay in one task; large inputs already have more splits than
+    cores and are left untouched, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
+        return df
+    target = min(cores, input_bytes(df) // SPREAD_BYTES_PER_TASK)
+    if target > splits:
+        return df.repartition(int(target))
     return df

@@ -9,6 +9,7 @@ has already seen as state tables keyed by batch.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,34 +161,105 @@ def duplicate_ids(pairs: DataFrame) -> DataFrame:
     return first.join(second, "match_id").select("match_id", "seq_count", "first_seen")
 
 
+TRACK_OUTPUT = T.StructType(
+    [
+        T.StructField("match_id", T.LongType()),
+        T.StructField("seq_count", T.LongType()),
+        T.StructField("first_seen_us", T.LongType()),
+        T.StructField("alert", T.BooleanType()),
+    ]
+)
+TRACK_STATE = T.StructType(
+    [
+        T.StructField("seqs", T.ArrayType(T.LongType())),
+        T.StructField("landed_us", T.ArrayType(T.LongType())),
+        T.StructField("alerted", T.BooleanType()),
+    ]
+)
+
+
+def track_match_id(key, batches, state):
+    """Per match id: the earliest landing of each of its sequence numbers.
+
+    Emits a row whenever the id is carried by two or more numbers and a new
+    number arrived; ``alert`` is true only the first time.  The state holds a
+    handful of numbers per id, never the id's rows.
+    """
+    import pandas as pd
+
+    if state.exists:
+        seqs, landed, alerted = state.get
+        known = dict(zip(seqs, landed))
+    else:
+        known, alerted = {}, False
+    before = len(known)
+    for pdf in batches:
+        firsts = pdf.groupby("match_seq_num")["landed_us"].min()
+        for seq, us in firsts.items():
+            seq, us = int(seq), int(us)
+            if seq not in known or us < known[seq]:
+                known[seq] = us
+    n = len(known)
+    state.update((list(known.keys()), list(known.values()), bool(alerted or n >= 2)))
+    if n >= 2 and n != before:
+        second = sorted(known.values())[1]
+        yield pd.DataFrame(
+            {
+                "match_id": [int(key[0])],
+                "seq_count": [n],
+                "first_seen_us": [second],
+                "alert": [not alerted],
+            }
+        )
+
+
 def stream_duplicate_match_ids(pages_stream: DataFrame, state_dir: str) -> DataFrame:
-    """Alert once per match id when pages carry it on a second distinct match."""
-    pairs_root = os.path.join(state_dir, "pairs")
-    alerts_root = os.path.join(state_dir, "alerts")
+    """Alert once per match id when pages carry it on a second distinct match.
+
+    A stateful operator keyed by match id (``applyInPandasWithState``) keeps,
+    per id, the earliest landing of each number it was seen with; the state
+    lives in the streaming state store under the checkpoint.  Updates are
+    appended per batch; the final table keeps each id's latest update.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    updates_root = os.path.join(state_dir, "updates")
+    log = logging.getLogger(__name__)
+    pairs = (
+        page_elements(pages_stream)
+        .where(F.col("match_id").isNotNull() & F.col("match_seq_num").isNotNull())
+        .select("match_id", "match_seq_num", F.unix_micros("landed_at").alias("landed_us"))
+    )
+    tracked = pairs.groupBy("match_id").applyInPandasWithState(
+        track_match_id, TRACK_OUTPUT, TRACK_STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        elems = page_elements(batch).where(
-            F.col("match_id").isNotNull() & F.col("match_seq_num").isNotNull()
-        )
-        batch_pairs = elems.groupBy("match_id", "match_seq_num").agg(
-            F.min("landed_at").alias("landed_at")
-        )
-        prior = earlier_batches(spark, pairs_root, batch_id, PAIR_SCHEMA)
-        new = batch_pairs.join(prior, ["match_id", "match_seq_num"], "left_anti").persist()
-        write_batch(new, pairs_root, batch_id)
-        touched = new.select("match_id").distinct()
-        relevant = prior.join(touched, "match_id", "left_semi").unionByName(new)
-        alerted = earlier_batches(spark, alerts_root, batch_id, ALERT_SCHEMA).select("match_id")
-        alerts = duplicate_ids(relevant).join(alerted, "match_id", "left_anti")
-        write_batch(alerts, alerts_root, batch_id)
-        new.unpersist()
+        write_batch(batch, updates_root, batch_id, "match_id")
+        alerts = batch.where("alert").select("match_id").take(20)
+        if alerts:
+            log.warning(
+                "match ids now carried by more than one match: %s",
+                ", ".join(str(r.match_id) for r in alerts),
+            )
 
-    run_until_caught_up(
-        pages_stream, process, os.path.join(state_dir, "_checkpoint"), "duplicate_match_ids"
+    q = (
+        tracked.writeStream.queryName("duplicate_match_ids")
+        .outputMode("append")
+        .foreachBatch(process)
+        .option("checkpointLocation", os.path.join(state_dir, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
     )
+    q.awaitTermination()
     spark = pages_stream.sparkSession
-    return duplicate_ids(read_all_batches(spark, pairs_root, PAIR_SCHEMA))
+    updates = read_all_batches(spark, updates_root, TRACK_OUTPUT)
+    latest = updates.groupBy("match_id").agg(
+        F.max("seq_count").alias("seq_count"), F.min("first_seen_us").alias("first_seen_us")
+    )
+    return latest.select(
+        "match_id", "seq_count", F.timestamp_micros("first_seen_us").alias("first_seen")
+    )
 
 
 ARCHIVED_SCHEMA = T.StructType(

@@ -95,8 +95,9 @@ def test_duplicate_match_ids(spark, sf001, landed, workdir):
     )
     pairs = elems.groupBy("match_id", "match_seq_num").agg(F.min("landed_at").alias("landed_at"))
     _same(got, stream_pages.duplicate_ids(pairs))
-    alerts = spark.read.parquet(os.path.join(state, "alerts"))
-    assert alerts.count() == alerts.select("match_id").distinct().count()
+    updates = spark.read.parquet(os.path.join(state, "updates"))
+    alerts = updates.where("alert")
+    assert alerts.count() == alerts.select("match_id").distinct().count() == got.count()
 
 
 def test_merge_into_store(spark, sf001, landed, workdir):
