@@ -240,7 +240,7 @@ def run_reused_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_late_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.late_matches(_unique(spark, tables_dir, ("hero_id",)))
+    return quality.late_matches(_records(spark, tables_dir, ("hero_id",)))
 
 
 def run_lineup_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,15 +60,33 @@ def account_match_counts(matches: DataFrame) -> DataFrame:
 
 
 def account_counters(matches: DataFrame) -> DataFrame:
-    """Accounts, appearances and matches with an appearance and no bot; one row."""
+    """Accounts, appearances and matches with an appearance and no bot; one row.
+
+    One pass: each used match emits one row per appearance and one match row
+    carrying the match-level flag, and a single aggregate counts all three.
+    """
     app = appearances(matches)
-    per_match = app.agg(
-        F.coalesce(F.sum(F.size("counted")), F.lit(0)).cast("long").alias("appearances"),
-        F.count_if((F.size("counted") > 0) & ~F.col("has_bot")).alias("unique_matches"),
+    match_row = F.struct(
+        F.lit(None).cast("long").alias("account_id"),
+        ((F.size("counted") > 0) & ~F.col("has_bot")).alias("unique"),
+    )
+    rows = app.select(
+        F.inline(
+            F.concat(
+                F.array(match_row),
+                F.transform(
+                    "counted",
+                    lambda p: F.struct(
+                        p["account_id"].alias("account_id"), F.lit(None).cast("boolean").alias("unique")
+                    ),
+                ),
+            )
+        )
     )
-    accounts = account_match_counts(matches).agg(F.count(F.lit(1)).alias("accounts"))
-    return per_match.select(
-        accounts.scalar().alias("accounts"), "appearances", "unique_matches"
+    return rows.agg(
+        F.count_distinct("account_id").alias("accounts"),
+        F.count("account_id").alias("appearances"),
+        F.count_if(F.coalesce(F.col("unique"), F.lit(False))).alias("unique_matches"),
     )
 
 

@@ -32,7 +32,8 @@ def prefix_max_before(
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows with a smaller ``key`` (null if none).
 
-    Keys are assumed distinct.  The work is split into ``n_ranges`` contiguous
+    Rows sharing a key should be identical copies (a copy may then see its
+    twin as earlier, which leaves the maximum unchanged).  The work is split into ``n_ranges`` contiguous
     key ranges (default: the shuffle partition count), so it scales with the
     cluster instead of running in one task.
     """

@@ -8,7 +8,7 @@ partial aggregate in each task before the single shuffle on the group key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import (
@@ -90,15 +90,31 @@ def daily_hero_win_rate(matches: DataFrame) -> DataFrame:
 
 
 def hero_pick_rate(matches: DataFrame) -> DataFrame:
-    """Share of used matches in which each hero appears (once per match)."""
+    """Share of used matches in which each hero appears (once per match).
+
+    Every used match also emits one marker row, so the number of used matches
+    comes out of the same single pass; the marker total is then spread over the
+    at most one-row-per-hero result with a window over that small result.
+    """
     used = matches.where(win_rate_used())
-    picks = (
-        used.select(F.explode(F.array_distinct(F.col("players.hero_id"))).alias("hero_id"))
-        .groupBy("hero_id")
+    entries = F.concat(
+        F.array(F.struct(F.lit(True).alias("marker"), F.lit(None).cast("int").alias("hero_id"))),
+        F.transform(
+            F.array_distinct(F.col("players.hero_id")),
+            lambda h: F.struct(F.lit(False).alias("marker"), h.alias("hero_id")),
+        ),
+    )
+    counted = (
+        used.select(F.inline(entries))
+        .groupBy("marker", "hero_id")
         .agg(F.count(F.lit(1)).alias("matches"))
     )
-    total = used.agg(F.count(F.lit(1))).scalar()
-    return picks.select("hero_id", "matches", (F.col("matches") / total).alias("pick_rate"))
+    total = F.max(F.when(F.col("marker"), F.col("matches"))).over(Window.partitionBy())
+    return (
+        counted.withColumn("total", total)
+        .where(~F.col("marker"))
+        .select("hero_id", "matches", (F.col("matches") / F.col("total")).alias("pick_rate"))
+    )
 
 
 def win_rate_counters(matches: DataFrame) -> DataFrame:
