@@ -11,7 +11,7 @@ from matchlake.functions import status as rules
 from matchlake.functions.columns import range_label
 from matchlake.functions.schema import MATCH_COLUMNS, MATCH_SCHEMA
 from matchlake.operators.ranges import distinct_ranges, join_points_to_ranges
-from matchlake.sources.lines import typed_match, with_status
+from matchlake.sources.lines import typed_rows, with_status
 from matchlake.sources.pages import (
     ERROR_OBJECT,
     FAILED,
@@ -109,14 +109,13 @@ def load_match_store(lines: DataFrame) -> DataFrame:
     goes through the full typed parse.
     """
     ok, _ = _ok_archive_lines(lines)
-    winners = smallest_copy(ok)
-    return winners.select(typed_match(F.col("line")).alias("t")).select("t.*")
+    return typed_rows(smallest_copy(ok), "line")
 
 
 def run_load_match_store(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write the typed table and the quarantine of lines that are not ok."""
     ok, bad = _ok_archive_lines(lines)
-    typed = smallest_copy(ok).select(typed_match(F.col("line")).alias("t")).select("t.*")
+    typed = typed_rows(smallest_copy(ok), "line")
     write_table(typed, os.path.join(out_dir, "matches"))
     write_table(bad, os.path.join(out_dir, "quarantine"))
     return typed.sparkSession.read.parquet(os.path.join(out_dir, "matches"))
@@ -139,12 +138,19 @@ def merge_matches(records: DataFrame, page_matches: DataFrame) -> DataFrame:
     """Upsert page matches into typed records by sequence number.
 
     A number present in the pages takes the page copy; any other number keeps
-    its stored row, repeated identical rows collapsing to one.
+    its stored row, repeated identical rows collapsing to one.  Both sides are
+    unioned with a rank and reduced per number in one aggregate, so the page
+    side is computed once and the table is shuffled once (with a partial,
+    map-side step that collapses copies before the shuffle).
     """
-    page_rows = page_matches.select(*MATCH_COLUMNS)
-    kept = records.join(page_rows.select("match_seq_num"), "match_seq_num", "left_anti")
-    kept = kept.dropDuplicates(["match_seq_num"]).select(*MATCH_COLUMNS)
-    return kept.unionByName(page_rows)
+    row = F.struct(*MATCH_COLUMNS)
+    both = records.select(row.alias("r"), F.lit(0).alias("_rank")).unionByName(
+        page_matches.select(row.alias("r"), F.lit(1).alias("_rank"))
+    )
+    best = both.groupBy(F.col("r.match_seq_num").alias("_seq")).agg(
+        F.max_by("r", "_rank").alias("r")
+    )
+    return best.select("r.*")
 
 
 def merge_pages_into_store(records: DataFrame, pages: DataFrame) -> DataFrame:

@@ -42,16 +42,25 @@ def ok_lines(lines: DataFrame, complete: Completeness) -> DataFrame:
     return with_status(lines, complete).where(F.col("parse_status") == "ok")
 
 
-def typed_match(text):
-    """Typed match struct from JSON text: wrong-typed or absent fields become null."""
-    m = F.from_json(text, MATCH_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.struct(
+def typed_rows(df: DataFrame, text: str, *keep: str) -> DataFrame:
+    """Typed match columns parsed from JSON text, with the ``keep`` columns.
+
+    Absent, null and wrongly typed fields become null; start_time turns from
+    Unix seconds into a timestamp.  The text is parsed once per row: the parse
+    sits in a generator, so neither field accesses nor later filters repeat it.
+    """
+    m = F.from_json(F.col(text), MATCH_JSON_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = df.select(*keep, F.inline(F.array(F.struct(m.alias("_t")))))
+    return parsed.select(
+        *keep,
         *[
-            (F.timestamp_seconds(m["start_time"]) if f.name == "start_time" else m[f.name]).alias(
-                f.name
-            )
+            (
+                F.timestamp_seconds(F.col("_t.start_time"))
+                if f.name == "start_time"
+                else F.col(f"_t.{f.name}")
+            ).alias(f.name)
             for f in MATCH_JSON_SCHEMA.fields
-        ]
+        ],
     )
 
 
@@ -69,6 +78,6 @@ __all__ = [
     "read_archive_text",
     "with_status",
     "ok_lines",
-    "typed_match",
+    "typed_rows",
     "status_counts",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from matchlake.functions.columns import safe_size
 from matchlake.functions.schema import CORRUPT_FIELD, PAGE_SCHEMA, SYNTAX_ONLY_SCHEMA
 from matchlake.functions.status import JSON_OPTIONS, starts_object
-from matchlake.sources.lines import typed_match
+from matchlake.sources.lines import typed_rows
 
 ELEMENT_KEYS = T.StructType(
     [T.StructField("match_id", T.LongType()), T.StructField("match_seq_num", T.LongType())]
@@ -48,7 +48,10 @@ def classify_pages(pages: DataFrame) -> DataFrame:
         .when(flagged | p["result"]["matches"].isNull(), F.lit(ERROR_OBJECT))
         .otherwise(F.lit(USED))
     )
-    return parsed.withColumn("page_kind", kind).select(
+    # A generator again, so that filters on page_kind do not copy the
+    # syntax-only parse into themselves.
+    kinds = parsed.select("*", F.inline(F.array(F.struct(kind.alias("page_kind")))))
+    return kinds.select(
         *pages.columns,
         "page_kind",
         F.when(F.col("page_kind") == USED, p["result"]["matches"]).alias("matches"),
@@ -84,9 +87,7 @@ def unnest_pages(pages: DataFrame) -> DataFrame:
 
 def typed_page_matches(elements: DataFrame) -> DataFrame:
     """Typed matches of page elements, with page provenance columns kept."""
-    return elements.select(
-        "page_id", "landed_at", "position", typed_match(F.col("match")).alias("t")
-    ).select("page_id", "landed_at", "position", "t.*")
+    return typed_rows(elements, "match", "page_id", "landed_at", "position")
 
 
 def page_fetch_health(pages: DataFrame) -> DataFrame:
