@@ -137,3 +137,21 @@ def test_approx_queries_within_bounds(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(d) if v == val]
             target = quant * len(d)
             assert min(abs(rk - target) for rk in ranks) <= 0.01 * len(d) + 1
+
+
+def test_draft_model_beats_constant_guess(spark, sf001, workdir):
+    """Scored on the landed feed it never trained on: log loss at most that of
+    always guessing the training Radiant share (plus 0.01 below 50,000 rows)."""
+    from matchlake.operators import ratings
+
+    train = tables.match_records(spark, sf001, ("hero_id", "player_slot"))
+    score = ep._page_first_copies_typed(spark, sf001)
+    scored, model, report = ratings.train_and_score(train, score)
+    slack = -0.005 if report["training_rows"] >= 50_000 else 0.01
+    assert report["model_log_loss"] <= report["baseline_log_loss"] + slack
+    rows = scored.collect()
+    assert all(0.0 <= r.p_radiant_win <= 1.0 for r in rows)
+    assert len({r.match_seq_num for r in rows}) == len(rows)
+    out = ep.run_draft_win_model(spark, sf001, os.path.join(workdir, "draft"))
+    assert out.count() == len(rows)
+    assert os.path.isdir(os.path.join(workdir, "draft", "model"))
