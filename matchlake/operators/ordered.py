@@ -9,37 +9,47 @@ prefix over the few range totals.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _range_bucket(df: DataFrame, key: str, n_ranges: int) -> DataFrame:
+def _range_bucket(df: DataFrame, key: str, n_ranges: int, bounds_from: DataFrame) -> DataFrame:
     """Tag each row with the index of its contiguous key range."""
     if n_ranges <= 1:
         return df.withColumn("_bucket", F.lit(0))
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = sorted(set(df.approxQuantile(key, probs, 0.001)))
+    bounds = sorted(set(bounds_from.approxQuantile(key, probs, 0.001)))
     if not bounds:
         return df.withColumn("_bucket", F.lit(0))
-    arr = F.array(*[F.lit(int(b)) for b in bounds])
-    # Number of bounds strictly below the key: monotone in the key.
-    bucket = F.size(F.filter(arr, lambda b: b < F.col(key)))
-    return df.withColumn("_bucket", bucket)
+    # Bucketizer maps [split_i, split_i+1) to i, so the index grows with the key.
+    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
+    bucketizer = Bucketizer(
+        splits=splits, inputCol="_key", outputCol="_bucket_d", handleInvalid="keep"
+    )
+    tagged = bucketizer.transform(df.withColumn("_key", F.col(key).cast("double")))
+    return tagged.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_key", "_bucket_d")
 
 
 def prefix_max_before(
-    df: DataFrame, key: str, value: str, out: str, n_ranges: int | None = None
+    df: DataFrame,
+    key: str,
+    value: str,
+    out: str,
+    n_ranges: int | None = None,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows with a smaller ``key`` (null if none).
 
-    Rows sharing a key should be identical copies (a copy may then see its
-    twin as earlier, which leaves the maximum unchanged).  The work is split into ``n_ranges`` contiguous
+    Keys should be distinct.  The work is split into ``n_ranges`` contiguous
     key ranges (default: the shuffle partition count), so it scales with the
-    cluster instead of running in one task.
+    cluster instead of running in one task.  The cut points are approximate
+    quantiles of ``bounds_from`` (default: df itself), which can be a cheaper
+    source of the same key column.
     """
     if n_ranges is None:
         n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    tagged = _range_bucket(df, key, n_ranges)
+    tagged = _range_bucket(df, key, n_ranges, df if bounds_from is None else bounds_from)
     within = Window.partitionBy("_bucket").orderBy(key).rowsBetween(
         Window.unboundedPreceding, -1
     )

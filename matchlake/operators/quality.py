@@ -98,21 +98,20 @@ def late_matches(matches: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Matches that start more than max_lag_seconds before the latest start seen
     earlier in the feed (feed order is match_seq_num).
 
-    Rows sharing a sequence number are identical copies, and a copy cannot
-    raise the running maximum above its own start, so the table is not
-    de-duplicated first (that would shuffle every row); only the few late rows
-    found are reduced to one per number.
+    Copies of a match are collapsed on the three columns read, with a map-side
+    step before the shuffle, so even a match loaded very many times reaches the
+    ordered scan once; the range cut points come from the raw key column.
     """
-    dated = matches.where(F.col("start_time").isNotNull()).select(
+    raw = matches.where(F.col("start_time").isNotNull()).select(
         "match_seq_num", "match_id", "start_time"
     )
-    ahead = prefix_max_before(dated, "match_seq_num", "start_time", "ahead")
+    dated = raw.dropDuplicates(["match_seq_num"])
+    ahead = prefix_max_before(dated, "match_seq_num", "start_time", "ahead", bounds_from=raw)
     lag_us = F.unix_micros(F.col("ahead")) - F.unix_micros(F.col("start_time"))
     whole_seconds = (lag_us / F.lit(1_000_000)).cast("long")
-    late = ahead.where(lag_us > F.lit(max_lag_seconds * 1_000_000)).select(
+    return ahead.where(lag_us > F.lit(max_lag_seconds * 1_000_000)).select(
         "match_seq_num", "match_id", "start_time", whole_seconds.alias("lag_seconds")
     )
-    return late.dropDuplicates(["match_seq_num"])
 
 
 def lineup_anomalies(matches: DataFrame) -> DataFrame:
