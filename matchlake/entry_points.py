@@ -345,9 +345,7 @@ def run_select_seq_range(
 ) -> DataFrame:
     """Typed matches with lo <= match_seq_num < hi; the filter reaches the scan."""
     recs = tables.match_records(spark, tables_dir)
-    return recs.where((F.col("match_seq_num") >= lo) & (F.col("match_seq_num") < hi)).select(
-        "match_id", "match_seq_num", "start_time"
-    )
+    return ranges.select_seq_range(recs, lo, hi).select("match_id", "match_seq_num", "start_time")
 
 
 def run_assign_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,6 +55,16 @@ def join_points_to_ranges(points: DataFrame, ranges: DataFrame, key: str) -> Dat
     )
 
 
+def select_seq_range(matches: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Rows with lo <= match_seq_num < hi (hi excluded, unlike ``between``).
+
+    A plain comparison on a column, so the filter reaches the Parquet scan and
+    row groups outside the range are skipped by their statistics.
+    """
+    seq = F.col("match_seq_num")
+    return matches.where((seq >= lo) & (seq < hi))
+
+
 def assign_ranges(seqs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each distinct sequence number tagged with every range that holds it."""
     points = seqs.select("match_seq_num").distinct()
@@ -178,6 +188,7 @@ def archive_label(source_file) -> object:
 
 __all__ = [
     "MAX_BROADCAST_RANGES",
+    "select_seq_range",
     "assign_ranges",
     "pending_ranges",
     "range_progress",
