@@ -302,6 +302,32 @@ def run_sanity_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_jobs.sanity_check_job(tables.match_lines(spark, tables_dir)).result
 
 
+def run_win_rate_job_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The win-rate job's counters over the raw archive: malformed lines, co-op
+    and tournament matches, bot and abandoned players in the matches it reads."""
+    return archive_jobs.win_rate_job(tables.match_lines(spark, tables_dir)).counters
+
+
+def run_fifth_pick_job_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifth-pick job's counters over the raw archive."""
+    return archive_jobs.fifth_pick_job(tables.match_lines(spark, tables_dir)).counters
+
+
+def run_named_player_job_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named-player job's counters over the raw archive."""
+    return archive_jobs.named_player_job(tables.match_lines(spark, tables_dir)).counters
+
+
+def run_sanity_check_job_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed lines under the duplicate check's rule."""
+    return archive_jobs.sanity_check_job(tables.match_lines(spark, tables_dir)).counters
+
+
+def run_archive_pages_job_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages the page-archiving job skips: failed, truncated and error objects."""
+    return store.page_skip_counts(tables.api_pages(spark, tables_dir))
+
+
 def run_archive_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = with_status(tables.match_lines(spark, tables_dir), rules.need_id_and_seq)
     return ranges.archive_file_check(st)

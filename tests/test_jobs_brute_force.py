@@ -169,3 +169,23 @@ def test_sanity_check_and_status_counts(spark, data_root, folder):
     assert got == {m: n for m, n in ids.items() if n > 1}
     got_st = {r.parse_status: r.lines for r in ep.run_parse_status_counts(spark, d).collect()}
     assert got_st == dict(statuses)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_job_counter_queries(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    lines = _rows(spark, d)
+    bad = sum(job_status(l, named_complete) != "ok" for l in lines)
+    assert ep.run_named_player_job_counters(spark, d).first().malformed_lines == bad
+    bad = sum(brute_status(l, required=("match_id",)) != "ok" for l in lines)
+    assert ep.run_sanity_check_job_counters(spark, d).first().malformed_lines == bad
+    wr = ep.run_win_rate_job_counters(spark, d).first()
+    assert wr.malformed_lines == sum(job_status(l, win_rate_complete) != "ok" for l in lines)
+    fp = ep.run_fifth_pick_job_counters(spark, d).first()
+    assert fp.malformed_lines == sum(job_status(l, fifth_pick_complete) != "ok" for l in lines)
+    from test_parsing import _page_kind
+
+    kinds = Counter(_page_kind(r) for r in tables.api_pages(spark, d).collect())
+    skips = ep.run_archive_pages_job_counters(spark, d).first().asDict()
+    assert skips == dict(failed_pages=kinds["failed"], truncated_pages=kinds["truncated"],
+                         error_object_pages=kinds["error_object"])
