@@ -76,8 +76,10 @@ def hero_strength_rating(matches: DataFrame) -> DataFrame:
     n_heroes = _max_hero(matches)
     feats = draft_features(matches, n_heroes, "radiant_win").select(
         "features", "radiant", "dire", F.col("radiant_win").cast("double").alias("label")
-    ).persist()
-    model = fit_draft_model(feats.select("features", "label"))
+    )
+    train = feats.select("features", "label").persist()
+    model = fit_draft_model(train)
+    train.unpersist()
     ratings = [float(x) for x in model.coefficients.toArray()]
     games = (
         feats.select(F.explode(F.concat("radiant", "dire")).alias("hero_id"))
@@ -133,6 +135,7 @@ def train_and_score(train_matches: DataFrame, score_matches: DataFrame, reg_tota
         "model_log_loss": log_loss(known, "p_radiant_win"),
         "baseline_log_loss": baseline_log_loss(known, share),
     }
+    train.unpersist()
     return scored.select("match_seq_num", "p_radiant_win"), model, report
 
 

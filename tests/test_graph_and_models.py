@@ -110,6 +110,12 @@ def test_approx_queries_within_bounds(spark, sf001):
     got = {r.lobby_type: r.accounts for r in ep.run_approx_distinct_named_accounts(spark, sf001).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    per_hero = named.where(F.col("p.hero_id").isNotNull()).groupBy(F.col("p.hero_id").alias("h")).agg(
+        F.countDistinct("p.account_id").alias("n"))
+    exact_h = {r.h: r.n for r in per_hero.collect()}
+    got_h = {r.hero_id: r.accounts for r in ep.run_approx_accounts_per_hero(spark, sf001).collect()}
+    assert set(got_h) == set(exact_h)
+    assert all(abs(got_h[k] - exact_h[k]) <= 0.05 * exact_h[k] for k in exact_h)
 
     rows = lineups.leave_one_out(lineups.lineup_sides(recs))
     n = rows.count()
