@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlake.functions import status as rules
 from matchlake.plans import archive_jobs
