@@ -313,9 +313,11 @@ def stream_archive_pages(
         new = cands.join(have.unionByName(prior), ["range_label", "match_seq_num"], "left_anti")
         new = new.persist()
         write_batch(new, added_root, batch_id, "match_seq_num")
+        # Range partitioning on (range, number) splits a hot range over tasks
+        # and keeps each file in feed order.
         (
             new.withColumn("batch_id", F.lit(batch_id))
-            .repartition("range_label")
+            .repartitionByRange("range_label", "match_seq_num")
             .sortWithinPartitions("range_label", "match_seq_num")
             .select("range_label", "batch_id", "line")
             .write.mode("overwrite")
@@ -378,9 +380,11 @@ def read_bucketed_store(spark: SparkSession, root: str, at_most: int | None = No
 
 
 def _write_buckets(df: DataFrame, root: str, number: int) -> None:
+    # Range partitioning on (bucket, number): a bucket holding a large share of
+    # the rows is written by several tasks, each producing its own files.
     (
         df.withColumn("bucket", _bucket(F.col("match_seq_num")))
-        .repartition("bucket")
+        .repartitionByRange("bucket", "match_seq_num")
         .write.mode("overwrite")
         .partitionBy("bucket")
         .parquet(version_path(root, number))
