@@ -20,7 +20,7 @@ from matchlake.functions.columns import is_abandoned_player, is_bot_player
 from matchlake.functions.schema import LOBBY_COOP_BOTS, LOBBY_PUBLIC, LOBBY_TOURNAMENT
 from matchlake.operators import accounts, lineups, players
 from matchlake.operators.quality import assert_no_duplicates
-from matchlake.sources.lines import with_status
+from matchlake.sources.lines import parse_matches, with_status
 from matchlake.sources.writers import write_counters, write_report, write_table
 
 
@@ -32,11 +32,11 @@ class JobOutput:
     statuses: DataFrame
 
 
-def _split(lines: DataFrame, rule) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _split(lines: DataFrame, rule, on_error: str = "set_aside"):
+    """Statuses, ok matches and set-aside lines; in fail mode any bad line raises."""
+    ok, bad = parse_matches(lines, rule, on_error)
     st = with_status(lines, rule)
-    ok = st.where(F.col("parse_status") == "ok").select("m.*")
-    bad = st.where(F.col("parse_status") != "ok").select("source_file", "line", "parse_status")
-    return st, ok, bad
+    return st, ok.drop("source_file"), bad
 
 
 def _malformed(st: DataFrame):
@@ -77,9 +77,9 @@ def parse_status_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def win_rate_job(lines: DataFrame) -> JobOutput:
+def win_rate_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
     """Hero win rates from raw lines: every lobby but co-op, bots and leavers in."""
-    st, ok, bad = _split(lines, rules.need_for_win_rate)
+    st, ok, bad = _split(lines, rules.need_for_win_rate, on_error)
     lobby = F.col("lobby_type")
     used = ok.where(lobby != LOBBY_COOP_BOTS)
     result = players.hero_win_rate(used)
@@ -96,9 +96,9 @@ def win_rate_job(lines: DataFrame) -> JobOutput:
     return JobOutput(result, counters, bad, st)
 
 
-def fifth_pick_job(lines: DataFrame) -> JobOutput:
+def fifth_pick_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
     """Fifth-pick counts from raw lines, public and tournament lobbies only."""
-    st, ok, bad = _split(lines, rules.need_for_fifth_pick)
+    st, ok, bad = _split(lines, rules.need_for_fifth_pick, on_error)
     lobby = F.col("lobby_type")
     result = lineups.fifth_pick_counts(ok)
     is_ok = F.col("parse_status") == "ok"
@@ -114,9 +114,9 @@ def fifth_pick_job(lines: DataFrame) -> JobOutput:
     return JobOutput(result, counters, bad, st)
 
 
-def named_player_job(lines: DataFrame) -> JobOutput:
+def named_player_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
     """Appearances per named account, each match read up to its first bot."""
-    st, ok, bad = _split(lines, rules.need_id_and_players)
+    st, ok, bad = _split(lines, rules.need_id_and_players, on_error)
     result = accounts.account_match_counts(ok)
     c = accounts.account_counters(ok)
     counters = c.select(
@@ -128,9 +128,9 @@ def named_player_job(lines: DataFrame) -> JobOutput:
     return JobOutput(result, counters, bad, st)
 
 
-def sanity_check_job(lines: DataFrame) -> JobOutput:
+def sanity_check_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
     """Match ids carried by more than one ok line (64-bit ids, nothing removed)."""
-    st, ok, bad = _split(lines, rules.need_id)
+    st, ok, bad = _split(lines, rules.need_id, on_error)
     result = (
         ok.groupBy("match_id")
         .agg(F.count(F.lit(1)).alias("copies"))

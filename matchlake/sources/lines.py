@@ -42,6 +42,32 @@ def ok_lines(lines: DataFrame, complete: Completeness) -> DataFrame:
     return with_status(lines, complete).where(F.col("parse_status") == "ok")
 
 
+class MalformedLinesError(ValueError):
+    """Raised in fail mode when any archive line is not ok."""
+
+
+def parse_matches(
+    lines: DataFrame, complete: Completeness, on_error: str = "set_aside"
+) -> tuple[DataFrame, DataFrame]:
+    """Split lines into parsed ok matches and set-aside lines with their status.
+
+    ``on_error="set_aside"`` (the default) keeps going and returns the bad lines
+    beside the good ones; ``on_error="fail"`` raises MalformedLinesError,
+    quoting a few bad lines, when there is any.
+    """
+    if on_error not in ("set_aside", "fail"):
+        raise ValueError(f"on_error must be 'set_aside' or 'fail', not {on_error!r}")
+    st = with_status(lines, complete)
+    bad = st.where(F.col("parse_status") != "ok").select("source_file", "line", "parse_status")
+    if on_error == "fail":
+        sample = bad.take(5)
+        if sample:
+            shown = "; ".join(f"{r.source_file}: {r.parse_status}: {r.line[:80]!r}" for r in sample)
+            raise MalformedLinesError(f"archive lines that are not ok, e.g. {shown}")
+    ok = st.where(F.col("parse_status") == "ok").select("source_file", "m.*")
+    return ok, bad
+
+
 def typed_rows(df: DataFrame, text: str, *keep: str) -> DataFrame:
     """Typed match columns parsed from JSON text, with the ``keep`` columns.
 
@@ -77,6 +103,8 @@ __all__ = [
     "read_archive_text",
     "with_status",
     "ok_lines",
+    "parse_matches",
+    "MalformedLinesError",
     "typed_rows",
     "status_counts",
 ]

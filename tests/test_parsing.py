@@ -136,3 +136,17 @@ def test_page_fetch_health_adds_up(spark, sf001):
     assert h.failed + h.truncated + h.error_object + h.used == h.pages
     assert h.distinct_matches <= h.matches
     assert h.refetched >= 0 and h.empty <= h.used
+
+
+def test_fail_mode_raises_on_bad_lines(spark):
+    from matchlake.sources.lines import MalformedLinesError, parse_matches
+
+    df = spark.createDataFrame([("f", l) for l, _ in BAD_LINES], "source_file string, line string")
+    ok, bad = parse_matches(df, rules.need_id_and_players)
+    assert ok.count() == sum(s == "ok" for _, s in BAD_LINES)
+    assert bad.count() == sum(s != "ok" for _, s in BAD_LINES)
+    with pytest.raises(MalformedLinesError):
+        parse_matches(df, rules.need_id_and_players, on_error="fail")
+    good = df.where(df.line.startswith('{"match_id":4294967297'))
+    ok, bad = parse_matches(good, rules.need_id_and_players, on_error="fail")
+    assert ok.count() == 1 and bad.count() == 0
