@@ -91,47 +91,43 @@ def typed_page_matches(elements: DataFrame) -> DataFrame:
 
 
 def page_fetch_health(pages: DataFrame) -> DataFrame:
-    """One-row summary of the landed fetches.
+    """One-row summary of the landed fetches, from a single scan and parse.
 
-    refetched counts rows whose (start_at_seq, body) equal those of a row that
-    landed earlier; bodies are compared through SHA-256 digests so that the
-    shuffle carries 32 bytes per page instead of the whole response.
+    Each page becomes one row per array element (one row if it has none);
+    page-level counts read the first row of each page.  A page is a refetch
+    when an earlier page has the same (start_at_seq, body), so refetched is
+    the page count minus the number of distinct such pairs; bodies are
+    compared through SHA-256 digests so the distinct step carries 32 bytes.
     """
-    kinds = classify_pages(pages)
-    per_page = kinds.select(
+    kinds = classify_pages(pages).withColumn("digest", F.sha2(F.col("body"), 256))
+    rows = kinds.select(
         "page_kind",
+        "start_at_seq",
+        "digest",
         safe_size(F.col("matches")).alias("n_elems"),
-        safe_size(F.filter("matches", lambda e: starts_object(e))).alias("n_matches"),
+        F.posexplode_outer("matches").alias("position", "element"),
     )
-    counts = per_page.agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(F.col("page_kind") == FAILED).alias("failed"),
-        F.count_if(F.col("page_kind") == TRUNCATED).alias("truncated"),
-        F.count_if(F.col("page_kind") == ERROR_OBJECT).alias("error_object"),
-        F.count_if(F.col("page_kind") == USED).alias("used"),
-        F.count_if((F.col("page_kind") == USED) & (F.col("n_elems") == 0)).alias("empty"),
-        F.coalesce(F.sum("n_matches"), F.lit(0)).cast("long").alias("matches"),
+    keys = F.from_json(F.col("element"), ELEMENT_KEYS, {"mode": "PERMISSIVE"})
+    rows = rows.select(
+        "*",
+        F.inline(F.array(F.struct(
+            F.when(starts_object(F.col("element")), keys["match_seq_num"]).alias("seq")
+        ))),
     )
-    refetched = (
-        pages.groupBy("start_at_seq", F.sha2(F.col("body"), 256).alias("digest"))
-        .agg((F.count(F.lit(1)) - 1).alias("extra"))
-        .agg(F.coalesce(F.sum("extra"), F.lit(0)).cast("long").alias("refetched"))
-    )
-    distinct = (
-        page_elements(pages)
-        .where(F.col("match_seq_num").isNotNull())
-        .select("match_seq_num")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("distinct_matches"))
-    )
-    return counts.select(
-        "pages",
-        "failed",
-        "truncated",
-        "error_object",
-        "used",
-        "empty",
-        refetched.scalar().alias("refetched"),
-        "matches",
-        distinct.scalar().alias("distinct_matches"),
+    first = F.coalesce(F.col("position"), F.lit(0)) == 0
+    is_match = F.coalesce(starts_object(F.col("element")), F.lit(False))
+    used = F.col("page_kind") == USED
+    return rows.agg(
+        F.count_if(first).alias("pages"),
+        F.count_if(first & (F.col("page_kind") == FAILED)).alias("failed"),
+        F.count_if(first & (F.col("page_kind") == TRUNCATED)).alias("truncated"),
+        F.count_if(first & (F.col("page_kind") == ERROR_OBJECT)).alias("error_object"),
+        F.count_if(first & used).alias("used"),
+        F.count_if(first & used & (F.col("n_elems") == 0)).alias("empty"),
+        (
+            F.count_if(first)
+            - F.count_distinct(F.when(first, F.struct("start_at_seq", "digest")))
+        ).alias("refetched"),
+        F.count_if(used & is_match).alias("matches"),
+        F.count_distinct(F.when(used, F.col("seq"))).alias("distinct_matches"),
     )
