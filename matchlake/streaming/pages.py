@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,7 @@ from matchlake.operators.players import player_rows
 from matchlake.plans.store import archive_pages
 from matchlake.sources.pages import page_elements, typed_page_matches
 from matchlake.sources.writers import committed_versions, latest_version, version_path
+from matchlake.streaming import trackers
 from matchlake.streaming.common import (
     earlier_batches,
     exists,
@@ -178,41 +180,6 @@ TRACK_STATE = T.StructType(
 )
 
 
-def track_match_id(key, batches, state):
-    """Per match id: the earliest landing of each of its sequence numbers.
-
-    Emits a row whenever the id is carried by two or more numbers and a new
-    number arrived; ``alert`` is true only the first time.  The state holds a
-    handful of numbers per id, never the id's rows.
-    """
-    import pandas as pd
-
-    if state.exists:
-        seqs, landed, alerted = state.get
-        known = dict(zip(seqs, landed))
-    else:
-        known, alerted = {}, False
-    before = len(known)
-    for pdf in batches:
-        firsts = pdf.groupby("match_seq_num")["landed_us"].min()
-        for seq, us in firsts.items():
-            seq, us = int(seq), int(us)
-            if seq not in known or us < known[seq]:
-                known[seq] = us
-    n = len(known)
-    state.update((list(known.keys()), list(known.values()), bool(alerted or n >= 2)))
-    if n >= 2 and n != before:
-        second = sorted(known.values())[1]
-        yield pd.DataFrame(
-            {
-                "match_id": [int(key[0])],
-                "seq_count": [n],
-                "first_seen_us": [second],
-                "alert": [not alerted],
-            }
-        )
-
-
 def stream_duplicate_match_ids(pages_stream: DataFrame, state_dir: str) -> DataFrame:
     """Alert once per match id when pages carry it on a second distinct match.
 
@@ -223,6 +190,9 @@ def stream_duplicate_match_ids(pages_stream: DataFrame, state_dir: str) -> DataF
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    # The tracker runs in Python workers; shipping its module by value means
+    # the workers need not have this package on their import path.
+    cloudpickle.register_pickle_by_value(trackers)
     updates_root = os.path.join(state_dir, "updates")
     log = logging.getLogger(__name__)
     pairs = (
@@ -231,7 +201,7 @@ def stream_duplicate_match_ids(pages_stream: DataFrame, state_dir: str) -> DataF
         .select("match_id", "match_seq_num", F.unix_micros("landed_at").alias("landed_us"))
     )
     tracked = pairs.groupBy("match_id").applyInPandasWithState(
-        track_match_id, TRACK_OUTPUT, TRACK_STATE, "append", GroupStateTimeout.NoTimeout
+        trackers.track_match_id, TRACK_OUTPUT, TRACK_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -1,0 +1,40 @@
+"""Per-key state functions run by Python workers inside stateful streams.
+
+Kept in a module of their own, with no imports from this package, so that the
+module can be shipped to the workers by value.
+"""
+
+import pandas as pd
+
+
+def track_match_id(key, batches, state):
+    """Per match id: the earliest landing of each of its sequence numbers.
+
+    Emits a row whenever the id is carried by two or more numbers and a new
+    number arrived; ``alert`` is true only the first time.  The state holds a
+    handful of numbers per id, never the id's rows.
+    """
+    if state.exists:
+        seqs, landed, alerted = state.get
+        known = dict(zip(seqs, landed))
+    else:
+        known, alerted = {}, False
+    before = len(known)
+    for pdf in batches:
+        firsts = pdf.groupby("match_seq_num")["landed_us"].min()
+        for seq, us in firsts.items():
+            seq, us = int(seq), int(us)
+            if seq not in known or us < known[seq]:
+                known[seq] = us
+    n = len(known)
+    state.update((list(known.keys()), list(known.values()), bool(alerted or n >= 2)))
+    if n >= 2 and n != before:
+        second = sorted(known.values())[1]
+        yield pd.DataFrame(
+            {
+                "match_id": [int(key[0])],
+                "seq_count": [n],
+                "first_seen_us": [second],
+                "alert": [not alerted],
+            }
+        )
