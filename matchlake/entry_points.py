@@ -187,7 +187,8 @@ def run_hero_strength_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.hero_strength_rating(_records(spark, tables_dir, LINEUP_FIELDS))
 
 
-def _page_first_copies_typed(spark, tables_dir):
+def page_first_copies_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page match once (its first landed copy), typed."""
     first = stream_pages.first_copies(tables.api_pages(spark, tables_dir))
     return page_src.typed_page_matches(first.select("page_id", "landed_at", "position", "match"))
 
@@ -196,7 +197,7 @@ def run_draft_win_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Fit on the typed history, save the model and the log-loss report, and
     return the Radiant win chance of every usable page match."""
     train = _records(spark, tables_dir, LINEUP_FIELDS)
-    score = _page_first_copies_typed(spark, tables_dir)
+    score = page_first_copies_typed(spark, tables_dir)
     scored, model, report = ratings.train_and_score(train, score)
     out_dir = out_dir or scratch_dir(spark, "draft_win_model")
     model.write().overwrite().save(os.path.join(out_dir, "model"))

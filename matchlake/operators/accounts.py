@@ -195,7 +195,7 @@ def account_activity(matches: DataFrame) -> DataFrame:
     )
 
 
-def _side_accounts(matches: DataFrame, min_account: int | None = None) -> DataFrame:
+def side_accounts(matches: DataFrame, min_account: int | None = None) -> DataFrame:
     """Per match and side, the sorted distinct named account ids."""
     def keep(p):
         cond = is_named(p) & p["player_slot"].isNotNull()
@@ -231,7 +231,7 @@ def account_coplay_pairs(matches: DataFrame, min_matches: int = 3) -> DataFrame:
     players), never across a group of matches, so the fan-out per row is bounded
     by the team size.
     """
-    sides = _side_accounts(
+    sides = side_accounts(
         matches.where(F.col("radiant_win").isNotNull()).select("radiant_win", "players")
     )
     pairs = sides.select(

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.accounts import _side_accounts
+from matchlake.operators.accounts import side_accounts
 from matchlake.session import reliable_checkpoint
 
 MAX_ROUNDS = 64
@@ -24,7 +24,7 @@ MAX_ROUNDS = 64
 
 def coplay_edges(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): named accounts with a positive id, and star edges per team."""
-    sides = _side_accounts(matches.select("players"), min_account=0).select("accounts")
+    sides = side_accounts(matches.select("players"), min_account=0).select("accounts")
     nodes = sides.select(F.explode("accounts").alias("v")).distinct()
     edges = sides.where(F.size("accounts") >= 2).select(
         F.col("accounts")[0].alias("u"),

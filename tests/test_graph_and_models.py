@@ -151,7 +151,7 @@ def test_draft_model_beats_constant_guess(spark, sf001, workdir):
     from matchlake.operators import ratings
 
     train = tables.match_records(spark, sf001, ("hero_id", "player_slot"))
-    score = ep._page_first_copies_typed(spark, sf001)
+    score = ep.page_first_copies_typed(spark, sf001)
     scored, model, report = ratings.train_and_score(train, score)
     slack = -0.005 if report["training_rows"] >= 50_000 else 0.01
     assert report["model_log_loss"] <= report["baseline_log_loss"] + slack
