@@ -33,10 +33,15 @@ def _land(src_table, landing, parts, order_col):
     return paths
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture()
-def landed(sf001, workdir):
+def landed(tables_dir, workdir):
     hidden = os.path.join(workdir, "incoming")
-    paths = _land(os.path.join(sf001, "api_pages.parquet"), hidden, 3, "landed_at")
+    paths = _land(os.path.join(tables_dir, "api_pages.parquet"), hidden, 3, "landed_at")
     landing = os.path.join(workdir, "landing")
     os.makedirs(landing)
 
@@ -70,7 +75,8 @@ def _run_twice(spark, landed, state, job):
     return final
 
 
-def test_dedup_feed(spark, sf001, landed, workdir):
+def test_dedup_feed(spark, tables_dir, landed, workdir):
+    sf001 = tables_dir
     state = os.path.join(workdir, "state")
     got = _run_twice(spark, landed, state, stream_pages.stream_dedup_feed)
     want = stream_pages.first_copies(tables.api_pages(spark, sf001)).select(
@@ -79,7 +85,8 @@ def test_dedup_feed(spark, sf001, landed, workdir):
     _same(got, want)
 
 
-def test_hero_win_rate(spark, sf001, landed, workdir):
+def test_hero_win_rate(spark, tables_dir, landed, workdir):
+    sf001 = tables_dir
     state = os.path.join(workdir, "state")
     got = _run_twice(spark, landed, state, stream_pages.stream_hero_win_rate)
     first = stream_pages.first_copies(tables.api_pages(spark, sf001))
@@ -87,7 +94,8 @@ def test_hero_win_rate(spark, sf001, landed, workdir):
     _same(got.select("hero_id", "games", "wins", "win_rate"), players.hero_win_rate(typed))
 
 
-def test_duplicate_match_ids(spark, sf001, landed, workdir):
+def test_duplicate_match_ids(spark, tables_dir, landed, workdir):
+    sf001 = tables_dir
     state = os.path.join(workdir, "state")
     got = _run_twice(spark, landed, state, stream_pages.stream_duplicate_match_ids)
     elems = page_src.page_elements(tables.api_pages(spark, sf001)).where(
@@ -100,7 +108,8 @@ def test_duplicate_match_ids(spark, sf001, landed, workdir):
     assert alerts.count() == alerts.select("match_id").distinct().count() == got.count()
 
 
-def test_merge_into_store(spark, sf001, landed, workdir):
+def test_merge_into_store(spark, tables_dir, landed, workdir):
+    sf001 = tables_dir
     landing, release = landed
     state = os.path.join(workdir, "state")
     recs = tables.match_records(spark, sf001)
@@ -113,7 +122,8 @@ def test_merge_into_store(spark, sf001, landed, workdir):
     _same(got, store.merge_pages_into_store(recs, tables.api_pages(spark, sf001)))
 
 
-def test_archive_pages(spark, sf001, landed, workdir):
+def test_archive_pages(spark, tables_dir, landed, workdir):
+    sf001 = tables_dir
     state = os.path.join(workdir, "state")
     have = ep.existing_archive_index(tables.match_lines(spark, sf001))
     rs = tables.seq_ranges(spark, sf001)
@@ -130,7 +140,8 @@ def test_archive_pages(spark, sf001, landed, workdir):
     assert text.count() == got.count()
 
 
-def test_line_quality(spark, sf001, workdir):
+def test_line_quality(spark, tables_dir, workdir):
+    sf001 = tables_dir
     hidden = os.path.join(workdir, "incoming")
     paths = _land(os.path.join(sf001, "match_lines.parquet"), hidden, 3, "source_file")
     landing = os.path.join(workdir, "landing")
@@ -152,7 +163,7 @@ def test_line_quality(spark, sf001, workdir):
     _same(got, want)
 
 
-def test_hourly_counts_cover_closed_hours(spark, sf001, landed, workdir):
+def test_hourly_counts_cover_closed_hours(spark, landed, workdir):
     landing, release = landed
     release(3)
     got = stream_pages.stream_hourly_match_counts(
