@@ -83,3 +83,65 @@ def test_random_lines_match_rule(spark):
     mismatches = [(l, g, w) for l, g, w in zip(lines, got, want) if g != w]
     assert not mismatches, mismatches[:5]
     assert len(set(want)) == 4
+
+
+def _body(r):
+    """A page body: usually a well-formed response, sometimes broken on purpose."""
+    elems = []
+    for _ in range(r.randint(0, 6)):
+        roll = r.random()
+        if roll < 0.8:
+            m = {"match_seq_num": r.choice([r.randint(1, 10**9), str(r.randint(1, 9)), None, 1.5]),
+                 "match_id": r.randint(1, 10**10), "players": []}
+            if r.random() < 0.1:
+                del m["match_seq_num"]
+            elems.append(m)
+        else:
+            elems.append(r.choice([None, 3, "text", [1, 2]]))
+    result = {"status": 1, "matches": elems}
+    roll = r.random()
+    if roll < 0.08:
+        result.pop("matches")
+    elif roll < 0.14:
+        result["matches"] = r.choice(["none", 5, {"a": 1}, None])
+    doc = {"result": result} if r.random() > 0.05 else {"result": r.choice([[], "x", None])}
+    text = json.dumps(doc)
+    roll = r.random()
+    if roll < 0.08:
+        text = text[: r.randint(0, len(text) - 1)]
+    elif roll < 0.12:
+        text += " trailing"
+    elif roll < 0.15:
+        text = "<html>503</html>"
+    return text
+
+
+def test_random_pages_match_rule(spark):
+    from test_parsing import _is_int, _page_kind, INT64
+    from matchlake.sources import pages as page_src
+
+    r = random.Random(99)
+    rows = [(i, 200 if r.random() > 0.05 else 503, _body(r)) for i in range(400)]
+    df = spark.createDataFrame(
+        [(i, None, 0, s, b) for i, s, b in rows],
+        "page_id long, landed_at timestamp, start_at_seq long, http_status int, body string",
+    )
+    kinds = {row.page_id: row.page_kind for row in page_src.classify_pages(df).collect()}
+
+    class P:
+        def __init__(self, s, b):
+            self.http_status, self.body = s, b
+
+    want_elems = {}
+    for i, s, b in rows:
+        k = _page_kind(P(s, b))
+        assert kinds[i] == k, (b[:200], kinds[i], k)
+        if k == "used":
+            for pos, e in enumerate(json.JSONDecoder().raw_decode(b.lstrip())[0]["result"]["matches"]):
+                if isinstance(e, dict):
+                    seq = e.get("match_seq_num")
+                    want_elems[(i, pos)] = seq if _is_int(seq, INT64) else None
+    got = {(row.page_id, row.position): row.match_seq_num
+           for row in page_src.unnest_pages(df).collect()}
+    assert got == want_elems
+    assert len(set(kinds.values())) == 4
