@@ -303,6 +303,12 @@ def run_sanity_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_jobs.sanity_check_job(tables.match_lines(spark, tables_dir)).result
 
 
+def run_fifth_pick_job_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifth-pick job's report over the raw archive: one JSON document of
+    totals and victories per four-hero team, as its text report carries it."""
+    return lineups.fifth_pick_report(run_fifth_pick_job(spark, tables_dir))
+
+
 def run_win_rate_job_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The win-rate job's counters over the raw archive: malformed lines, co-op
     and tournament matches, bot and abandoned players in the matches it reads."""

@@ -125,6 +125,18 @@ def test_fifth_pick_job(spark, data_root, folder):
     out = archive_jobs.fifth_pick_job(tables.match_lines(spark, d))
     got = {(r.four, r.fifth_hero): (r.games, r.wins) for r in out.result.collect()}
     assert got == {k: (games[k], wins[k]) for k in games}
+    docs = {}
+    for (four, hero), g in games.items():
+        docs.setdefault(four, []).append((str(hero), g, wins[(four, hero)]))
+    want_report = {
+        four: json.dumps(
+            {"totals": {k: g for k, g, _ in sorted(e)}, "victories": {k: w for k, _, w in sorted(e)}},
+            separators=(",", ":"),
+        )
+        for four, e in docs.items()
+    }
+    report = {r.four: r.report for r in ep.run_fifth_pick_job_report(spark, d).collect()}
+    assert report == want_report
     c = out.counters.first()
     assert (c.malformed_lines, c.other_lobby_matches) == (bad, other)
 
