@@ -84,24 +84,40 @@ def pending_ranges(ranges: DataFrame, done: DataFrame) -> DataFrame:
 def range_progress(feed: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per distinct range: matches held, next number to fetch, and whether the
     feed has passed the range's end."""
-    # The distinct numbers feed two steps (the range join and the overall
-    # maximum); materialising them once keeps the feed from being parsed twice.
-    seqs = reliable_checkpoint(
-        feed.select("match_seq_num").where(F.col("match_seq_num").isNotNull()).distinct()
-    )
+    seqs = feed.select("match_seq_num").where(F.col("match_seq_num").isNotNull()).distinct()
     rs = distinct_ranges(ranges)
-    held = (
-        join_points_to_ranges(seqs, rs, "match_seq_num")
-        .groupBy("lo", "hi")
-        .agg(F.count(F.lit(1)).alias("matches"), F.max("match_seq_num").alias("last"))
-    )
-    feed_max = seqs.agg(F.max("match_seq_num")).scalar()
+    stats = _stats(rs)
+    if stats is None or stats["n"] <= MAX_BROADCAST_RANGES:
+        # One pass: every number at or above a range's start meets the
+        # broadcast range; the aggregate then separates the numbers inside the
+        # range from those past its end.  The join feeds the partial aggregate
+        # in the same stage, so the pairs are never materialised.
+        s = F.col("match_seq_num")
+        met = seqs.join(F.broadcast(rs), s >= F.least(F.col("lo"), F.col("hi")))
+        inside = (s >= F.col("lo")) & (s < F.col("hi"))
+        held = met.groupBy("lo", "hi").agg(
+            F.count_if(inside).alias("matches"),
+            F.max(F.when(inside, s)).alias("last"),
+            F.max(s >= F.col("hi")).alias("passed"),
+        )
+    else:
+        # A long range list: join on key buckets, and take the overall maximum
+        # from the distinct numbers, materialised once so the feed is read once.
+        seqs = reliable_checkpoint(seqs)
+        feed_max = seqs.agg(F.max("match_seq_num")).scalar()
+        held = (
+            join_points_to_ranges(seqs, rs, "match_seq_num")
+            .groupBy("lo", "hi")
+            .agg(F.count(F.lit(1)).alias("matches"), F.max("match_seq_num").alias("last"))
+        )
+        # Completeness belongs to every range, held numbers or not.
+        rs = rs.withColumn("passed", feed_max >= F.col("hi"))
     return rs.join(held, ["lo", "hi"], "left").select(
         "lo",
         "hi",
         F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"),
         F.coalesce(F.col("last") + 1, F.col("lo")).alias("next_seq"),
-        F.coalesce(feed_max >= F.col("hi"), F.lit(False)).alias("complete"),
+        F.coalesce(F.col("passed"), F.lit(False)).alias("complete"),
     )
 
 

@@ -1,0 +1,28 @@
+"""Long range lists take an equi-join on key buckets instead of a broadcast;
+both plans must give the same rows."""
+
+import os
+
+import compare
+from matchlake import entry_points as ep
+from matchlake.operators import ranges
+
+
+def _rows(spark, d):
+    return {
+        "assign": compare.rows_of_spark(ep.run_assign_ranges(spark, d)),
+        "progress": compare.rows_of_spark(ep.run_range_progress(spark, d)),
+        "overlaps": compare.rows_of_spark(ep.run_range_overlaps(spark, d)),
+        "rearchive": compare.rows_of_spark(ep.run_rearchive_lines(spark, d)),
+    }
+
+
+def test_bucketed_joins_equal_broadcast(spark, data_root, monkeypatch):
+    for folder in ("sf0.01", "odd"):
+        d = os.path.join(data_root, folder)
+        broadcast = _rows(spark, d)
+        monkeypatch.setattr(ranges, "MAX_BROADCAST_RANGES", 0)
+        bucketed = _rows(spark, d)
+        monkeypatch.setattr(ranges, "MAX_BROADCAST_RANGES", 200_000)
+        for k in broadcast:
+            assert bucketed[k] == broadcast[k], (folder, k, compare.diff(bucketed[k], broadcast[k]))
