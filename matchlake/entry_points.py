@@ -43,38 +43,47 @@ def _unique(spark, tables_dir, fields=None):
 
 
 def run_player_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per player of every typed match: side, outcome, bot and abandoned flags."""
     return players.player_outcomes(_records(spark, tables_dir, ACCOUNT_FIELDS))
 
 
 def run_hero_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games, wins and win rate per hero; co-op lobbies out, bots and leavers in."""
     return players.hero_win_rate(_records(spark, tables_dir, OUTCOME_FIELDS))
 
 
 def run_win_rate_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality counters of the hero win-rate rules over the typed matches."""
     return players.win_rate_counters(_records(spark, tables_dir, OUTCOME_FIELDS))
 
 
 def run_hero_win_rate_by_lobby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hero win rates per lobby type, co-op included."""
     return players.hero_win_rate_by_lobby(_records(spark, tables_dir, OUTCOME_FIELDS))
 
 
 def run_hero_win_rate_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hero win rates split into Radiant and Dire games."""
     return players.hero_win_rate_by_side(_records(spark, tables_dir, OUTCOME_FIELDS))
 
 
 def run_hero_pick_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of used matches in which each hero is picked."""
     return players.hero_pick_rate(_records(spark, tables_dir, OUTCOME_FIELDS))
 
 
 def run_daily_hero_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hero win rates per UTC day of match start, for trend charts."""
     return players.daily_hero_win_rate(_records(spark, tables_dir, OUTCOME_FIELDS))
 
 
 def run_abandon_rate_by_hero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often players of each hero leave or abandon, bots left out."""
     return players.abandon_rate_by_hero(_records(spark, tables_dir, ("hero_id", "leaver_status")))
 
 
 def run_hero_kda(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean kills, deaths, assists and gold per minute per hero, and a pooled KDA."""
     fields = ("hero_id", "kills", "deaths", "assists", "gold_per_min")
     return players.hero_kda(_records(spark, tables_dir, fields))
 
@@ -83,62 +92,75 @@ def run_hero_kda(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_account_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appearances per named account, each match read up to its first bot."""
     return accounts.account_match_counts(_records(spark, tables_dir, ("account_id",)))
 
 
 def run_account_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts, appearances and bot-free matches of the named-account rules."""
     return accounts.account_counters(_records(spark, tables_dir, ("account_id",)))
 
 
 def run_account_distinct_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw appearances against distinct matches per named account."""
     return accounts.account_distinct_matches(_records(spark, tables_dir, ("account_id",)))
 
 
 def run_account_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games, wins and win rate per named account, one row per match."""
     return accounts.account_win_rate(_unique(spark, tables_dir, ("account_id", "player_slot")))
 
 
 def run_account_top_heroes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each named account's three most played heroes."""
     return accounts.account_top_heroes(_unique(spark, tables_dir, ("account_id", "hero_id")))
 
 
 def run_top_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred named accounts with the most distinct matches."""
     return accounts.top_accounts(_unique(spark, tables_dir, ("account_id",)))
 
 
 def run_account_abandon_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Early leaves and abandons per named account."""
     return accounts.account_abandon_rate(
         _unique(spark, tables_dir, ("account_id", "leaver_status"))
     )
 
 
 def run_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last start, distinct matches and active UTC days per account."""
     return accounts.account_activity(_unique(spark, tables_dir, ("account_id",)))
 
 
 def run_account_coplay_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of accounts often on the same team, with their joint record."""
     return accounts.account_coplay_pairs(
         _unique(spark, tables_dir, ("account_id", "player_slot"))
     )
 
 
 def run_account_coplay_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of accounts connected by playing on the same team."""
     return components.account_coplay_components(
         _records(spark, tables_dir, ("account_id", "player_slot"))
     )
 
 
 def run_approx_distinct_named_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct named accounts per lobby type (HyperLogLog++)."""
     return accounts.approx_distinct_named_accounts(_records(spark, tables_dir, ("account_id",)))
 
 
 def run_approx_accounts_per_hero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct named accounts per hero (HyperLogLog++)."""
     return accounts.approx_accounts_per_hero(
         _records(spark, tables_dir, ("account_id", "hero_id"))
     )
 
 
 def run_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches, distinct named accounts and anonymous places per UTC day."""
     return accounts.daily_active_accounts(_unique(spark, tables_dir, ("account_id",)))
 
 
@@ -148,42 +170,52 @@ LINEUP_FIELDS = ("hero_id", "player_slot")
 
 
 def run_team_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two sorted five-hero lineups per public or tournament match."""
     return lineups.team_lineups(_records(spark, tables_dir, LINEUP_FIELDS))
 
 
 def run_fifth_pick_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games and wins of every fifth hero for every four-hero team."""
     return lineups.fifth_pick_counts(_records(spark, tables_dir, LINEUP_FIELDS))
 
 
 def run_fifth_pick_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifth-pick counts as one JSON document per four-hero team."""
     return lineups.fifth_pick_report(run_fifth_pick_counts(spark, tables_dir))
 
 
 def run_fifth_pick_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality counters of the fifth-pick rules over the typed matches."""
     return lineups.fifth_pick_counters(_records(spark, tables_dir, OUTCOME_FIELDS))
 
 
 def run_best_fifth_pick(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best fifth heroes per four-hero team among those played often."""
     return lineups.best_fifth_pick(_records(spark, tables_dir, LINEUP_FIELDS))
 
 
 def run_lineup_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games and wins of every full five-hero lineup."""
     return lineups.lineup_win_rate(_records(spark, tables_dir, LINEUP_FIELDS))
 
 
 def run_hero_pair_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games and wins of every pair of heroes on one team."""
     return lineups.hero_pair_win_rate(_records(spark, tables_dir, LINEUP_FIELDS))
 
 
 def run_hero_matchup_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each hero fares against each enemy hero."""
     return lineups.hero_matchup_win_rate(_records(spark, tables_dir, LINEUP_FIELDS))
 
 
 def run_approx_heavy_four_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred most played four-hero teams from a one-pass sketch."""
     return lineups.approx_heavy_four_keys(_records(spark, tables_dir, LINEUP_FIELDS))
 
 
 def run_hero_strength_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A strength rating per hero from a penalised logistic model of outcomes."""
     return ratings.hero_strength_rating(_records(spark, tables_dir, LINEUP_FIELDS))
 
 
@@ -211,11 +243,13 @@ def run_draft_win_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def run_duplicate_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match ids on two or more typed rows, with copies and distinct numbers."""
     recs = tables.match_records(spark, tables_dir).select("match_id", "match_seq_num")
     return quality.duplicate_match_ids(recs)
 
 
 def run_exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows loaded more than once (equal in every column)."""
     return quality.exact_duplicate_rows(tables.match_records(spark, tables_dir))
 
 
@@ -233,6 +267,7 @@ def _page_keys(spark, tables_dir):
 
 
 def run_reused_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match ids carried by two or more matches across all three sources."""
     recs = tables.match_records(spark, tables_dir).select("match_id", "match_seq_num")
     pairs = recs.unionByName(_ok_line_keys(spark, tables_dir)).unionByName(
         _page_keys(spark, tables_dir)
@@ -241,38 +276,47 @@ def run_reused_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_late_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches starting more than an hour behind the feed so far."""
     return quality.late_matches(_records(spark, tables_dir, ("hero_id",)))
 
 
 def run_lineup_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed matches whose player list breaks the game's shape."""
     return quality.lineup_anomalies(_unique(spark, tables_dir, ACCOUNT_FIELDS))
 
 
 def run_bot_share_by_lobby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player places and bot places per lobby type."""
     return quality.bot_share_by_lobby(_unique(spark, tables_dir, ("account_id", "leaver_status")))
 
 
 def run_radiant_win_share_by_lobby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of decided matches Radiant won, per lobby type."""
     return quality.radiant_win_share_by_lobby(_unique(spark, tables_dir, ("hero_id",)))
 
 
 def run_matches_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match volume, co-op matches and mean length per UTC hour."""
     return quality.matches_per_hour(_unique(spark, tables_dir, ("hero_id",)))
 
 
 def run_duration_stats_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match length statistics per game mode."""
     return quality.duration_stats_by_mode(_unique(spark, tables_dir, ("hero_id",)))
 
 
 def run_cluster_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches, player places and co-op matches per cluster and UTC day."""
     return quality.cluster_daily_load(_unique(spark, tables_dir, ("hero_id",)))
 
 
 def run_approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile length per lobby."""
     return quality.approx_duration_quantiles(_unique(spark, tables_dir, ("hero_id",)))
 
 
 def run_league_team_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games and wins per league team, names tidied of extra white space."""
     return quality.league_team_records(_unique(spark, tables_dir, ("hero_id",)))
 
 
@@ -280,26 +324,32 @@ def run_league_team_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_parse_match_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archive line with its parse status and, when ok, its keys."""
     return archive_jobs.parse_match_lines(tables.match_lines(spark, tables_dir))
 
 
 def run_parse_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive lines per parse status under the duplicate check's rule."""
     return archive_jobs.parse_status_counts(tables.match_lines(spark, tables_dir))
 
 
 def run_win_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hero win rates from the raw archive (the win-rate job's result)."""
     return archive_jobs.win_rate_job(tables.match_lines(spark, tables_dir)).result
 
 
 def run_fifth_pick_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fifth-pick counts from the raw archive (the fifth-pick job's result)."""
     return archive_jobs.fifth_pick_job(tables.match_lines(spark, tables_dir)).result
 
 
 def run_named_player_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appearances per named account from the raw archive."""
     return archive_jobs.named_player_job(tables.match_lines(spark, tables_dir)).result
 
 
 def run_sanity_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match ids carried by more than one ok archive line."""
     return archive_jobs.sanity_check_job(tables.match_lines(spark, tables_dir)).result
 
 
@@ -336,15 +386,18 @@ def run_archive_pages_job_counters(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_archive_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive file: bad, misplaced and repeated lines and the span held."""
     st = with_status(tables.match_lines(spark, tables_dir), rules.need_id_and_seq)
     return ranges.archive_file_check(st)
 
 
 def run_load_match_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw archive as a typed table, one row per sequence number."""
     return store.load_match_store(tables.match_lines(spark, tables_dir))
 
 
 def run_rearchive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ok archive lines placed under the current ranges, one per (range, number)."""
     return store.rearchive_lines(
         tables.match_lines(spark, tables_dir), tables.seq_ranges(spark, tables_dir)
     )
@@ -354,20 +407,24 @@ def run_rearchive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_unnest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per match element of a used landed page."""
     return page_src.unnest_pages(tables.api_pages(spark, tables_dir))
 
 
 def run_page_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary of the landed fetches."""
     return page_src.page_fetch_health(tables.api_pages(spark, tables_dir))
 
 
 def run_archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page matches placed in every requested range holding them."""
     return store.archive_pages(
         tables.api_pages(spark, tables_dir), tables.seq_ranges(spark, tables_dir)
     )
 
 
 def run_merge_pages_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed table with page matches upserted, latest landing winning."""
     return store.merge_pages_into_store(
         tables.match_records(spark, tables_dir), tables.api_pages(spark, tables_dir)
     )
@@ -382,10 +439,12 @@ def run_select_seq_range(
 
 
 def run_assign_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived number tagged with each requested range holding it."""
     return ranges.assign_ranges(_ok_line_keys(spark, tables_dir), tables.seq_ranges(spark, tables_dir))
 
 
 def run_pending_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested ranges with no finished record."""
     return ranges.pending_ranges(
         tables.seq_ranges(spark, tables_dir), tables.range_done(spark, tables_dir)
     )
@@ -398,15 +457,18 @@ def _feed(spark, tables_dir):
 
 
 def run_range_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested range: matches held, where to resume, whether passed."""
     return ranges.range_progress(_feed(spark, tables_dir), tables.seq_ranges(spark, tables_dir))
 
 
 def run_resume_download_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Progress of the requested ranges not yet recorded as finished."""
     pending = run_pending_ranges(spark, tables_dir)
     return ranges.range_progress(_feed(spark, tables_dir), pending)
 
 
 def run_range_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of requested ranges that share sequence numbers."""
     return ranges.range_overlaps(tables.seq_ranges(spark, tables_dir))
 
 
@@ -420,24 +482,28 @@ def _page_stream(spark, tables_dir):
 
 
 def run_stream_dedup_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean feed from the page stream: each number once, first landing kept."""
     return stream_pages.stream_dedup_feed(
         _page_stream(spark, tables_dir), scratch_dir(spark, "stream_dedup_feed")
     )
 
 
 def run_stream_hero_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hero win rates kept current from the page stream."""
     return stream_pages.stream_hero_win_rate(
         _page_stream(spark, tables_dir), scratch_dir(spark, "stream_hero_win_rate")
     )
 
 
 def run_stream_duplicate_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids the page stream carries on more than one match, alerted once."""
     return stream_pages.stream_duplicate_match_ids(
         _page_stream(spark, tables_dir), scratch_dir(spark, "stream_duplicate_match_ids")
     )
 
 
 def run_stream_hourly_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches per start hour from the page stream, closed by a watermark."""
     return stream_pages.stream_hourly_match_counts(
         _page_stream(spark, tables_dir), scratch_dir(spark, "stream_hourly_match_counts")
     )
@@ -453,6 +519,7 @@ def existing_archive_index(lines: DataFrame) -> DataFrame:
 
 
 def run_stream_archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page matches the archive lacks, archived as pages stream in."""
     have = existing_archive_index(tables.match_lines(spark, tables_dir))
     return stream_pages.stream_archive_pages(
         _page_stream(spark, tables_dir),
@@ -463,6 +530,7 @@ def run_stream_archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_merge_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed store kept current by upserting each batch of pages."""
     work = scratch_dir(spark, "stream_merge_into_store")
     return stream_pages.stream_merge_into_store(
         _page_stream(spark, tables_dir),
@@ -473,6 +541,7 @@ def run_stream_merge_into_store(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_stream_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running line counts per archive file and status as lines stream in."""
     lines = stream_common.read_parquet_stream(
         spark, tables_dir, stream_common.LINE_SCHEMA, f"{tables.MATCH_LINES}.parquet", 1
     )
