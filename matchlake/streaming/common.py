@@ -89,3 +89,29 @@ def run_until_caught_up(stream_df: DataFrame, process, checkpoint: str, name: st
         .start()
     )
     q.awaitTermination()
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+
+
+def earlier_batches_with_id(
+    spark: SparkSession, root: str, batch_id: int, schema: T.StructType
+) -> DataFrame:
+    """Like earlier_batches, keeping the batch_id column."""
+    if not exists(spark, root):
+        return spark.createDataFrame([], _with_batch(schema))
+    df = spark.read.schema(_with_batch(schema)).parquet(root)
+    return df.where(F.col("batch_id") < batch_id)
+
+
+def read_all_batches_with_id(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    if not exists(spark, root):
+        return spark.createDataFrame([], _with_batch(schema))
+    return spark.read.schema(_with_batch(schema)).parquet(root)
+
+
+def newest_batch(df: DataFrame) -> DataFrame:
+    """Rows of the newest batch in a batch-keyed table (empty stays empty)."""
+    newest = df.agg(F.max("batch_id")).scalar()
+    return df.where(F.col("batch_id") == newest).drop("batch_id")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from matchlake.functions import status as rules
 from matchlake.sources.lines import with_status
-from matchlake.streaming.common import read_all_batches, write_batch
+from matchlake.streaming.common import newest_batch, read_all_batches_with_id, write_batch
 
 COUNT_SCHEMA = T.StructType(
     [
@@ -48,8 +48,5 @@ def stream_line_quality(lines_stream: DataFrame, state_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     spark = lines_stream.sparkSession
-    published = read_all_batches(
-        spark, out_root, T.StructType(list(COUNT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    )
-    newest = published.agg(F.max("batch_id")).scalar()
-    return published.where(F.col("batch_id") == newest).select(*COUNT_SCHEMA.fieldNames())
+    published = read_all_batches_with_id(spark, out_root, COUNT_SCHEMA)
+    return newest_batch(published).select(*COUNT_SCHEMA.fieldNames())

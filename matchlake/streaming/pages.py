@@ -25,7 +25,11 @@ from matchlake.sources.pages import page_elements, typed_page_matches
 from matchlake.sources.writers import committed_versions, latest_version, version_path
 from matchlake.streaming import trackers
 from matchlake.streaming.common import (
+    batch_path,
     earlier_batches,
+    earlier_batches_with_id,
+    newest_batch,
+    read_all_batches_with_id,
     exists,
     read_all_batches,
     run_until_caught_up,
@@ -103,11 +107,18 @@ HERO_TOTALS = T.StructType(
 
 
 def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
-    """Hero win rates kept current as pages land, each match counted once."""
+    """Hero win rates kept current as pages land, each match counted once.
+
+    Every batch writes its matches' contribution and then publishes the current
+    totals (earlier totals plus the contribution, at most one row per hero), so
+    a reader takes the newest published table as it stands.
+    """
     seen_root = os.path.join(state_dir, "seen")
-    totals_root = os.path.join(state_dir, "contributions")
+    contrib_root = os.path.join(state_dir, "contributions")
+    current_root = os.path.join(state_dir, "current")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         new = _new_first_copies(batch, seen_root, batch_id).persist()
         typed = typed_page_matches(new.select("page_id", "landed_at", "position", "match"))
         rows = player_rows(typed.where(win_rate_used()), "radiant_win")
@@ -115,7 +126,14 @@ def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
         contrib = rows.groupBy("hero_id").agg(
             F.count(F.lit(1)).alias("games"), F.count_if(won).alias("wins")
         )
-        write_batch(contrib, totals_root, batch_id)
+        write_batch(contrib, contrib_root, batch_id)
+        earlier = newest_batch(earlier_batches_with_id(spark, current_root, batch_id, HERO_TOTALS))
+        current = (
+            earlier.unionByName(spark.read.parquet(batch_path(contrib_root, batch_id)))
+            .groupBy("hero_id")
+            .agg(F.sum("games").cast("long").alias("games"), F.sum("wins").cast("long").alias("wins"))
+        )
+        write_batch(current, current_root, batch_id)
         write_batch(new.select(*FEED_SCHEMA.fieldNames()), seen_root, batch_id, "match_seq_num")
         new.unpersist()
 
@@ -123,44 +141,8 @@ def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
         pages_stream, process, os.path.join(state_dir, "_checkpoint"), "hero_win_rate"
     )
     spark = pages_stream.sparkSession
-    totals = read_all_batches(spark, totals_root, HERO_TOTALS)
-    return (
-        totals.groupBy("hero_id")
-        .agg(F.sum("games").cast("long").alias("games"), F.sum("wins").cast("long").alias("wins"))
-        .withColumn("win_rate", ratio(F.col("wins"), F.col("games")))
-    )
-
-
-PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("match_id", T.LongType()),
-        T.StructField("match_seq_num", T.LongType()),
-        T.StructField("landed_at", T.TimestampType()),
-    ]
-)
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("match_id", T.LongType()),
-        T.StructField("seq_count", T.LongType()),
-        T.StructField("first_seen", T.TimestampType()),
-    ]
-)
-
-
-def duplicate_ids(pairs: DataFrame) -> DataFrame:
-    """Per match id with two or more numbers: the count and the second-earliest
-    landing among its numbers' first landings (when it became a duplicate)."""
-    first = pairs.groupBy("match_id").agg(
-        F.count(F.lit(1)).alias("seq_count"),
-        F.min(F.struct("landed_at", "match_seq_num")).alias("f"),
-    ).where(F.col("seq_count") >= 2)
-    second = (
-        pairs.join(first, "match_id")
-        .where(F.struct("landed_at", "match_seq_num") > F.col("f"))
-        .groupBy("match_id")
-        .agg(F.min("landed_at").alias("first_seen"))
-    )
-    return first.join(second, "match_id").select("match_id", "seq_count", "first_seen")
+    published = newest_batch(read_all_batches_with_id(spark, current_root, HERO_TOTALS))
+    return published.withColumn("win_rate", ratio(F.col("wins"), F.col("games")))
 
 
 TRACK_OUTPUT = T.StructType(
