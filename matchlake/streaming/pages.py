@@ -145,6 +145,24 @@ def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
     return published.withColumn("win_rate", ratio(F.col("wins"), F.col("games")))
 
 
+def duplicate_ids(pairs: DataFrame) -> DataFrame:
+    """Batch form of the duplicate-id tracker, over (match_id, match_seq_num,
+    landed_at) pairs holding each number's earliest landing: per id with two or
+    more numbers, the count and the second-earliest of those landings (when it
+    became a duplicate).  Algebraic aggregates only; no id's rows are collected."""
+    first = pairs.groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("seq_count"),
+        F.min(F.struct("landed_at", "match_seq_num")).alias("f"),
+    ).where(F.col("seq_count") >= 2)
+    second = (
+        pairs.join(first, "match_id")
+        .where(F.struct("landed_at", "match_seq_num") > F.col("f"))
+        .groupBy("match_id")
+        .agg(F.min("landed_at").alias("first_seen"))
+    )
+    return first.join(second, "match_id").select("match_id", "seq_count", "first_seen")
+
+
 TRACK_OUTPUT = T.StructType(
     [
         T.StructField("match_id", T.LongType()),
