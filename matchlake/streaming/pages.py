@@ -28,10 +28,10 @@ from matchlake.streaming.common import (
     batch_path,
     earlier_batches,
     earlier_batches_with_id,
-    newest_batch,
-    read_all_batches_with_id,
     exists,
+    newest_batch,
     read_all_batches,
+    read_all_batches_with_id,
     run_until_caught_up,
     write_batch,
 )
@@ -89,8 +89,11 @@ def stream_dedup_feed(pages_stream: DataFrame, state_dir: str) -> DataFrame:
     feed_root = os.path.join(state_dir, "feed")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (its number range, then the new copies).
+        batch = batch.persist()
         new = _new_first_copies(batch, feed_root, batch_id)
         write_batch(new.select(*FEED_SCHEMA.fieldNames()), feed_root, batch_id, "match_seq_num")
+        batch.unpersist()
 
     run_until_caught_up(pages_stream, process, os.path.join(state_dir, "_checkpoint"), "dedup_feed")
     spark = pages_stream.sparkSession
@@ -119,6 +122,7 @@ def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         new = _new_first_copies(batch, seen_root, batch_id).persist()
         typed = typed_page_matches(new.select("page_id", "landed_at", "position", "match"))
         rows = player_rows(typed.where(win_rate_used()), "radiant_win")
@@ -136,6 +140,7 @@ def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
         write_batch(current, current_root, batch_id)
         write_batch(new.select(*FEED_SCHEMA.fieldNames()), seen_root, batch_id, "match_seq_num")
         new.unpersist()
+        batch.unpersist()
 
     run_until_caught_up(
         pages_stream, process, os.path.join(state_dir, "_checkpoint"), "hero_win_rate"
