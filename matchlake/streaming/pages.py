@@ -378,6 +378,10 @@ def stream_merge_into_store(
     the size of the store.  A page copy replaces the stored row when it landed
     later (ties: larger page_id, then later position); rows from the records
     have no landing and always yield.
+
+    Version numbers follow the stream's batch ids, so a store folder belongs to
+    one checkpoint: restart with the same ``state_dir``, and give a new
+    checkpoint a new ``store_root``.
     """
     spark = pages_stream.sparkSession
     if latest_version(spark, store_root) is None:
