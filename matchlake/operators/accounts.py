@@ -278,33 +278,30 @@ def approx_accounts_per_hero(matches: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def daily_active_accounts(matches: DataFrame) -> DataFrame:
-    """Matches, distinct named accounts and anonymous places per UTC start day."""
+    """Matches, distinct named accounts and anonymous places per UTC start day.
+
+    One pass: each match emits one marker row (carrying its anonymous count)
+    and one row per named account, and a single aggregate per day counts all
+    three.
+    """
     dated = matches.where(F.col("start_time").isNotNull()).withColumn(
         "start_day", utc_day(F.col("start_time"))
     )
-    per_day = dated.groupBy("start_day").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.coalesce(
-            F.sum(
-                count_players(
-                    F.col("players"), lambda p: p["account_id"] == F.lit(ANONYMOUS_ACCOUNT)
-                )
-            ),
-            F.lit(0),
-        )
-        .cast("long")
-        .alias("anonymous_players"),
+    marker = F.struct(
+        F.lit(None).cast("long").alias("account_id"),
+        count_players(
+            F.col("players"), lambda p: p["account_id"] == F.lit(ANONYMOUS_ACCOUNT)
+        ).alias("anonymous"),
     )
-    accounts = (
-        named_players(dated, "start_day")
-        .select("start_day", "account_id")
-        .distinct()
-        .groupBy("start_day")
-        .agg(F.count(F.lit(1)).alias("active_accounts"))
+    named = F.transform(
+        F.filter(F.coalesce(F.col("players"), F.array()), lambda p: is_named(p)),
+        lambda p: F.struct(
+            p["account_id"].alias("account_id"), F.lit(None).cast("long").alias("anonymous")
+        ),
     )
-    return per_day.join(accounts, "start_day", "left").select(
-        "start_day",
-        "matches",
-        F.coalesce("active_accounts", F.lit(0)).alias("active_accounts"),
-        "anonymous_players",
+    rows = dated.select("start_day", F.inline(F.concat(F.array(marker), named)))
+    return rows.groupBy("start_day").agg(
+        F.count("anonymous").alias("matches"),
+        F.count_distinct("account_id").alias("active_accounts"),
+        F.coalesce(F.sum("anonymous"), F.lit(0)).cast("long").alias("anonymous_players"),
     )
