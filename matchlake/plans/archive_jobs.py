@@ -16,8 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions import status as rules
-from matchlake.functions.columns import is_abandoned_player, is_bot_player
-from matchlake.functions.schema import LOBBY_COOP_BOTS, LOBBY_PUBLIC, LOBBY_TOURNAMENT
+from matchlake.functions.columns import (
+    is_abandoned_player,
+    is_bot_player,
+    players_before_first_bot,
+    safe_size,
+)
+from matchlake.functions.schema import (
+    ANONYMOUS_ACCOUNT,
+    LOBBY_COOP_BOTS,
+    LOBBY_PUBLIC,
+    LOBBY_TOURNAMENT,
+)
 from matchlake.operators import accounts, lineups, players
 from matchlake.operators.quality import assert_no_duplicates
 from matchlake.sources.lines import parse_matches, with_status
@@ -115,15 +125,43 @@ def fifth_pick_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
 
 
 def named_player_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
-    """Appearances per named account, each match read up to its first bot."""
+    """Appearances per named account, each match read up to its first bot.
+
+    The counters come from one pass over the parsed lines: each line emits a
+    marker row (bad line; match with an appearance and no bot) and one row per
+    appearance, and a single aggregate counts them.
+    """
     st, ok, bad = _split(lines, rules.need_id_and_players, on_error)
     result = accounts.account_match_counts(ok)
-    c = accounts.account_counters(ok)
-    counters = c.select(
-        st.agg(_malformed(st)).scalar().alias("malformed_lines"),
-        "accounts",
-        "appearances",
-        "unique_matches",
+    is_ok = F.col("parse_status") == "ok"
+    players_col = F.col("m.players")
+    counted = F.when(
+        is_ok,
+        F.filter(
+            players_before_first_bot(players_col),
+            lambda p: p["account_id"] != F.lit(ANONYMOUS_ACCOUNT),
+        ),
+    )
+    has_bot = F.exists(players_col, lambda p: p["account_id"].isNull())
+    marker = F.struct(
+        F.lit(None).cast("long").alias("account_id"),
+        (~is_ok).alias("bad"),
+        (is_ok & (safe_size(counted) > 0) & ~F.coalesce(has_bot, F.lit(False))).alias("unique"),
+    )
+    appearance_rows = F.transform(
+        F.coalesce(counted, F.array()),
+        lambda p: F.struct(
+            p["account_id"].alias("account_id"),
+            F.lit(None).cast("boolean").alias("bad"),
+            F.lit(None).cast("boolean").alias("unique"),
+        ),
+    )
+    rows = st.select(F.inline(F.concat(F.array(marker), appearance_rows)))
+    counters = rows.agg(
+        F.count_if(F.coalesce(F.col("bad"), F.lit(False))).alias("malformed_lines"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.count("account_id").alias("appearances"),
+        F.count_if(F.coalesce(F.col("unique"), F.lit(False))).alias("unique_matches"),
     )
     return JobOutput(result, counters, bad, st)
 
