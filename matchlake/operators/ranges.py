@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import range_label
 from matchlake.session import reliable_checkpoint
 
-# Ranges broadcast to every task when the list is at most this long.
-MAX_BROADCAST_RANGES = 200_000
+# Ranges broadcast to every task when the list is at most this long.  The
+# broadcast join compares each number with every range, so the bound is on
+# comparisons per row, not on bytes; a longer list takes the equi-join on key
+# buckets, which the planner can still hash (and broadcast when small).
+MAX_BROADCAST_RANGES = 1_000
 
 # Archive files are named for the range they hold: matches_<lo>-<hi>.gz
 ARCHIVE_NAME = r"^matches_(-?[0-9]+)-(-?[0-9]+)\.gz$"

@@ -18,11 +18,12 @@ def _rows(spark, d):
 
 
 def test_bucketed_joins_equal_broadcast(spark, data_root, monkeypatch):
+    limit = ranges.MAX_BROADCAST_RANGES
     for folder in ("sf0.01", "odd"):
         d = os.path.join(data_root, folder)
         broadcast = _rows(spark, d)
         monkeypatch.setattr(ranges, "MAX_BROADCAST_RANGES", 0)
         bucketed = _rows(spark, d)
-        monkeypatch.setattr(ranges, "MAX_BROADCAST_RANGES", 200_000)
+        monkeypatch.setattr(ranges, "MAX_BROADCAST_RANGES", limit)
         for k in broadcast:
             assert bucketed[k] == broadcast[k], (folder, k, compare.diff(bucketed[k], broadcast[k]))
