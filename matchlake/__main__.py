@@ -37,6 +37,7 @@ def _lines(spark, args):
 
 
 def main(argv=None) -> int:
+    """Parse the command line and run one job or query."""
     parser = argparse.ArgumentParser(prog="matchlake")
     parser.add_argument("--master", default=None)
     sub = parser.add_subparsers(dest="command", required=True)

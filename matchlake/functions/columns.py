@@ -103,10 +103,12 @@ def count_players(players: Column, pred=None) -> Column:
 
 
 def is_bot_player(p: Column) -> Column:
+    """A player without leaver_status: a bot to the win-rate and fifth-pick jobs."""
     return p["leaver_status"].isNull()
 
 
 def is_abandoned_player(p: Column) -> Column:
+    """A player who abandoned the match (leaver_status 2)."""
     return p["leaver_status"] == LEAVER_ABANDONED
 
 

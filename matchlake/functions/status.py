@@ -33,6 +33,7 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD
 
 
 def starts_object(text: Column) -> Column:
+    """Text that, after leading white space, starts a JSON object."""
     return text.rlike(r"^\s*\{")
 
 
@@ -42,6 +43,7 @@ def parse_checked(line: Column) -> Column:
 
 
 def status_of(line: Column, parsed: Column, complete: Completeness) -> Column:
+    """Status column from the line, its checked parse and the job's completeness rule."""
     return (
         F.when(~starts_object(line) | line.isNull(), F.lit("not_object"))
         .when(parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull(), F.lit("corrupt"))

@@ -53,6 +53,7 @@ def lineup_sides(matches: DataFrame, *match_cols: str) -> DataFrame:
 
 
 def team_lineups(matches: DataFrame) -> DataFrame:
+    """Two rows per used match: keys, side, outcome and the sorted lineup."""
     return lineup_sides(matches, "match_id", "match_seq_num").select(
         "match_id", "match_seq_num", "is_radiant", "won", "lineup"
     )

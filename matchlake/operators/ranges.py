@@ -25,6 +25,7 @@ ARCHIVE_NAME = r"^matches_(-?[0-9]+)-(-?[0-9]+)\.gz$"
 
 
 def distinct_ranges(ranges: DataFrame) -> DataFrame:
+    """Each requested (lo, hi) once."""
     return ranges.select("lo", "hi").distinct()
 
 

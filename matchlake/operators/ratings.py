@@ -96,6 +96,7 @@ def hero_strength_rating(matches: DataFrame) -> DataFrame:
 
 
 def log_loss(predictions: DataFrame, prob: str = "p", label: str = "label") -> float:
+    """Mean log loss of probabilities against 0/1 labels (probabilities clipped)."""
     eps = 1e-15
     p = F.least(F.greatest(F.col(prob), F.lit(eps)), F.lit(1 - eps))
     loss = -(F.col(label) * F.log(p) + (1 - F.col(label)) * F.log(1 - p))
@@ -104,6 +105,7 @@ def log_loss(predictions: DataFrame, prob: str = "p", label: str = "label") -> f
 
 
 def baseline_log_loss(labels: DataFrame, share: float, label: str = "label") -> float:
+    """Log loss of always predicting the same probability."""
     share = min(max(share, 1e-15), 1 - 1e-15)
     return log_loss(labels.withColumn("p", F.lit(share)), "p", label)
 

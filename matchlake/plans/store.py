@@ -93,6 +93,7 @@ def rearchive_lines(lines: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def run_rearchive_lines(lines: DataFrame, ranges: DataFrame, out_dir: str) -> DataFrame:
+    """Write the re-archived lines as gzip folders per range, with the set-aside lines."""
     ok, bad = _ok_archive_lines(lines)
     rows = place_in_ranges(smallest_copy(ok), ranges)
     write_table(rows, os.path.join(out_dir, "archived"))
@@ -154,10 +155,12 @@ def merge_matches(records: DataFrame, page_matches: DataFrame) -> DataFrame:
 
 
 def merge_pages_into_store(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """Typed records with the latest landed copy of every page match upserted."""
     return merge_matches(records, latest_page_copies(pages))
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version of a store written by run_merge_pages_into_store."""
     return read_versioned(spark, root, MATCH_SCHEMA)
 
 

@@ -15,6 +15,7 @@ SQL_FOLDERS = ("operators", "plans", "sources")
 
 
 def reference_queries() -> dict[str, str]:
+    """Query name to DuckDB SQL, from every ``.sql`` file beside the code."""
     out = {}
     for folder in SQL_FOLDERS:
         d = os.path.join(PACKAGE_DIR, folder)

@@ -39,6 +39,7 @@ def with_status(lines: DataFrame, complete: Completeness) -> DataFrame:
 
 
 def ok_lines(lines: DataFrame, complete: Completeness) -> DataFrame:
+    """Lines whose status under the rule is ok, with the parsed struct."""
     return with_status(lines, complete).where(F.col("parse_status") == "ok")
 
 

@@ -23,10 +23,12 @@ RANGE_DONE = "range_done"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table, spread over the cores when its scan would be too narrow."""
     return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
@@ -50,6 +52,7 @@ def match_records(
 
 
 def narrow_schema(player_fields: tuple[str, ...]) -> T.StructType:
+    """Match schema whose players keep only the given fields."""
     player = T.StructType([f for f in PLAYER_TYPE.fields if f.name in player_fields])
     return T.StructType(
         [
@@ -72,20 +75,25 @@ def distinct_matches(matches: DataFrame) -> DataFrame:
 def unique_records(
     spark: SparkSession, tables_dir: str, player_fields: tuple[str, ...] | None = None
 ) -> DataFrame:
+    """The typed match table, one row per sequence number."""
     return distinct_matches(match_records(spark, tables_dir, player_fields))
 
 
 def match_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw archive lines: source_file and line."""
     return read_table(spark, tables_dir, MATCH_LINES)
 
 
 def api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed API responses, one row per fetch."""
     return read_table(spark, tables_dir, API_PAGES)
 
 
 def seq_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested download ranges."""
     return read_table(spark, tables_dir, SEQ_RANGES)
 
 
 def range_done(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges the downloader reported finished."""
     return read_table(spark, tables_dir, RANGE_DONE)

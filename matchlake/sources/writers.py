@@ -32,6 +32,7 @@ def write_counters(counters: DataFrame, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a DataFrame as Parquet (fails if the path exists unless told otherwise)."""
     df.write.mode(mode).parquet(path)
 
 
@@ -65,6 +66,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -95,6 +97,7 @@ def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -
 
 
 def version_path(root: str, number: int) -> str:
+    """Folder of one numbered version of a versioned table."""
     return os.path.join(root, f"v{number:08d}")
 
 

@@ -48,6 +48,7 @@ def read_parquet_stream(
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """Folder of one batch's rows under a batch-keyed table."""
     return os.path.join(root, f"batch_id={batch_id}")
 
 
@@ -59,6 +60,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, sort_by: str | None = N
 
 
 def exists(spark: SparkSession, root: str) -> bool:
+    """Whether a path exists on its file system."""
     return path_exists(spark, root)
 
 
@@ -74,6 +76,7 @@ def earlier_batches(
 
 
 def read_all_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every batch's rows of a batch-keyed table (empty if none yet)."""
     if not exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(T.StructType(list(schema.fields))).parquet(root)
@@ -106,6 +109,7 @@ def earlier_batches_with_id(
 
 
 def read_all_batches_with_id(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Like read_all_batches, keeping the batch_id column."""
     if not exists(spark, root):
         return spark.createDataFrame([], _with_batch(schema))
     return spark.read.schema(_with_batch(schema)).parquet(root)

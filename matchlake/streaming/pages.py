@@ -348,6 +348,7 @@ def _bucket_paths(spark: SparkSession, root: str, at_most: int | None = None) ->
 
 
 def read_bucketed_store(spark: SparkSession, root: str, at_most: int | None = None) -> DataFrame:
+    """The store as of version at_most: the newest committed folder of every bucket."""
     paths = sorted(_bucket_paths(spark, root, at_most).values())
     if not paths:
         return spark.createDataFrame([], STORE_SCHEMA)
