@@ -62,3 +62,16 @@ def test_load_and_merge_store_versions(spark, sf001, workdir):
     again = store.run_merge_pages_into_store(spark, root, pages)
     assert sorted(first.collect()) == sorted(again.collect())
     assert read_versioned(spark, root).count() == again.count()
+
+
+def test_report_refuses_to_overwrite(spark, workdir):
+    import pytest
+
+    from matchlake.sources.writers import write_report
+
+    df = spark.createDataFrame([(10, 0.5), (2, 1.0), (1, 0.25)], "hero_id int, win_rate double")
+    path = os.path.join(workdir, "report")
+    write_report(df, "hero_id", "win_rate", path)
+    assert [r.value for r in spark.read.text(path).collect()] == ["1\t0.25", "2\t1.0", "10\t0.5"]
+    with pytest.raises(Exception):
+        write_report(df, "hero_id", "win_rate", path)
