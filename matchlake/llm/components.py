@@ -1,0 +1,44 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.session import reliable_checkpoint
+
+
+def _rank(node: str) -> Column:
+    """A fixed random order of nodes, which keeps chains of merges short."""
+    return F.struct(F.xxhash64(node).alias("order"), F.col(node).alias("node"))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """(node, label) for every node of links (a, b); nodes of a component share a label.
+
+    Each round merges every node into the lowest-ranked of itself and its
+    neighbours and contracts the links, until none is left; the number of rounds
+    grows with the logarithm of the graph.  Rounds are written to the checkpoint
+    folder, so a lost executor costs no more than one of them.  An empty table
+    gives an empty result.
+    """
+    edges = reliable_checkpoint(links.select("a", "b").where("a <> b").distinct())
+    merges: list[DataFrame] = []
+    while not merges or not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.min(_rank("b")).alias("lowest"))
+        parents = reliable_checkpoint(
+            lowest.select(F.col("a").alias("node"), F.least(_rank("a"), "lowest").getField("node").alias("label"))
+        )
+        merges.append(parents)
+        left = parents.select(F.col("node").alias("a"), F.col("label").alias("to_a"))
+        right = parents.select(F.col("node").alias("b"), F.col("label").alias("to_b"))
+        moved = edges.join(left, "a").join(right, "b").where("to_a <> to_b")
+        edges = reliable_checkpoint(
+            moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct()
+        )
+    labels = merges.pop()
+    for finer in reversed(merges):
+        later = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
+        labels = finer.join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
+    return labels
