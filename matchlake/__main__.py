@@ -9,6 +9,9 @@
     python -m matchlake rearchive --lines-table L --ranges R --out ...
     python -m matchlake load-store --archive ... --out ...
     python -m matchlake merge-pages --store /data/store --pages P
+    python -m matchlake duplicate-check --matches M --out ...
+    python -m matchlake fifth-pick-report --matches M --out ...
+    python -m matchlake stream dedup_feed --tables /data/tables --state /data/state/feed --out ...
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import argparse
 import sys
 
 from matchlake import entry_points as ep
-from matchlake.plans import archive_jobs, store
+from matchlake.plans import archive_jobs, store, typed_jobs
 from matchlake.session import build_session
 from matchlake.sources.lines import read_archive_text
 
@@ -29,6 +32,11 @@ LINE_JOBS = {
     "load-store": store.run_load_match_store,
 }
 
+MATCH_JOBS = {
+    "duplicate-check": typed_jobs.run_duplicate_check,
+    "fifth-pick-report": typed_jobs.run_fifth_pick_report,
+}
+
 
 def _lines(spark, args):
     if args.archive:
@@ -70,6 +78,17 @@ def main(argv=None) -> int:
     m.add_argument("--store", required=True)
     m.add_argument("--pages", required=True)
 
+    for name in MATCH_JOBS:
+        p = sub.add_parser(name)
+        p.add_argument("--matches", required=True, help="typed match table (Parquet)")
+        p.add_argument("--out", required=True)
+
+    s = sub.add_parser("stream", help="process all waiting input of a stream, then write its current result")
+    s.add_argument("name")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--state", required=True, help="folder of checkpoint and state; the same one resumes")
+    s.add_argument("--out", required=True)
+
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "query":
@@ -77,6 +96,13 @@ def main(argv=None) -> int:
         if fn is None:
             parser.error(f"unknown query {args.name}")
         fn(spark, args.tables).write.parquet(args.out)
+    elif args.command == "stream":
+        fn = getattr(ep, f"run_stream_{args.name}", None)
+        if fn is None:
+            parser.error(f"unknown stream {args.name}")
+        fn(spark, args.tables, args.state).write.parquet(args.out)
+    elif args.command in MATCH_JOBS:
+        MATCH_JOBS[args.command](spark.read.parquet(args.matches), args.out)
     elif args.command in LINE_JOBS:
         LINE_JOBS[args.command](_lines(spark, args), args.out)
     elif args.command == "archive-pages":

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions import status as rules
+from matchlake.functions.columns import lineup_used
 from matchlake.operators import accounts, components, lineups, players, quality, ranges, ratings
 from matchlake.plans import archive_jobs, store
 from matchlake.session import scratch_dir
@@ -108,35 +109,35 @@ def run_account_distinct_matches(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_account_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games, wins and win rate per named account, one row per match."""
-    return accounts.account_win_rate(_unique(spark, tables_dir, ("account_id", "player_slot")))
+    return accounts.account_win_rate(_records(spark, tables_dir, ("account_id", "player_slot")))
 
 
 def run_account_top_heroes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each named account's three most played heroes."""
-    return accounts.account_top_heroes(_unique(spark, tables_dir, ("account_id", "hero_id")))
+    return accounts.account_top_heroes(_records(spark, tables_dir, ("account_id", "hero_id")))
 
 
 def run_top_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred named accounts with the most distinct matches."""
-    return accounts.top_accounts(_unique(spark, tables_dir, ("account_id",)))
+    return accounts.top_accounts(_records(spark, tables_dir, ("account_id",)))
 
 
 def run_account_abandon_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Early leaves and abandons per named account."""
     return accounts.account_abandon_rate(
-        _unique(spark, tables_dir, ("account_id", "leaver_status"))
+        _records(spark, tables_dir, ("account_id", "leaver_status"))
     )
 
 
 def run_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last start, distinct matches and active UTC days per account."""
-    return accounts.account_activity(_unique(spark, tables_dir, ("account_id",)))
+    return accounts.account_activity(_records(spark, tables_dir, ("account_id",)))
 
 
 def run_account_coplay_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of accounts often on the same team, with their joint record."""
     return accounts.account_coplay_pairs(
-        _unique(spark, tables_dir, ("account_id", "player_slot"))
+        _records(spark, tables_dir, ("account_id", "player_slot"))
     )
 
 
@@ -161,7 +162,7 @@ def run_approx_accounts_per_hero(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches, distinct named accounts and anonymous places per UTC day."""
-    return accounts.daily_active_accounts(_unique(spark, tables_dir, ("account_id",)))
+    return accounts.daily_active_accounts(_records(spark, tables_dir, ("account_id",)))
 
 
 # --- lineups ------------------------------------------------------------------
@@ -219,17 +220,20 @@ def run_hero_strength_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.hero_strength_rating(_records(spark, tables_dir, LINEUP_FIELDS))
 
 
-def page_first_copies_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each page match once (its first landed copy), typed."""
-    first = stream_pages.first_copies(tables.api_pages(spark, tables_dir))
-    return page_src.typed_page_matches(first.select("page_id", "landed_at", "position", "match"))
+def usable_page_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page match with usable lineups once, from the first landed copy that has them."""
+    elements = page_src.page_elements(tables.api_pages(spark, tables_dir)).where(F.col("match_seq_num").isNotNull())
+    usable = page_src.typed_page_matches(elements).where(lineup_used())
+    match = F.struct("lobby_type", "radiant_win", "players")
+    first = usable.groupBy("match_seq_num").agg(F.min_by(match, F.struct("landed_at", "page_id", "position")).alias("m"))
+    return first.select("match_seq_num", "m.*")
 
 
 def run_draft_win_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit on the typed history, save the model and the log-loss report, and
     return the Radiant win chance of every usable page match."""
     train = _records(spark, tables_dir, LINEUP_FIELDS)
-    score = page_first_copies_typed(spark, tables_dir)
+    score = usable_page_matches(spark, tables_dir)
     scored, model, report = ratings.train_and_score(train, score)
     out_dir = out_dir or scratch_dir(spark, "draft_win_model")
     model.write().overwrite().save(os.path.join(out_dir, "model"))
@@ -282,12 +286,12 @@ def run_late_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_lineup_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed matches whose player list breaks the game's shape."""
-    return quality.lineup_anomalies(_unique(spark, tables_dir, ACCOUNT_FIELDS))
+    return quality.lineup_anomalies(_records(spark, tables_dir, ACCOUNT_FIELDS))
 
 
 def run_bot_share_by_lobby(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Player places and bot places per lobby type."""
-    return quality.bot_share_by_lobby(_unique(spark, tables_dir, ("account_id", "leaver_status")))
+    return quality.bot_share_by_lobby(_records(spark, tables_dir, ("account_id", "leaver_status")))
 
 
 def run_radiant_win_share_by_lobby(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,7 +311,7 @@ def run_duration_stats_by_mode(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_cluster_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches, player places and co-op matches per cluster and UTC day."""
-    return quality.cluster_daily_load(_unique(spark, tables_dir, ("hero_id",)))
+    return quality.cluster_daily_load(_records(spark, tables_dir, ("hero_id",)))
 
 
 def run_approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +321,7 @@ def run_approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_league_team_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games and wins per league team, names tidied of extra white space."""
-    return quality.league_team_records(_unique(spark, tables_dir, ("hero_id",)))
+    return quality.league_team_records(_records(spark, tables_dir, ("hero_id",)))
 
 
 # --- raw archive lines ----------------------------------------------------------
@@ -475,37 +479,44 @@ def run_range_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming --------------------------------------------------------------------
 
 
+# Each takes the folder that holds its checkpoint, state and outputs: given the same
+# one again it goes on where it stopped; without one it starts afresh.
+
+
+def _stream(spark, tables_dir, name, schema):
+    # The braces make the path a pattern, which a stream can read whether the table is a folder or one file.
+    return stream_common.read_parquet_stream(spark, tables.table_path(tables_dir, f"{{{name}}}"), schema)
+
+
 def _page_stream(spark, tables_dir):
-    return stream_common.read_parquet_stream(
-        spark, tables_dir, stream_common.PAGE_SCHEMA, f"{tables.API_PAGES}.parquet", 1
-    )
+    return _stream(spark, tables_dir, tables.API_PAGES, stream_common.PAGE_SCHEMA)
 
 
-def run_stream_dedup_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_dedup_feed(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Clean feed from the page stream: each number once, first landing kept."""
     return stream_pages.stream_dedup_feed(
-        _page_stream(spark, tables_dir), scratch_dir(spark, "stream_dedup_feed")
+        _page_stream(spark, tables_dir), state_dir or scratch_dir(spark, "stream_dedup_feed")
     )
 
 
-def run_stream_hero_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_hero_win_rate(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Hero win rates kept current from the page stream."""
     return stream_pages.stream_hero_win_rate(
-        _page_stream(spark, tables_dir), scratch_dir(spark, "stream_hero_win_rate")
+        _page_stream(spark, tables_dir), state_dir or scratch_dir(spark, "stream_hero_win_rate")
     )
 
 
-def run_stream_duplicate_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_duplicate_match_ids(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ids the page stream carries on more than one match, alerted once."""
     return stream_pages.stream_duplicate_match_ids(
-        _page_stream(spark, tables_dir), scratch_dir(spark, "stream_duplicate_match_ids")
+        _page_stream(spark, tables_dir), state_dir or scratch_dir(spark, "stream_duplicate_match_ids")
     )
 
 
-def run_stream_hourly_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_hourly_match_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Matches per start hour from the page stream, closed by a watermark."""
     return stream_pages.stream_hourly_match_counts(
-        _page_stream(spark, tables_dir), scratch_dir(spark, "stream_hourly_match_counts")
+        _page_stream(spark, tables_dir), state_dir or scratch_dir(spark, "stream_hourly_match_counts")
     )
 
 
@@ -518,20 +529,20 @@ def existing_archive_index(lines: DataFrame) -> DataFrame:
     ).where(F.col("range_label").isNotNull())
 
 
-def run_stream_archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_archive_pages(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Page matches the archive lacks, archived as pages stream in."""
     have = existing_archive_index(tables.match_lines(spark, tables_dir))
     return stream_pages.stream_archive_pages(
         _page_stream(spark, tables_dir),
         tables.seq_ranges(spark, tables_dir),
         have,
-        scratch_dir(spark, "stream_archive_pages"),
+        state_dir or scratch_dir(spark, "stream_archive_pages"),
     )
 
 
-def run_stream_merge_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_merge_into_store(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The typed store kept current by upserting each batch of pages."""
-    work = scratch_dir(spark, "stream_merge_into_store")
+    work = state_dir or scratch_dir(spark, "stream_merge_into_store")
     return stream_pages.stream_merge_into_store(
         _page_stream(spark, tables_dir),
         tables.match_records(spark, tables_dir),
@@ -540,9 +551,7 @@ def run_stream_merge_into_store(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def run_stream_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_line_quality(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running line counts per archive file and status as lines stream in."""
-    lines = stream_common.read_parquet_stream(
-        spark, tables_dir, stream_common.LINE_SCHEMA, f"{tables.MATCH_LINES}.parquet", 1
-    )
-    return stream_lines.stream_line_quality(lines, scratch_dir(spark, "stream_line_quality"))
+    lines = _stream(spark, tables_dir, tables.MATCH_LINES, stream_common.LINE_SCHEMA)
+    return stream_lines.stream_line_quality(lines, state_dir or scratch_dir(spark, "stream_line_quality"))

@@ -29,7 +29,13 @@ from matchlake.functions.schema import (
 
 Completeness = Callable[[Column], Column]
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+# Standard JSON only: Spark's reader also takes single quotes, NaN and Infinity unless told not to.
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def starts_object(text: Column) -> Column:

@@ -33,6 +33,17 @@ def named_players(matches: DataFrame, *match_cols: str) -> DataFrame:
     return player_rows(kept, *match_cols)
 
 
+def named_places(matches: DataFrame, *fields: str, match_cols: tuple[str, ...] = ()) -> DataFrame:
+    """One row per named player of each distinct match, with the given plain fields.
+
+    Copies of a match are removed after its players are reduced to a few numbers,
+    by match number and place in the list, so no player list is ever shuffled.
+    """
+    kept = matches.select("match_seq_num", *match_cols, "players")
+    rows = player_rows(kept, "match_seq_num", *match_cols).where(is_named(F.struct("account_id")))
+    return rows.select("match_seq_num", "position", "account_id", *match_cols, *fields).distinct()
+
+
 def appearances(matches: DataFrame) -> DataFrame:
     """Players before a match's first bot, anonymous ones dropped.
 
@@ -102,9 +113,8 @@ def account_distinct_matches(matches: DataFrame) -> DataFrame:
 
 def account_win_rate(matches: DataFrame) -> DataFrame:
     """Games, wins and win rate per account (an account twice in a match plays twice)."""
-    rows = named_players(matches.where(F.col("radiant_win").isNotNull()), "radiant_win").where(
-        F.col("player_slot").isNotNull()
-    )
+    decided = matches.where(F.col("radiant_win").isNotNull())
+    rows = named_places(decided, "player_slot", match_cols=("radiant_win",)).where(F.col("player_slot").isNotNull())
     won = side_won(slot_is_radiant(F.col("player_slot")), F.col("radiant_win"))
     return (
         rows.groupBy("account_id")
@@ -120,7 +130,7 @@ def account_top_heroes(matches: DataFrame, k: int = 3) -> DataFrame:
     partition holds at most one row per hero however active the account is.
     """
     games = (
-        named_players(matches)
+        named_places(matches, "hero_id")
         .where(F.col("hero_id").isNotNull())
         .groupBy("account_id", "hero_id")
         .agg(F.count(F.lit(1)).alias("games"))
@@ -161,7 +171,7 @@ def top_accounts(matches: DataFrame, k: int = 100) -> DataFrame:
 
 def account_abandon_rate(matches: DataFrame) -> DataFrame:
     """Games, early leaves and abandons per account, bots' unknown status left out."""
-    rows = named_players(matches).where(F.col("leaver_status").isNotNull())
+    rows = named_places(matches, "leaver_status").where(F.col("leaver_status").isNotNull())
     return (
         rows.groupBy("account_id")
         .agg(
@@ -232,9 +242,11 @@ def account_coplay_pairs(matches: DataFrame, min_matches: int = 3) -> DataFrame:
     by the team size.
     """
     sides = side_accounts(
-        matches.where(F.col("radiant_win").isNotNull()).select("radiant_win", "players")
+        matches.where(F.col("radiant_win").isNotNull()).select("match_seq_num", "radiant_win", "players")
     )
     pairs = sides.select(
+        "match_seq_num",
+        "is_radiant",
         side_won(F.col("is_radiant"), F.col("radiant_win")).alias("won"),
         F.inline(
             F.flatten(
@@ -248,8 +260,10 @@ def account_coplay_pairs(matches: DataFrame, min_matches: int = 3) -> DataFrame:
             )
         ),
     )
+    # Copies of a match are removed here, where its rows are a few numbers.
     return (
-        pairs.groupBy("account_a", "account_b")
+        pairs.distinct()
+        .groupBy("account_a", "account_b")
         .agg(
             F.count(F.lit(1)).alias("matches_together"),
             F.count_if("won").alias("wins_together"),
@@ -281,8 +295,8 @@ def daily_active_accounts(matches: DataFrame) -> DataFrame:
     """Matches, distinct named accounts and anonymous places per UTC start day.
 
     One pass: each match emits one marker row (carrying its anonymous count)
-    and one row per named account, and a single aggregate per day counts all
-    three.
+    and one row per named account.  These narrow rows are made distinct, which
+    removes copies of a match, and a single aggregate per day counts all three.
     """
     dated = matches.where(F.col("start_time").isNotNull()).withColumn(
         "start_day", utc_day(F.col("start_time"))
@@ -299,7 +313,7 @@ def daily_active_accounts(matches: DataFrame) -> DataFrame:
             p["account_id"].alias("account_id"), F.lit(None).cast("long").alias("anonymous")
         ),
     )
-    rows = dated.select("start_day", F.inline(F.concat(F.array(marker), named)))
+    rows = dated.select("match_seq_num", "start_day", F.inline(F.concat(F.array(marker), named))).distinct()
     return rows.groupBy("start_day").agg(
         F.count("anonymous").alias("matches"),
         F.count_distinct("account_id").alias("active_accounts"),

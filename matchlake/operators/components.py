@@ -1,25 +1,54 @@
-"""Connected components of the co-play graph.
+"""Connected components, and the co-play graph of accounts.
 
 Accounts are linked when they play on the same side of a match.  Each team
 contributes a star (every member linked to the team's smallest id), which
 keeps the same connectivity as all member pairs with one edge per member.
-Components are found with the alternating large-star / small-star rounds of
-Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
-each round is a group-by and a join, the rounds needed grow with the log of
-the graph size, and at the end every node points at its component's smallest
-id.  Lineage is cut with ``checkpoint()`` every round, in the folder the
-session names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.accounts import side_accounts
 from matchlake.session import reliable_checkpoint
 
-MAX_ROUNDS = 64
+
+def _rank(node: str) -> Column:
+    """A fixed random order of nodes, which keeps chains of merges short."""
+    return F.struct(F.xxhash64(node).alias("order"), F.col(node).alias("node"))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """(node, label) for every node of links (a, b); nodes of a component share a label.
+
+    Each round merges every node into the lowest-ranked of itself and its
+    neighbours and contracts the links, until none is left; the number of rounds
+    grows with the logarithm of the graph.  Rounds are written to the checkpoint
+    folder, so a lost executor costs no more than one of them, and joins read
+    written tables, which lets adaptive execution split a node with very many
+    links.  An empty table gives an empty result.
+    """
+    edges = reliable_checkpoint(links.select("a", "b").where("a <> b").distinct())
+    merges: list[DataFrame] = []
+    while not merges or not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.min(_rank("b")).alias("lowest"))
+        parents = reliable_checkpoint(
+            lowest.select(F.col("a").alias("node"), F.least(_rank("a"), "lowest").getField("node").alias("label"))
+        )
+        merges.append(parents)
+        left = parents.select(F.col("node").alias("a"), F.col("label").alias("to_a"))
+        right = parents.select(F.col("node").alias("b"), F.col("label").alias("to_b"))
+        moved = edges.join(left, "a").join(right, "b").where("to_a <> to_b")
+        edges = reliable_checkpoint(
+            moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct()
+        )
+    labels = merges.pop()
+    for finer in reversed(merges):
+        later = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
+        labels = finer.join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
+    return labels
 
 
 def coplay_edges(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -28,66 +57,29 @@ def coplay_edges(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = sides.select(F.explode("accounts").alias("v")).distinct()
     edges = sides.where(F.size("accounts") >= 2).select(
         F.col("accounts")[0].alias("u"),
-        F.explode(F.slice("accounts", 2, 1_000_000)).alias("v"),
+        F.explode(F.slice("accounts", F.lit(2), F.size("accounts"))).alias("v"),
     )
     return nodes, edges
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.where(F.col("u") != F.col("v")).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest id in u's neighbourhood."""
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = e.join(m, "u").where(F.col("v") > F.col("u")).select(
-        F.col("v").alias("u"), F.col("m").alias("v")
+def _sized_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    labels = component_labels(edges.select(F.col("u").alias("a"), F.col("v").alias("b")))
+    labelled = reliable_checkpoint(
+        nodes.join(labels, nodes["v"] == labels["node"], "left").select("v", F.coalesce("label", "v").alias("label"))
     )
-    return _undirected(out)
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    smaller = e.where(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    to_min = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    self_min = m.select("u", F.col("m").alias("v"))
-    kept = e.join(m, "u", "left_anti")
-    return _undirected(to_min.unionByName(self_min).unionByName(kept))
-
-
-def _signature(e: DataFrame):
-    return e.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.bit_xor(F.xxhash64("u", "v")), F.lit(0)).alias("h"),
-        F.coalesce(F.sum(F.col("v").cast("decimal(38,0)")), F.lit(0)).alias("s"),
-    ).first()
+    # Both sides are written tables, so the join can split a component that holds most accounts.
+    named = reliable_checkpoint(
+        labelled.groupBy("label").agg(F.min("v").alias("component"), F.count(F.lit(1)).alias("size"))
+    )
+    return labelled.join(named, "label").select("v", "component", "size")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(v, component): component is the smallest id reachable from v."""
-    e = reliable_checkpoint(_undirected(edges))
-    sig = _signature(e)
-    for _ in range(MAX_ROUNDS):
-        e = reliable_checkpoint(_small_star(_large_star(e)))
-        new_sig = _signature(e)
-        if new_sig == sig:
-            break
-        sig = new_sig
-    else:
-        raise RuntimeError("connected components did not converge")
-    label = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
-    return nodes.join(label, nodes["v"] == label["u"], "left").select(
-        nodes["v"].alias("v"), F.coalesce("component", nodes["v"]).alias("component")
-    )
+    return _sized_components(nodes, edges).select("v", "component")
 
 
 def account_coplay_components(matches: DataFrame) -> DataFrame:
     """Each named account with its component (smallest linked id) and its size."""
     nodes, edges = coplay_edges(matches)
-    comp = connected_components(nodes, edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select(
-        F.col("v").alias("account_id"), "component", "size"
-    )
+    return _sized_components(nodes, edges).select(F.col("v").alias("account_id"), "component", "size")

@@ -217,15 +217,21 @@ def hero_matchup_win_rate(matches: DataFrame) -> DataFrame:
     )
 
 
-def approx_heavy_four_keys(matches: DataFrame, k: int = 100, tracked: int = 100_000) -> DataFrame:
+def approx_heavy_four_keys(matches: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
     """The k most played four-hero teams, from one pass of a mergeable
-    frequent-items sketch (``approx_top_k``) over the fifth-pick rows.
+    frequent-items sketch over the fifth-pick rows.
 
-    Each task builds its own sketch and the sketches are merged, so nothing is
-    shuffled by key; the estimate error is bounded by the tracked-item budget.
+    Each task keeps a sketch of the keys it sees; sketches are merged in groups
+    and then into one, so nothing is shuffled by key and no task merges them
+    all.  Counts are off by at most a few parts in ``tracked`` of all rows.
     """
-    rows = leave_one_out(lineup_sides(matches))
-    top = rows.agg(F.expr(f"approx_top_k(four, {int(k)}, {int(tracked)})").alias("top"))
+    rows = leave_one_out(lineup_sides(matches)).select("four", F.spark_partition_id().alias("task"))
+    n_groups = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    sketches = rows.groupBy((F.col("task") % n_groups).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(four, {int(tracked)})").alias("sketch")
+    )
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"))
     return top.select(F.inline("top")).select(
         F.col("item").alias("four"), F.col("count").cast("long").alias("games_estimate")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlake.functions.columns import (
     VALID_SLOTS,
@@ -54,19 +55,15 @@ def assert_no_duplicates(dupes: DataFrame, sample: int = 10) -> None:
 def exact_duplicate_rows(matches: DataFrame) -> DataFrame:
     """Groups of rows equal in every column, nested players included.
 
-    Only sequence numbers that occur more than once can hold copies, so the
-    wide rows are shuffled only for those candidates (a semi join on a narrow
-    count), never for the whole table.
+    Rows are compared through a SHA-256 digest of all their values, so only the
+    two ids and the digest are shuffled.
     """
-    repeated = (
-        matches.groupBy("match_seq_num")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .select("match_seq_num")
-    )
-    candidates = matches.join(repeated, "match_seq_num", "left_semi")
+    # Timestamps print without their microseconds, so these are added as numbers.
+    exact = [F.unix_micros(f.name) for f in matches.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    values = F.to_json(F.struct(*matches.columns, F.array(*exact).alias("_exact")), {"ignoreNullFields": "false"})
     return (
-        candidates.groupBy(*matches.columns)
+        matches.select("match_seq_num", "match_id", F.sha2(values, 256).alias("digest"))
+        .groupBy("match_seq_num", "match_id", "digest")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("match_seq_num", "match_id", "copies")
@@ -100,13 +97,13 @@ def late_matches(matches: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
 
     Copies of a match are collapsed on the three columns read, with a map-side
     step before the shuffle, so even a match loaded very many times reaches the
-    ordered scan once; the range cut points come from the raw key column.
+    ordered scan once; cut points and range maxima come from the raw rows.
     """
     raw = matches.where(F.col("start_time").isNotNull()).select(
         "match_seq_num", "match_id", "start_time"
     )
     dated = raw.dropDuplicates(["match_seq_num"])
-    ahead = prefix_max_before(dated, "match_seq_num", "start_time", "ahead", bounds_from=raw)
+    ahead = prefix_max_before(dated, "match_seq_num", "start_time", "ahead", raw=raw)
     lag_us = F.unix_micros(F.col("ahead")) - F.unix_micros(F.col("start_time"))
     whole_seconds = (lag_us / F.lit(1_000_000)).cast("long")
     return ahead.where(lag_us > F.lit(max_lag_seconds * 1_000_000)).select(
@@ -153,9 +150,10 @@ def lineup_anomalies(matches: DataFrame) -> DataFrame:
             lambda a: a.isNotNull(),
         )
     )
+    # Copies of a match are removed last, when only its few anomalies are left.
     return matches.select(
         "match_seq_num", "match_id", F.explode(found).alias("anomaly")
-    ).select("match_seq_num", "anomaly", "match_id")
+    ).dropDuplicates(["match_seq_num", "anomaly"]).select("match_seq_num", "anomaly", "match_id")
 
 
 def bot_share_by_lobby(matches: DataFrame) -> DataFrame:
@@ -163,12 +161,19 @@ def bot_share_by_lobby(matches: DataFrame) -> DataFrame:
     def is_bot(p):
         return p["account_id"].isNull() & p["leaver_status"].isNull()
 
+    # Players are counted first, so that removing copies moves a few numbers.
+    counted = matches.select(
+        "match_seq_num",
+        "lobby_type",
+        count_players(F.col("players")).alias("n"),
+        count_players(F.col("players"), is_bot).alias("bots"),
+    ).distinct()
     return (
-        matches.groupBy("lobby_type")
+        counted.groupBy("lobby_type")
         .agg(
             F.count(F.lit(1)).alias("matches"),
-            F.sum(count_players(F.col("players"))).cast("long").alias("players"),
-            F.sum(count_players(F.col("players"), is_bot)).cast("long").alias("bot_players"),
+            F.sum("n").cast("long").alias("players"),
+            F.sum("bots").cast("long").alias("bot_players"),
         )
         .withColumn("bot_share", ratio(F.col("bot_players"), F.col("players")))
     )
@@ -217,12 +222,23 @@ def cluster_daily_load(matches: DataFrame) -> DataFrame:
     One cluster carries a large share of all matches; the aggregate is
     algebraic, so each task pre-aggregates before the shuffle.
     """
-    return (
+    counted = (
         matches.where(F.col("start_time").isNotNull() & F.col("cluster").isNotNull())
-        .groupBy("cluster", utc_day(F.col("start_time")).alias("start_day"))
+        .select(
+            "match_seq_num",
+            "cluster",
+            utc_day(F.col("start_time")).alias("start_day"),
+            count_players(F.col("players")).alias("n"),
+            "lobby_type",
+            "duration",
+        )
+        .distinct()
+    )
+    return (
+        counted.groupBy("cluster", "start_day")
         .agg(
             F.count(F.lit(1)).alias("matches"),
-            F.sum(count_players(F.col("players"))).cast("long").alias("players"),
+            F.sum("n").cast("long").alias("players"),
             F.count_if(F.col("lobby_type") == LOBBY_COOP_BOTS).alias("coop_matches"),
             F.avg("duration").alias("avg_duration"),
         )
@@ -254,7 +270,8 @@ def league_team_records(matches: DataFrame) -> DataFrame:
     used = matches.where(
         F.col("leagueid").isNotNull() & (F.col("leagueid") != 0) & F.col("radiant_win").isNotNull()
     )
-    entries = used.select(
+    games = used.select("match_seq_num", "radiant_name", "dire_name", "radiant_win").distinct()
+    entries = games.select(
         F.inline(
             F.array(
                 F.struct(

@@ -1,9 +1,9 @@
 """Requested download ranges: placing matches in ranges and tracking progress.
 
-Ranges are half-open ``[lo, hi)`` over match_seq_num.  The range list is a
-small table kept by people, so joins against it broadcast it; the size is
-checked first, and a longer list falls back to an equi-join on fixed-width key
-buckets so that no task compares every point with every range.
+Ranges are half-open ``[lo, hi)`` over match_seq_num.  Joins against them are
+equi-joins on key buckets as wide as the average range: a range meets only the
+numbers of the buckets it touches, and all ranges together touch at most three
+buckets each on average, however long the list is.
 """
 
 from __future__ import annotations
@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import range_label
 from matchlake.session import reliable_checkpoint
 
-# Ranges broadcast to every task when the list is at most this long.  The
-# broadcast join compares each number with every range, so the bound is on
-# comparisons per row, not on bytes; a longer list takes the equi-join on key
-# buckets, which the planner can still hash (and broadcast when small).
-MAX_BROADCAST_RANGES = 1_000
-
 # Archive files are named for the range they hold: matches_<lo>-<hi>.gz
 ARCHIVE_NAME = r"^matches_(-?[0-9]+)-(-?[0-9]+)\.gz$"
 
@@ -29,34 +23,23 @@ def distinct_ranges(ranges: DataFrame) -> DataFrame:
     return ranges.select("lo", "hi").distinct()
 
 
-def _stats(ranges: DataFrame):
-    return ranges.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("lo").alias("lo"),
-        F.max("hi").alias("hi"),
-        F.avg(F.col("hi") - F.col("lo")).alias("width"),
-    ).first()
+def _bucketed(ranges: DataFrame) -> tuple[DataFrame, int]:
+    """Non-empty ranges, once for each key bucket (column _b) they touch, and the buckets' width."""
+    filled = ranges.where(F.col("lo") < F.col("hi"))
+    width = max(1, int(filled.agg(F.avg(F.col("hi") - F.col("lo"))).first()[0] or 1))
+    buckets = F.sequence(_bucket(F.col("lo"), width), _bucket(F.col("hi") - 1, width))
+    return filled.withColumn("_b", F.explode(buckets)), width
 
 
-def _buckets(lo, hi, width: int):
-    """Bucket ids a half-open range touches (an empty range touches lo's bucket)."""
-    first = F.floor(lo / F.lit(width)).cast("long")
-    last = F.floor((F.greatest(hi, lo + 1) - 1) / F.lit(width)).cast("long")
-    return F.sequence(first, last)
+def _bucket(number, width: int):
+    return F.floor(number / F.lit(width)).cast("long")
 
 
 def join_points_to_ranges(points: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
     """Every (point, range) with lo <= point < hi; ranges columns lo, hi kept."""
-    stats = _stats(ranges)
-    cond = (points[key] >= ranges["lo"]) & (points[key] < ranges["hi"])
-    if stats is None or stats["n"] <= MAX_BROADCAST_RANGES:
-        return points.join(F.broadcast(ranges), cond)
-    width = max(1, int(stats["width"] or 1))
-    rb = ranges.withColumn("_b", F.explode(_buckets(F.col("lo"), F.col("hi"), width)))
-    pb = points.withColumn("_b", F.floor(F.col(key) / F.lit(width)).cast("long"))
-    return pb.join(rb, (pb["_b"] == rb["_b"]) & (pb[key] >= rb["lo"]) & (pb[key] < rb["hi"])).drop(
-        "_b"
-    )
+    rb, width = _bucketed(ranges)
+    pb = points.withColumn("_b", _bucket(F.col(key), width))
+    return pb.join(rb, "_b").where((F.col(key) >= F.col("lo")) & (F.col(key) < F.col("hi"))).drop("_b")
 
 
 def select_seq_range(matches: DataFrame, lo: int, hi: int) -> DataFrame:
@@ -89,33 +72,16 @@ def range_progress(feed: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per distinct range: matches held, next number to fetch, and whether the
     feed has passed the range's end."""
     seqs = feed.select("match_seq_num").where(F.col("match_seq_num").isNotNull()).distinct()
+    # Written once, so that the feed is parsed once for its maximum and for the join.
+    seqs = reliable_checkpoint(seqs)
     rs = distinct_ranges(ranges)
-    stats = _stats(rs)
-    if stats is None or stats["n"] <= MAX_BROADCAST_RANGES:
-        # One pass: every number at or above a range's start meets the
-        # broadcast range; the aggregate then separates the numbers inside the
-        # range from those past its end.  The join feeds the partial aggregate
-        # in the same stage, so the pairs are never materialised.
-        s = F.col("match_seq_num")
-        met = seqs.join(F.broadcast(rs), s >= F.least(F.col("lo"), F.col("hi")))
-        inside = (s >= F.col("lo")) & (s < F.col("hi"))
-        held = met.groupBy("lo", "hi").agg(
-            F.count_if(inside).alias("matches"),
-            F.max(F.when(inside, s)).alias("last"),
-            F.max(s >= F.col("hi")).alias("passed"),
-        )
-    else:
-        # A long range list: join on key buckets, and take the overall maximum
-        # from the distinct numbers, materialised once so the feed is read once.
-        seqs = reliable_checkpoint(seqs)
-        feed_max = seqs.agg(F.max("match_seq_num")).scalar()
-        held = (
-            join_points_to_ranges(seqs, rs, "match_seq_num")
-            .groupBy("lo", "hi")
-            .agg(F.count(F.lit(1)).alias("matches"), F.max("match_seq_num").alias("last"))
-        )
-        # Completeness belongs to every range, held numbers or not.
-        rs = rs.withColumn("passed", feed_max >= F.col("hi"))
+    held = (
+        join_points_to_ranges(seqs, rs, "match_seq_num")
+        .groupBy("lo", "hi")
+        .agg(F.count(F.lit(1)).alias("matches"), F.max("match_seq_num").alias("last"))
+    )
+    feed_max = seqs.agg(F.max("match_seq_num")).first()[0]
+    rs = rs.withColumn("passed", F.lit(feed_max).cast("long") >= F.col("hi"))
     return rs.join(held, ["lo", "hi"], "left").select(
         "lo",
         "hi",
@@ -127,21 +93,16 @@ def range_progress(feed: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def range_overlaps(ranges: DataFrame) -> DataFrame:
     """Pairs of different non-empty ranges that share at least one number."""
-    rs = distinct_ranges(ranges).where(F.col("lo") < F.col("hi"))
-    a = rs.select(F.col("lo").alias("lo1"), F.col("hi").alias("hi1"))
-    b = rs.select(F.col("lo").alias("lo2"), F.col("hi").alias("hi2"))
+    rs, width = _bucketed(distinct_ranges(ranges))
+    a = rs.select("_b", F.col("lo").alias("lo1"), F.col("hi").alias("hi1"))
+    b = rs.select("_b", F.col("lo").alias("lo2"), F.col("hi").alias("hi2"))
     ordered = (F.col("lo1") < F.col("lo2")) | (
         (F.col("lo1") == F.col("lo2")) & (F.col("hi1") < F.col("hi2"))
     )
-    meets = F.greatest("lo1", "lo2") < F.least("hi1", "hi2")
-    stats = _stats(rs)
-    if stats is None or stats["n"] <= MAX_BROADCAST_RANGES:
-        pairs = a.join(F.broadcast(b), ordered & meets)
-    else:
-        width = max(1, int(stats["width"] or 1))
-        ab = a.withColumn("_b", F.explode(_buckets(F.col("lo1"), F.col("hi1"), width)))
-        bb = b.withColumn("_b", F.explode(_buckets(F.col("lo2"), F.col("hi2"), width)))
-        pairs = ab.join(bb, "_b").where(ordered & meets).drop("_b").distinct()
+    first_shared = F.greatest("lo1", "lo2")
+    # Ranges that share several buckets meet in the bucket of their first shared number.
+    meets = (first_shared < F.least("hi1", "hi2")) & (F.col("_b") == _bucket(first_shared, width))
+    pairs = a.join(b, "_b").where(ordered & meets)
     return pairs.select(
         "lo1",
         "hi1",
@@ -156,8 +117,8 @@ def file_range(source_file):
     """(lo, hi) read from an archive file name, both null for another name form."""
     name = F.element_at(F.split(source_file, "/"), -1)
     ok = name.rlike(ARCHIVE_NAME)
-    lo = F.when(ok, F.regexp_extract(name, ARCHIVE_NAME, 1).cast("long"))
-    hi = F.when(ok, F.regexp_extract(name, ARCHIVE_NAME, 2).cast("long"))
+    # Decimals hold numbers beyond 64 bits; longer ones than that are null, like another name form.
+    lo, hi = (F.when(ok, F.regexp_extract(name, ARCHIVE_NAME, i).try_cast("decimal(38,0)")) for i in (1, 2))
     return lo, hi
 
 
@@ -185,7 +146,7 @@ def archive_file_check(status_lines: DataFrame) -> DataFrame:
         F.count_if(~F.col("ok")).alias("bad"),
         F.count_if(
             F.col("ok")
-            & (F.col("lo").isNull() | (F.col("seq") < F.col("lo")) | (F.col("seq") >= F.col("hi")))
+            & (F.col("lo").isNull() | F.col("hi").isNull() | (F.col("seq") < F.col("lo")) | (F.col("seq") >= F.col("hi")))
         ).alias("misplaced"),
         F.min("seq").alias("min_seq"),
         F.max("seq").alias("max_seq"),
@@ -203,11 +164,10 @@ def archive_file_check(status_lines: DataFrame) -> DataFrame:
 def archive_label(source_file) -> object:
     """Range label named by an archive file, null for another name form."""
     lo, hi = file_range(source_file)
-    return F.when(lo.isNotNull(), range_label(lo, hi))
+    return F.when(lo.isNotNull() & hi.isNotNull(), range_label(lo, hi))
 
 
 __all__ = [
-    "MAX_BROADCAST_RANGES",
     "select_seq_range",
     "assign_ranges",
     "pending_ranges",

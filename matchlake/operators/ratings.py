@@ -17,8 +17,8 @@ from matchlake.functions.columns import lineup_used, team_lineup
 from matchlake.functions.schema import DIRE_BIT
 
 
-def draft_features(matches: DataFrame, n_heroes: int, *keep: str) -> DataFrame:
-    """Signed hero counts per match as a dense vector of length n_heroes + 1."""
+def draft_features(matches: DataFrame, heroes: list[int], *keep: str) -> DataFrame:
+    """Signed hero counts per match as a vector with one place for each of heroes."""
     used = matches.where(lineup_used()).select(
         *keep,
         team_lineup(F.col("players"), 0).alias("radiant"),
@@ -29,22 +29,16 @@ def draft_features(matches: DataFrame, n_heroes: int, *keep: str) -> DataFrame:
         return F.size(F.filter(arr, lambda x: x == h))
 
     signed = F.transform(
-        F.sequence(F.lit(0), F.lit(n_heroes)),
-        lambda h: F.when(h == 0, F.lit(0.0)).otherwise(
-            (count_of("radiant", h) - count_of("dire", h)).cast("double")
-        ),
+        F.array(*[F.lit(h) for h in heroes]) if heroes else F.array(F.lit(0)),
+        lambda h: F.when(h == 0, F.lit(0.0)).otherwise((count_of("radiant", h) - count_of("dire", h)).cast("double")),
     )
     return used.select(*keep, "radiant", "dire", array_to_vector(signed).alias("features"))
 
 
-def _max_hero(matches: DataFrame) -> int:
-    top = (
-        matches.where(lineup_used())
-        .select(F.explode("players.hero_id").alias("h"))
-        .agg(F.max("h"))
-        .first()[0]
-    )
-    return int(top or 0)
+def hero_ids(matches: DataFrame) -> list[int]:
+    """The distinct heroes of used lineups, without the empty place 0: as many as the game has."""
+    found = matches.where(lineup_used()).select(F.explode("players.hero_id").alias("h")).where("h <> 0").distinct()
+    return sorted(r.h for r in found.collect())
 
 
 def fit_draft_model(
@@ -73,8 +67,8 @@ def fit_draft_model(
 def hero_strength_rating(matches: DataFrame) -> DataFrame:
     """Rating per hero: the L2-penalised logistic model's coefficient, with games
     = lineup positions holding it."""
-    n_heroes = _max_hero(matches)
-    feats = draft_features(matches, n_heroes, "radiant_win").select(
+    heroes = hero_ids(matches)
+    feats = draft_features(matches, heroes, "radiant_win").select(
         "features", "radiant", "dire", F.col("radiant_win").cast("double").alias("label")
     )
     train = feats.select("features", "label").persist()
@@ -89,7 +83,7 @@ def hero_strength_rating(matches: DataFrame) -> DataFrame:
     )
     spark = matches.sparkSession
     table = spark.createDataFrame(
-        [(i, r) for i, r in enumerate(ratings) if i > 0], "hero_id int, rating double"
+        list(zip(heroes, ratings)), "hero_id int, rating double"
     )
     out = games.join(F.broadcast(table), "hero_id").select("hero_id", "rating", "games")
     return out
@@ -114,17 +108,19 @@ def train_and_score(train_matches: DataFrame, score_matches: DataFrame, reg_tota
     """Fit on the typed history and score page matches.
 
     Returns (scores, model, report): scores has match_seq_num and p_radiant_win;
-    report holds log losses of the model and of always predicting the training
-    Radiant win share, on the scored matches that carry a result.
+    report holds the heroes in the order of the model's coefficients, and log losses
+    of the model and of always predicting the training Radiant win share, on the
+    scored matches that carry a result.
     """
-    n_heroes = max(_max_hero(train_matches), _max_hero(score_matches))
-    train = draft_features(train_matches, n_heroes, "radiant_win").select(
+    # Heroes the history lacks say nothing about a draft.
+    heroes = hero_ids(train_matches)
+    train = draft_features(train_matches, heroes, "radiant_win").select(
         "features", F.col("radiant_win").cast("double").alias("label")
     ).persist()
     model = fit_draft_model(train, reg_total=reg_total, tol=1e-9, max_iter=200)
     share = train.agg(F.avg("label")).first()[0] or 0.5
     scored = model.transform(
-        draft_features(score_matches, n_heroes, "match_seq_num", "radiant_win")
+        draft_features(score_matches, heroes, "match_seq_num", "radiant_win")
     ).select(
         "match_seq_num",
         vector_to_array("probability")[1].alias("p_radiant_win"),
@@ -132,6 +128,7 @@ def train_and_score(train_matches: DataFrame, score_matches: DataFrame, reg_tota
     )
     known = scored.where(F.col("label").isNotNull())
     report = {
+        "heroes": heroes,
         "training_rows": train.count(),
         "training_radiant_share": share,
         "model_log_loss": log_loss(known, "p_radiant_win"),
@@ -146,5 +143,6 @@ __all__ = [
     "train_and_score",
     "fit_draft_model",
     "draft_features",
+    "hero_ids",
     "log_loss",
 ]

@@ -30,7 +30,8 @@ from matchlake.functions.schema import (
 )
 from matchlake.operators import accounts, lineups, players
 from matchlake.operators.quality import assert_no_duplicates
-from matchlake.sources.lines import parse_matches, with_status
+from matchlake.session import reliable_checkpoint
+from matchlake.sources.lines import split_statuses, with_status
 from matchlake.sources.writers import write_counters, write_report, write_table
 
 
@@ -42,10 +43,17 @@ class JobOutput:
     statuses: DataFrame
 
 
-def _split(lines: DataFrame, rule, on_error: str = "set_aside"):
-    """Statuses, ok matches and set-aside lines; in fail mode any bad line raises."""
-    ok, bad = parse_matches(lines, rule, on_error)
+def _split(lines: DataFrame, rule, on_error: str, once: bool):
+    """Statuses, ok matches and set-aside lines; in fail mode any bad line raises.
+
+    With ``once`` the lines are parsed once, into the checkpoint folder, which
+    keeps the text of bad lines only; everything else is derived from there.
+    """
     st = with_status(lines, rule)
+    if once:
+        text = F.when(F.col("parse_status") != "ok", F.col("line"))
+        st = reliable_checkpoint(st.select("source_file", text.alias("line"), "m", "parse_status"))
+    ok, bad = split_statuses(st, on_error)
     return st, ok.drop("source_file"), bad
 
 
@@ -87,9 +95,9 @@ def parse_status_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def win_rate_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
+def win_rate_job(lines: DataFrame, on_error: str = "set_aside", once: bool = False) -> JobOutput:
     """Hero win rates from raw lines: every lobby but co-op, bots and leavers in."""
-    st, ok, bad = _split(lines, rules.need_for_win_rate, on_error)
+    st, ok, bad = _split(lines, rules.need_for_win_rate, on_error, once)
     lobby = F.col("lobby_type")
     used = ok.where(lobby != LOBBY_COOP_BOTS)
     result = players.hero_win_rate(used)
@@ -106,9 +114,9 @@ def win_rate_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
     return JobOutput(result, counters, bad, st)
 
 
-def fifth_pick_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
+def fifth_pick_job(lines: DataFrame, on_error: str = "set_aside", once: bool = False) -> JobOutput:
     """Fifth-pick counts from raw lines, public and tournament lobbies only."""
-    st, ok, bad = _split(lines, rules.need_for_fifth_pick, on_error)
+    st, ok, bad = _split(lines, rules.need_for_fifth_pick, on_error, once)
     lobby = F.col("lobby_type")
     result = lineups.fifth_pick_counts(ok)
     is_ok = F.col("parse_status") == "ok"
@@ -124,14 +132,14 @@ def fifth_pick_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
     return JobOutput(result, counters, bad, st)
 
 
-def named_player_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
+def named_player_job(lines: DataFrame, on_error: str = "set_aside", once: bool = False) -> JobOutput:
     """Appearances per named account, each match read up to its first bot.
 
     The counters come from one pass over the parsed lines: each line emits a
     marker row (bad line; match with an appearance and no bot) and one row per
     appearance, and a single aggregate counts them.
     """
-    st, ok, bad = _split(lines, rules.need_id_and_players, on_error)
+    st, ok, bad = _split(lines, rules.need_id_and_players, on_error, once)
     result = accounts.account_match_counts(ok)
     is_ok = F.col("parse_status") == "ok"
     players_col = F.col("m.players")
@@ -166,9 +174,9 @@ def named_player_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput
     return JobOutput(result, counters, bad, st)
 
 
-def sanity_check_job(lines: DataFrame, on_error: str = "set_aside") -> JobOutput:
+def sanity_check_job(lines: DataFrame, on_error: str = "set_aside", once: bool = False) -> JobOutput:
     """Match ids carried by more than one ok line (64-bit ids, nothing removed)."""
-    st, ok, bad = _split(lines, rules.need_id, on_error)
+    st, ok, bad = _split(lines, rules.need_id, on_error, once)
     result = (
         ok.groupBy("match_id")
         .agg(F.count(F.lit(1)).alias("copies"))
@@ -188,14 +196,14 @@ def _write_common(out: JobOutput, out_dir: str) -> DataFrame:
 
 def run_win_rate_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write result, set-aside lines, counters and the report hero_id TAB win_rate."""
-    result = _write_common(win_rate_job(lines), out_dir)
+    result = _write_common(win_rate_job(lines, once=True), out_dir)
     write_report(result, "hero_id", "win_rate", os.path.join(out_dir, "report"))
     return result
 
 
 def run_fifth_pick_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write result, set-aside lines, counters and the report four TAB document."""
-    result = _write_common(fifth_pick_job(lines), out_dir)
+    result = _write_common(fifth_pick_job(lines, once=True), out_dir)
     report = lineups.fifth_pick_report(result)
     write_report(report, "four", "report", os.path.join(out_dir, "report"))
     return result
@@ -203,13 +211,13 @@ def run_fifth_pick_job(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def run_named_player_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write result, set-aside lines, counters and the report account_id TAB matches."""
-    result = _write_common(named_player_job(lines), out_dir)
+    result = _write_common(named_player_job(lines, once=True), out_dir)
     write_report(result, "account_id", "matches", os.path.join(out_dir, "report"))
     return result
 
 
 def run_sanity_check_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write the offending ids and counters, then fail if any id repeats."""
-    result = _write_common(sanity_check_job(lines), out_dir)
+    result = _write_common(sanity_check_job(lines, once=True), out_dir)
     assert_no_duplicates(result)
     return result

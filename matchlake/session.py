@@ -45,12 +45,18 @@ def build_session(master: str | None = None, app_name: str = "matchlake", **conf
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a new local temporary one only when unset."""
+    """The session's checkpoint folder; a new temporary one for local runs that set none.
+
+    On a cluster every executor would write a temporary folder to its own disk,
+    so there the setting is required.
+    """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="matchlake-checkpoints-")
     spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
@@ -75,38 +81,3 @@ def reliable_checkpoint(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-# Input bytes per task below which spreading a scan is not worth a shuffle.
-SPREAD_BYTES_PER_TASK = 256 << 10
-
-
-def input_bytes(df) -> int:
-    """Total size of the files a DataFrame reads."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
-
-
-def spread(df):
-    """Spread a scan over more tasks when it yields fewer partitions than cores.
-
-    A small Parquet file with one row group is read by a single task, and the
-    per-row work after it (JSON parsing, array functions) then runs on one
-    core.  The target is at most one task per SPREAD_BYTES_PER_TASK of input, so
-    tiny tables stay in one task; large inputs already have more splits than
-    cores and are left untouched, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= cores:
-        return df
-    target = min(cores, input_bytes(df) // SPREAD_BYTES_PER_TASK)
-    if target > splits:
-        return df.repartition(int(target))
-    return df

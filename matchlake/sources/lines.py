@@ -7,8 +7,9 @@ Each line is parsed once with ``from_json`` against the checked fields only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlake.functions.schema import MATCH_JSON_SCHEMA
 from matchlake.functions.status import Completeness, parse_checked, status_of
@@ -56,9 +57,13 @@ def parse_matches(
     beside the good ones; ``on_error="fail"`` raises MalformedLinesError,
     quoting a few bad lines, when there is any.
     """
+    return split_statuses(with_status(lines, complete), on_error)
+
+
+def split_statuses(st: DataFrame, on_error: str = "set_aside") -> tuple[DataFrame, DataFrame]:
+    """parse_matches for lines that already have their status."""
     if on_error not in ("set_aside", "fail"):
         raise ValueError(f"on_error must be 'set_aside' or 'fail', not {on_error!r}")
-    st = with_status(lines, complete)
     bad = st.where(F.col("parse_status") != "ok").select("source_file", "line", "parse_status")
     if on_error == "fail":
         sample = bad.take(5)
@@ -69,6 +74,26 @@ def parse_matches(
     return ok, bad
 
 
+# First and last second of the years 1 to 9999, which timestamps can hold.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def _start_time(seconds: Column) -> Column:
+    """Unix seconds as a timestamp; null outside the years 1 to 9999."""
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
+
+
+def _text_field(text: Column, name: str, parsed: Column) -> Column:
+    """A parsed text field, null if its JSON value is not a string.
+
+    The JSON reader turns any value into text; only text that could stem from
+    another type is looked up in the line again.
+    """
+    other_type = parsed.rlike(r"^(-?[0-9]|true$|false$|\{|\[)")
+    quoted = text.rlike(f'"{name}"\\s*:\\s*"')
+    return F.when(~other_type | quoted, parsed)
+
+
 def typed_rows(df: DataFrame, text: str, *keep: str) -> DataFrame:
     """Typed match columns parsed from JSON text, with the ``keep`` columns.
 
@@ -77,18 +102,15 @@ def typed_rows(df: DataFrame, text: str, *keep: str) -> DataFrame:
     sits in a generator, so neither field accesses nor later filters repeat it.
     """
     m = F.from_json(F.col(text), MATCH_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = df.select(*keep, F.inline(F.array(F.struct(m.alias("_t")))))
-    return parsed.select(
-        *keep,
-        *[
-            (
-                F.timestamp_seconds(F.col("_t.start_time"))
-                if f.name == "start_time"
-                else F.col(f"_t.{f.name}")
-            ).alias(f.name)
-            for f in MATCH_JSON_SCHEMA.fields
-        ],
-    )
+    parsed = df.select(*keep, F.col(text).alias("_text"), F.inline(F.array(F.struct(m.alias("_t")))))
+
+    def column(field):
+        value = F.col(f"_t.{field.name}")
+        if field.name == "start_time":
+            return _start_time(value)
+        return _text_field(F.col("_text"), field.name, value) if isinstance(field.dataType, T.StringType) else value
+
+    return parsed.select(*keep, *[column(f).alias(f.name) for f in MATCH_JSON_SCHEMA.fields])
 
 
 def status_counts(lines: DataFrame, complete: Completeness) -> DataFrame:
@@ -105,6 +127,7 @@ __all__ = [
     "with_status",
     "ok_lines",
     "parse_matches",
+    "split_statuses",
     "MalformedLinesError",
     "typed_rows",
     "status_counts",

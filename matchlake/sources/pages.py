@@ -64,7 +64,12 @@ def page_elements(pages: DataFrame) -> DataFrame:
     Columns: page_id, landed_at, position (0-based, counting every element),
     match (JSON text), match_id and match_seq_num (null unless JSON integers).
     """
-    used = classify_pages(pages).where(F.col("page_kind") == USED)
+    return elements_of(classify_pages(pages))
+
+
+def elements_of(classified: DataFrame) -> DataFrame:
+    """page_elements for pages that are already classified."""
+    used = classified.where(F.col("page_kind") == USED)
     elems = used.select(
         "page_id", "landed_at", F.posexplode("matches").alias("position", "match")
     ).where(starts_object(F.col("match")))

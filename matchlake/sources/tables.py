@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from matchlake.functions.schema import MATCH_SCHEMA, PLAYER_TYPE
-from matchlake.session import spread
 
 MATCH_RECORDS = "match_records"
 MATCH_LINES = "match_lines"
@@ -28,8 +27,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table, spread over the cores when its scan would be too narrow."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    """A table of the folder."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def match_records(
@@ -46,9 +45,7 @@ def match_records(
     """
     if player_fields is None:
         return read_table(spark, tables_dir, MATCH_RECORDS)
-    return spread(
-        spark.read.schema(narrow_schema(player_fields)).parquet(table_path(tables_dir, MATCH_RECORDS))
-    )
+    return spark.read.schema(narrow_schema(player_fields)).parquet(table_path(tables_dir, MATCH_RECORDS))
 
 
 def narrow_schema(player_fields: tuple[str, ...]) -> T.StructType:

@@ -99,27 +99,3 @@ def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -
 def version_path(root: str, number: int) -> str:
     """Folder of one numbered version of a versioned table."""
     return os.path.join(root, f"v{number:08d}")
-
-
-def read_versioned(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """Read the newest committed version of a table written with write_version."""
-    cur = latest_version(spark, root)
-    if cur is None:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(cur)
-
-
-def write_version(df: DataFrame, root: str, number: int | None = None) -> str:
-    """Write df as a new version folder; readers switch once it is committed.
-
-    The old version is never modified, so a table can be rewritten from itself,
-    and a failed write leaves the previous version current.
-    """
-    spark = df.sparkSession
-    if number is None:
-        versions = committed_versions(spark, root)
-        number = versions[-1][0] + 1 if versions else 0
-    path = version_path(root, number)
-    df.write.mode("overwrite").parquet(path)
-    return path

@@ -1,10 +1,11 @@
 """Streaming jobs over landed API pages.
 
-Pages are streamed in landing order.  Inside a micro-batch the first (or, for
-the store, the latest) landed copy of each sequence number is picked by an
-aggregate over (landed_at, page_id, position), so the order rows arrive in
-within a batch never matters; across batches, each job keeps the numbers it
-has already seen as state tables keyed by batch.
+All waiting pages make up one micro-batch.  In it the first (or, for the store,
+the latest) landed copy of each sequence number is picked by an aggregate over
+(landed_at, page_id, position), so the order in which pages arrive never matters;
+across batches, each job keeps the numbers it has already seen, with their
+landing, as state tables keyed by batch, and an older page that arrives later
+takes its place.
 """
 
 from __future__ import annotations
@@ -12,18 +13,14 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake.functions.columns import ratio, side_won, slot_is_radiant, win_rate_used
-from matchlake.functions.schema import MATCH_COLUMNS, MATCH_SCHEMA
-from matchlake.operators.players import player_rows
-from matchlake.plans.store import archive_pages
+from matchlake.plans.store import archive_pages, read_store, start_store, upsert_pages
 from matchlake.sources.pages import page_elements, typed_page_matches
-from matchlake.sources.writers import committed_versions, latest_version, version_path
-from matchlake.streaming import trackers
+from matchlake.sources.writers import latest_version
 from matchlake.streaming.common import (
     batch_path,
     earlier_batches,
@@ -59,45 +56,51 @@ def first_copies(pages: DataFrame) -> DataFrame:
     return best.select("match_seq_num", "b.*")
 
 
-def _new_first_copies(pages: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
-    """First copies in this batch of numbers no earlier batch has seen.
+def _seq_bounds(df: DataFrame, key: str = "match_seq_num"):
+    """Smallest and largest key of a micro-batch's rows."""
+    return tuple(df.agg(F.min(key), F.max(key)).first())
+
+
+LANDING = ("landed_at", "page_id")
 
-    Only the slice of the seen state between the batch's smallest and largest
-    number is read: state files are sorted by number, so Parquet statistics
-    skip the rest of the history.
-    """
-    spark = pages.sparkSession
-    cands = first_copies(pages)
-    lo, hi = _seq_bounds(cands)
-    if lo is None:
-        return cands
-    seen = (
-        earlier_batches(spark, seen_root, batch_id, FEED_SCHEMA)
-        .where(F.col("match_seq_num").between(lo, hi))
-        .select("match_seq_num")
-    )
-    return cands.join(seen, "match_seq_num", "left_anti")
 
+def _earliest(rows: DataFrame) -> DataFrame:
+    """Per sequence number, the row of the earliest landed page."""
+    rest = [c for c in rows.columns if c != "match_seq_num"]
+    best = rows.groupBy("match_seq_num").agg(F.min_by(F.struct(*rest), F.struct(*LANDING)).alias("b"))
+    return best.select("match_seq_num", *[F.col(f"b.{c}").alias(c) for c in rest])
 
-def _seq_bounds(df: DataFrame):
-    """Smallest and largest match_seq_num of a micro-batch's rows."""
-    return tuple(df.agg(F.min("match_seq_num"), F.max("match_seq_num")).first())
+
+def _improved(found: DataFrame, seen_root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Rows of this batch's numbers that no earlier batch has seen from an earlier page.
+
+    Pages can arrive out of order, so a number counts again if an older page
+    brings it; ``old`` then holds the row that it replaces.  Only the slice of
+    the seen state between the batch's smallest and largest number is read: state
+    files are sorted by number, so Parquet statistics skip the rest of the history.
+    """
+    lo, hi = _seq_bounds(found)
+    in_batch = F.col("match_seq_num").between(lo, hi) if lo is not None else F.lit(False)
+    seen = _earliest(earlier_batches(found.sparkSession, seen_root, batch_id, schema).where(in_batch))
+    old = seen.select("match_seq_num", F.struct(*[c for c in seen.columns if c != "match_seq_num"]).alias("old"))
+    earlier_page = F.struct(*LANDING) < F.struct(*[F.col(f"old.{c}").alias(c) for c in LANDING])
+    return found.join(old, "match_seq_num", "left").where(F.col("old").isNull() | earlier_page)
 
 
 def stream_dedup_feed(pages_stream: DataFrame, state_dir: str) -> DataFrame:
     """Clean feed: each sequence number once, from its first landed copy."""
     feed_root = os.path.join(state_dir, "feed")
+    columns = FEED_SCHEMA.fieldNames()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (its number range, then the new copies).
-        batch = batch.persist()
-        new = _new_first_copies(batch, feed_root, batch_id)
-        write_batch(new.select(*FEED_SCHEMA.fieldNames()), feed_root, batch_id, "match_seq_num")
-        batch.unpersist()
+        # Read twice: its number range, then the new copies.
+        found = first_copies(batch).select(*columns).persist()
+        new = _improved(found, feed_root, batch_id, FEED_SCHEMA)
+        write_batch(new.select(*columns), feed_root, batch_id, "match_seq_num")
+        found.unpersist()
 
     run_until_caught_up(pages_stream, process, os.path.join(state_dir, "_checkpoint"), "dedup_feed")
-    spark = pages_stream.sparkSession
-    return read_all_batches(spark, feed_root, FEED_SCHEMA).select(*FEED_SCHEMA.fieldNames())
+    return _earliest(read_all_batches(pages_stream.sparkSession, feed_root, FEED_SCHEMA)).select(*columns)
 
 
 HERO_TOTALS = T.StructType(
@@ -107,40 +110,52 @@ HERO_TOTALS = T.StructType(
         T.StructField("wins", T.LongType()),
     ]
 )
+PICK = T.StructType([T.StructField("hero_id", T.IntegerType()), T.StructField("won", T.BooleanType())])
+COUNTED_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("picks", T.ArrayType(PICK))])
+
+
+def _counted_picks(first: DataFrame) -> DataFrame:
+    """What each first copy adds to the hero totals; nothing if the win-rate rules skip it."""
+    typed = typed_page_matches(first.select("page_id", "landed_at", "position", "match"))
+    won = lambda p: side_won(slot_is_radiant(p["player_slot"]), F.col("radiant_win"))
+    picks = F.transform("players", lambda p: F.struct(p["hero_id"].alias("hero_id"), won(p).alias("won")))
+    return typed.select(
+        *FEED_SCHEMA.fieldNames(),
+        F.coalesce(F.when(win_rate_used(), picks), F.array().cast(T.ArrayType(PICK))).alias("picks"),
+    )
 
 
 def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
     """Hero win rates kept current as pages land, each match counted once.
 
-    Every batch writes its matches' contribution and then publishes the current
-    totals (earlier totals plus the contribution, at most one row per hero), so
-    a reader takes the newest published table as it stands.
+    Every batch adds its new matches to the totals and takes back those that an
+    older page replaces, then publishes the current totals (at most one row per
+    hero), so a reader takes the newest published table as it stands.
     """
     seen_root = os.path.join(state_dir, "seen")
-    contrib_root = os.path.join(state_dir, "contributions")
     current_root = os.path.join(state_dir, "current")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        new = _new_first_copies(batch, seen_root, batch_id).persist()
-        typed = typed_page_matches(new.select("page_id", "landed_at", "position", "match"))
-        rows = player_rows(typed.where(win_rate_used()), "radiant_win")
-        won = side_won(slot_is_radiant(F.col("player_slot")), F.col("radiant_win"))
-        contrib = rows.groupBy("hero_id").agg(
-            F.count(F.lit(1)).alias("games"), F.count_if(won).alias("wins")
+        found = _counted_picks(first_copies(batch)).persist()
+        new = _improved(found, seen_root, batch_id, COUNTED_SCHEMA).persist()
+        signed = new.select(F.lit(1).alias("sign"), F.inline("picks")).union(
+            new.select(F.lit(-1).alias("sign"), F.inline("old.picks"))
+        )
+        change = signed.groupBy("hero_id").agg(
+            F.sum("sign").alias("games"), F.sum(F.when(F.col("won"), F.col("sign")).otherwise(0)).alias("wins")
         )
-        write_batch(contrib, contrib_root, batch_id)
         earlier = newest_batch(earlier_batches_with_id(spark, current_root, batch_id, HERO_TOTALS))
         current = (
-            earlier.unionByName(spark.read.parquet(batch_path(contrib_root, batch_id)))
+            earlier.unionByName(change)
             .groupBy("hero_id")
             .agg(F.sum("games").cast("long").alias("games"), F.sum("wins").cast("long").alias("wins"))
+            .where(F.col("games") > 0)
         )
         write_batch(current, current_root, batch_id)
-        write_batch(new.select(*FEED_SCHEMA.fieldNames()), seen_root, batch_id, "match_seq_num")
+        write_batch(new.select(*COUNTED_SCHEMA.fieldNames()), seen_root, batch_id, "match_seq_num")
         new.unpersist()
-        batch.unpersist()
+        found.unpersist()
 
     run_until_caught_up(
         pages_stream, process, os.path.join(state_dir, "_checkpoint"), "hero_win_rate"
@@ -168,73 +183,57 @@ def duplicate_ids(pairs: DataFrame) -> DataFrame:
     return first.join(second, "match_id").select("match_id", "seq_count", "first_seen")
 
 
-TRACK_OUTPUT = T.StructType(
+PAIR_SCHEMA = T.StructType(
     [
         T.StructField("match_id", T.LongType()),
-        T.StructField("seq_count", T.LongType()),
-        T.StructField("first_seen_us", T.LongType()),
-        T.StructField("alert", T.BooleanType()),
-    ]
-)
-TRACK_STATE = T.StructType(
-    [
-        T.StructField("seqs", T.ArrayType(T.LongType())),
-        T.StructField("landed_us", T.ArrayType(T.LongType())),
-        T.StructField("alerted", T.BooleanType()),
+        T.StructField("match_seq_num", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
     ]
 )
 
 
+def _first_landings(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("match_id", "match_seq_num").agg(F.min("landed_at").alias("landed_at"))
+
+
 def stream_duplicate_match_ids(pages_stream: DataFrame, state_dir: str) -> DataFrame:
     """Alert once per match id when pages carry it on a second distinct match.
 
-    A stateful operator keyed by match id (``applyInPandasWithState``) keeps,
-    per id, the earliest landing of each number it was seen with; the state
-    lives in the streaming state store under the checkpoint.  Updates are
-    appended per batch; the final table keeps each id's latest update.
+    The state holds, sorted by id, the earliest landing of each number that an id
+    was seen with.  A batch reads the slice of it that its ids fall in, adds what
+    is new, and writes an alert for every id that goes from one number to more.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # The tracker runs in Python workers; shipping its module by value means
-    # the workers need not have this package on their import path.
-    cloudpickle.register_pickle_by_value(trackers)
-    updates_root = os.path.join(state_dir, "updates")
+    pairs_root, alerts_root = os.path.join(state_dir, "pairs"), os.path.join(state_dir, "alerts")
     log = logging.getLogger(__name__)
-    pairs = (
-        page_elements(pages_stream)
-        .where(F.col("match_id").isNotNull() & F.col("match_seq_num").isNotNull())
-        .select("match_id", "match_seq_num", F.unix_micros("landed_at").alias("landed_us"))
-    )
-    tracked = pairs.groupBy("match_id").applyInPandasWithState(
-        trackers.track_match_id, TRACK_OUTPUT, TRACK_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates_root, batch_id, "match_id")
-        alerts = batch.where("alert").select("match_id").take(20)
-        if alerts:
+        spark = batch.sparkSession
+        elems = page_elements(batch).where(F.col("match_id").isNotNull() & F.col("match_seq_num").isNotNull())
+        found = _first_landings(elems).persist()
+        lo, hi = _seq_bounds(found, "match_id")
+        in_batch = F.col("match_id").between(lo, hi) if lo is not None else F.lit(False)
+        known = _first_landings(earlier_batches(spark, pairs_root, batch_id, PAIR_SCHEMA).where(in_batch))
+        seen = known.withColumnRenamed("landed_at", "seen_at")
+        joined = found.join(seen, ["match_id", "match_seq_num"], "left").persist()
+        new = joined.where(F.col("seen_at").isNull() | (F.col("landed_at") < F.col("seen_at")))
+        write_batch(new.select(*PAIR_SCHEMA.fieldNames()), pairs_root, batch_id, "match_id")
+        before = known.groupBy("match_id").agg(F.count(F.lit(1)).alias("before"))
+        added = joined.where(F.col("seen_at").isNull()).groupBy("match_id").agg(F.count(F.lit(1)).alias("added"))
+        had = F.coalesce(F.col("before"), F.lit(0))
+        alerts = added.join(before, "match_id", "left").where((had < 2) & (had + F.col("added") >= 2))
+        write_batch(alerts.select("match_id"), alerts_root, batch_id)
+        raised = spark.read.parquet(batch_path(alerts_root, batch_id)).take(20)
+        if raised:
             log.warning(
-                "match ids now carried by more than one match: %s",
-                ", ".join(str(r.match_id) for r in alerts),
+                "match ids now carried by more than one match: %s", ", ".join(str(r.match_id) for r in raised)
             )
+        joined.unpersist()
+        found.unpersist()
 
-    q = (
-        tracked.writeStream.queryName("duplicate_match_ids")
-        .outputMode("append")
-        .foreachBatch(process)
-        .option("checkpointLocation", os.path.join(state_dir, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    spark = pages_stream.sparkSession
-    updates = read_all_batches(spark, updates_root, TRACK_OUTPUT)
-    latest = updates.groupBy("match_id").agg(
-        F.max("seq_count").alias("seq_count"), F.min("first_seen_us").alias("first_seen_us")
-    )
-    return latest.select(
-        "match_id", "seq_count", F.timestamp_micros("first_seen_us").alias("first_seen")
+    run_until_caught_up(
+        pages_stream, process, os.path.join(state_dir, "_checkpoint"), "duplicate_match_ids"
     )
+    return duplicate_ids(_first_landings(read_all_batches(pages_stream.sparkSession, pairs_root, PAIR_SCHEMA)))
 
 
 ARCHIVED_SCHEMA = T.StructType(
@@ -312,73 +311,14 @@ def stream_archive_pages(
     )
 
 
-STORE_SCHEMA = T.StructType(
-    list(MATCH_SCHEMA.fields)
-    + [
-        T.StructField("_landed_at", T.TimestampType()),
-        T.StructField("_page_id", T.LongType()),
-        T.StructField("_position", T.IntegerType()),
-    ]
-)
-
-
-# Sequence numbers per store bucket: a micro-batch of newly landed pages covers
-# a narrow stretch of the feed, so it touches only a few buckets.
-STORE_BUCKET_WIDTH = 1_000_000
-
-
-def _bucket(seq):
-    return F.floor(seq / F.lit(STORE_BUCKET_WIDTH)).cast("long")
-
-
-def _bucket_paths(spark: SparkSession, root: str, at_most: int | None = None) -> dict:
-    """Newest committed folder of every bucket, among versions numbered at most at_most."""
-    newest = {}
-    jvm = spark.sparkContext._jvm
-    for number, vpath in committed_versions(spark, root):
-        if at_most is not None and number > at_most:
-            continue
-        hpath = jvm.org.apache.hadoop.fs.Path(vpath)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("bucket="):
-                newest[int(name.split("=", 1)[1])] = os.path.join(vpath, name)
-    return newest
-
-
-def read_bucketed_store(spark: SparkSession, root: str, at_most: int | None = None) -> DataFrame:
-    """The store as of version at_most: the newest committed folder of every bucket."""
-    paths = sorted(_bucket_paths(spark, root, at_most).values())
-    if not paths:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(*paths)
-
-
-def _write_buckets(df: DataFrame, root: str, number: int) -> None:
-    # Range partitioning on (bucket, number): a bucket holding a large share of
-    # the rows is written by several tasks, each producing its own files.
-    (
-        df.withColumn("bucket", _bucket(F.col("match_seq_num")))
-        .repartitionByRange("bucket", "match_seq_num")
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(version_path(root, number))
-    )
-
-
 def stream_merge_into_store(
     pages_stream: DataFrame, records: DataFrame, store_root: str, state_dir: str
 ) -> DataFrame:
     """Keep the typed store current by upserting each batch's page matches.
 
-    The store is split into buckets of STORE_BUCKET_WIDTH sequence numbers.
-    Version 0 holds the typed records, one row per number; batch n reads the
-    newest version (at most n) of each bucket its matches fall in and writes
-    only those buckets as version n + 1, so a batch costs what it touches, not
-    the size of the store.  A page copy replaces the stored row when it landed
-    later (ties: larger page_id, then later position); rows from the records
-    have no landing and always yield.
+    Version 0 of the store holds the typed records; batch n writes version n + 1
+    of the buckets its matches fall in, so a batch costs what it touches, not the
+    size of the store.
 
     Version numbers follow the stream's batch ids, so a store folder belongs to
     one checkpoint: restart with the same ``state_dir``, and give a new
@@ -386,67 +326,15 @@ def stream_merge_into_store(
     """
     spark = pages_stream.sparkSession
     if latest_version(spark, store_root) is None:
-        base = records.dropDuplicates(["match_seq_num"]).select(
-            *MATCH_COLUMNS,
-            F.lit(None).cast("timestamp").alias("_landed_at"),
-            F.lit(None).cast("long").alias("_page_id"),
-            F.lit(None).cast("int").alias("_position"),
-        )
-        _write_buckets(base, store_root, 0)
+        start_store(records, store_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark_b = batch.sparkSession
-        elems = page_elements(batch).where(
-            F.col("match_id").isNotNull() & F.col("match_seq_num").isNotNull()
-        )
-        order = F.struct("landed_at", "page_id", "position")
-        best = elems.groupBy("match_seq_num").agg(
-            F.max_by(F.struct("page_id", "landed_at", "position", "match"), order).alias("b")
-        )
-        typed = (
-            typed_page_matches(best.select("b.*"))
-            .select(
-                *MATCH_COLUMNS,
-                F.col("landed_at").alias("_landed_at"),
-                F.col("page_id").alias("_page_id"),
-                F.col("position").alias("_position"),
-            )
-            .persist()
-        )
-        touched = sorted(
-            r[0] for r in typed.select(_bucket(F.col("match_seq_num"))).distinct().collect()
-        )
-        if not touched:
-            typed.unpersist()
-            return
-        paths = _bucket_paths(spark_b, store_root, batch_id)
-        current_paths = [paths[b] for b in touched if b in paths]
-        current = (
-            spark_b.read.schema(STORE_SCHEMA).parquet(*current_paths)
-            if current_paths
-            else spark_b.createDataFrame([], STORE_SCHEMA)
-        )
-        old_key = F.struct("_landed_at", "_page_id", "_position")
-        stored = current.select(
-            "match_seq_num", old_key.alias("k_old"), F.col("_landed_at").isNull().alias("plain")
-        )
-        winners = (
-            typed.join(stored, "match_seq_num", "left")
-            .where(
-                F.col("k_old").isNull()
-                | F.col("plain")
-                | (F.struct("_landed_at", "_page_id", "_position") > F.col("k_old"))
-            )
-            .select(*STORE_SCHEMA.fieldNames())
-        )
-        kept = current.join(winners.select("match_seq_num"), "match_seq_num", "left_anti")
-        _write_buckets(kept.unionByName(winners), store_root, batch_id + 1)
-        typed.unpersist()
+        upsert_pages(batch, store_root, batch_id + 1)
 
     run_until_caught_up(
         pages_stream, process, os.path.join(state_dir, "_checkpoint"), "merge_into_store"
     )
-    return read_bucketed_store(spark, store_root).select(*MATCH_COLUMNS)
+    return read_store(spark, store_root)
 
 
 def stream_hourly_match_counts(

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from matchlake import entry_points as ep
-from matchlake.operators import components, lineups
+from matchlake.operators import components, lineups, ratings
 from matchlake.sources import tables
 
 
@@ -151,7 +151,7 @@ def test_draft_model_beats_constant_guess(spark, sf001, workdir):
     from matchlake.operators import ratings
 
     train = tables.match_records(spark, sf001, ("hero_id", "player_slot"))
-    score = ep.page_first_copies_typed(spark, sf001)
+    score = ep.usable_page_matches(spark, sf001)
     scored, model, report = ratings.train_and_score(train, score)
     slack = -0.005 if report["training_rows"] >= 50_000 else 0.01
     assert report["model_log_loss"] <= report["baseline_log_loss"] + slack
@@ -161,3 +161,26 @@ def test_draft_model_beats_constant_guess(spark, sf001, workdir):
     out = ep.run_draft_win_model(spark, sf001, os.path.join(workdir, "draft"))
     assert out.count() == len(rows)
     assert os.path.isdir(os.path.join(workdir, "draft", "model"))
+
+
+def test_one_component_holds_almost_all(spark):
+    """A star, a long chain hanging from it, and a pair of its own."""
+    edges = [(7, 1000 + i) for i in range(20_000)] + [(21_000 + i, 20_999 + i) for i in range(300)] + [(1, 2)]
+    nodes = {v for e in edges for v in e}
+    got = components.connected_components(
+        spark.createDataFrame([(v,) for v in nodes], "v long"), spark.createDataFrame(edges, "u long, v long")
+    )
+    assert {r.v: r.component for r in got.collect()} == {v: 1 if v in (1, 2) else 7 for v in nodes}
+
+
+def test_very_large_hero_id(spark, sf001):
+    """Hero 1 under another name must get the rating that hero 1 had."""
+    recs = tables.match_records(spark, sf001, ("hero_id", "player_slot"))
+    big = 2_000_000_000
+    renamed = F.transform(
+        "players", lambda p: F.when(p["hero_id"] == 1, p.withField("hero_id", F.lit(big))).otherwise(p)
+    )
+    want = {r.hero_id: r for r in ratings.hero_strength_rating(recs).collect()}
+    got = {r.hero_id: r for r in ratings.hero_strength_rating(recs.withColumn("players", renamed)).collect()}
+    assert got.keys() == want.keys() - {1} | {big}
+    assert abs(got[big].rating - want[1].rating) < 1e-3 and got[big].games == want[1].games

@@ -6,7 +6,8 @@ import os
 import pytest
 
 from matchlake.functions import status as rules
-from matchlake.plans import archive_jobs
+from matchlake.operators import ranges
+from matchlake.plans import archive_jobs, store
 from matchlake.sources import pages as page_src
 from matchlake.sources import tables
 from matchlake.sources.lines import with_status
@@ -150,3 +151,30 @@ def test_fail_mode_raises_on_bad_lines(spark):
     good = df.where(df.line.startswith('{"match_id":4294967297'))
     ok, bad = parse_matches(good, rules.need_id_and_players, on_error="fail")
     assert ok.count() == 1 and bad.count() == 0
+
+
+def test_only_standard_json_is_ok(spark):
+    """Lines made up for the test."""
+    good = '{"match_id":1,"match_seq_num":2,"x":%s}'
+    lines = {good % "1": "ok", good % "NaN": "corrupt", good % "-Infinity": "corrupt", (good % "1").replace('"', "'"): "corrupt"}
+    df = spark.createDataFrame([("f", line) for line in lines], "source_file string, line string")
+    assert {r.line: r.parse_status for r in archive_jobs.parse_match_lines(df).collect()} == lines
+
+
+def test_extreme_and_wrongly_typed_values(spark):
+    """Lines made up for the test."""
+    line = '{"match_id":1,"match_seq_num":%d,"start_time":%d,"radiant_name":%s,"dire_name":"17"}'
+    rows = [(0, 1_400_000_000, '"A \\"b\\""'), (1, 99999999999999999, "17"), (2, -99999999999999999, "true"), (3, 253402300800, '{"a":1}'), (4, 0, '"true"')]
+    df = spark.createDataFrame([("f", line % r) for r in rows], "source_file string, line string")
+    got = {r.match_seq_num: r for r in store.load_match_store(df).collect()}
+    assert [got[i].radiant_name for i in range(5)] == ['A "b"', None, None, None, "true"]
+    assert [got[i].start_time is None for i in range(5)] == [False, True, True, True, False]
+    assert {r.dire_name for r in got.values()} == {"17"}
+
+
+def test_very_long_number_in_a_file_name(spark):
+    line = '{"match_id":1,"match_seq_num":25}'
+    names = {"matches_10-99999999999999999999999.gz": 0, f"matches_10-{'9' * 60}.gz": 1, "matches_10-20.gz": 1}
+    df = spark.createDataFrame([(n, line) for n in names], "source_file string, line string")
+    got = ranges.archive_file_check(with_status(df, rules.need_id_and_seq)).collect()
+    assert {r.source_file: r.misplaced for r in got} == names

@@ -52,3 +52,15 @@ def test_narrow_scans_and_pushed_filters(spark, sf001):
     assert re.search(r"LessThan\(match_seq_num,1060000000\)", plan)
     read = re.search(r"ReadSchema: (.*)", plan).group(1)
     assert "players" not in read
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["account_win_rate", "account_top_heroes", "top_accounts", "account_abandon_rate", "account_activity",
+     "account_coplay_pairs", "daily_active_accounts", "lineup_anomalies", "bot_share_by_lobby",
+     "cluster_daily_load", "league_team_records"],
+)
+def test_copies_are_removed_from_narrow_rows(spark, sf001, name):
+    plan = _plan(getattr(ep, f"run_{name}")(spark, sf001))
+    assert "SortAggregate" not in plan
+    assert not re.search(r"Arguments: hashpartitioning[^\n]*\n[^\n]*players", plan)

@@ -3,12 +3,17 @@
 import json
 import os
 
+import compare
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from matchlake.plans import store
+from matchlake import entry_points as ep
+from matchlake.__main__ import main
+from matchlake.operators.quality import DuplicateMatchIdsError
+from matchlake.plans import archive_jobs, store
 from matchlake.sources import tables
 from matchlake.sources.lines import read_archive_text
-from matchlake.sources.writers import read_versioned
 
 
 def test_archive_pages_round_trip(spark, sf001, workdir):
@@ -56,17 +61,59 @@ def test_load_and_merge_store_versions(spark, sf001, workdir):
     quarantine = spark.read.parquet(os.path.join(workdir, "load", "quarantine"))
     assert loaded.count() + quarantine.count() <= lines.count()
     assert set(quarantine.columns) == {"source_file", "line", "parse_status"}
-    root = os.path.join(workdir, "store")
+    root = os.path.join(workdir, "load", "matches")
     pages = tables.api_pages(spark, sf001)
+    want = store.merge_pages_into_store(loaded, pages)
     first = store.run_merge_pages_into_store(spark, root, pages)
+    numbers = {r.match_seq_num for r in first.select("match_seq_num").collect()}
+    assert {r.match_seq_num for r in loaded.select("match_seq_num").collect()} < numbers
+    assert compare.rows_of_spark(first) == compare.rows_of_spark(want)
     again = store.run_merge_pages_into_store(spark, root, pages)
-    assert sorted(first.collect()) == sorted(again.collect())
-    assert read_versioned(spark, root).count() == again.count()
+    assert compare.rows_of_spark(again) == compare.rows_of_spark(want)
 
 
-def test_report_refuses_to_overwrite(spark, workdir):
-    import pytest
+def test_merging_into_a_missing_store_fails(spark, sf001, workdir):
+    with pytest.raises(AnalysisException):
+        store.run_merge_pages_into_store(spark, os.path.join(workdir, "none"), tables.api_pages(spark, sf001))
+
+
+def test_jobs_parse_their_input_once(spark, sf001, workdir):
+    read = spark.sparkContext.accumulator(0)
 
+    def counted(text):
+        read.add(1)
+        return text
+
+    count = F.udf(counted, "string").asNondeterministic()
+    lines = tables.match_lines(spark, sf001)
+    ranges = tables.seq_ranges(spark, sf001)
+    jobs = [
+        archive_jobs.run_win_rate_job,
+        archive_jobs.run_fifth_pick_job,
+        archive_jobs.run_named_player_job,
+        store.run_load_match_store,
+        lambda ls, out: store.run_rearchive_lines(ls, ranges, out),
+    ]
+    for number, job in enumerate(jobs):
+        before = read.value
+        job(lines.withColumn("line", count("line")), os.path.join(workdir, str(number)))
+        assert read.value - before == lines.count(), number
+    pages, before = tables.api_pages(spark, sf001), read.value
+    store.run_archive_pages(pages.withColumn("body", count("body")), ranges, os.path.join(workdir, "pages"))
+    assert read.value - before == pages.count()
+
+
+def test_jobs_over_typed_matches(spark, sf001, workdir):
+    matches = os.path.join(sf001, "match_records.parquet")
+    with pytest.raises(DuplicateMatchIdsError, match=r"\d"):
+        main(["duplicate-check", "--matches", matches, "--out", os.path.join(workdir, "ids")])
+    main(["fifth-pick-report", "--matches", matches, "--out", os.path.join(workdir, "five")])
+    report = [r.value.split("\t") for r in spark.read.text(os.path.join(workdir, "five", "report")).collect()]
+    assert sorted(report) == report
+    assert dict(report) == dict(ep.run_fifth_pick_report(spark, sf001).select("four", "report").collect())
+
+
+def test_report_refuses_to_overwrite(spark, workdir):
     from matchlake.sources.writers import write_report
 
     df = spark.createDataFrame([(10, 0.5), (2, 1.0), (1, 0.25)], "hero_id int, win_rate double")

@@ -3,6 +3,7 @@ same rows as the batch computation over all pages, and a rerun adds nothing."""
 
 import os
 import time
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,8 +104,7 @@ def test_duplicate_match_ids(spark, tables_dir, landed, workdir):
     )
     pairs = elems.groupBy("match_id", "match_seq_num").agg(F.min("landed_at").alias("landed_at"))
     _same(got, stream_pages.duplicate_ids(pairs))
-    updates = spark.read.parquet(os.path.join(state, "updates"))
-    alerts = updates.where("alert")
+    alerts = spark.read.parquet(os.path.join(state, "alerts"))
     assert alerts.count() == alerts.select("match_id").distinct().count() == got.count()
 
 
@@ -163,11 +163,84 @@ def test_line_quality(spark, tables_dir, workdir):
     _same(got, want)
 
 
-def test_hourly_counts_cover_closed_hours(spark, landed, workdir):
-    landing, release = landed
-    release(3)
-    got = stream_pages.stream_hourly_match_counts(
-        _stream(spark, landing), os.path.join(workdir, "state")
-    ).collect()
-    assert all(r.matches >= 1 for r in got)
-    assert len({r.start_hour for r in got}) == len(got)
+def _matches_of_hours(spark, tables_dir):
+    """Distinct page matches per start hour, and the latest start."""
+    elems = page_src.page_elements(tables.api_pages(spark, tables_dir)).where("match_seq_num is not null")
+    starts = {r.match_seq_num: r.start_time for r in page_src.typed_page_matches(elems).collect() if r.start_time}
+    hours = {}
+    for start in starts.values():
+        hour = start.replace(minute=0, second=0, microsecond=0)
+        hours[hour] = hours.get(hour, 0) + 1
+    return hours, max(starts.values())
+
+
+@pytest.fixture()
+def split_tables(tables_dir, workdir):
+    """The tables with both streamed ones as folders; files land newest pages first, the last one only on release."""
+    folder = os.path.join(workdir, "tables")
+    os.makedirs(folder)
+    late = []
+    for name in ("match_records", "seq_ranges", "match_lines", "api_pages"):
+        src = os.path.join(tables_dir, f"{name}.parquet")
+        if name in ("match_lines", "api_pages"):
+            order = "source_file" if name == "match_lines" else "landed_at"
+            paths = _land(src, os.path.join(workdir, name), 4, order)
+            os.makedirs(os.path.join(folder, f"{name}.parquet"))
+            for i, path in enumerate(reversed(paths)):
+                t = time.time() - 1000 + i
+                os.utime(path, (t, t))
+                moved = os.path.join(folder, f"{name}.parquet", os.path.basename(path))
+                late.append((path, moved)) if i == 3 else os.link(path, moved)
+        else:
+            os.symlink(src, os.path.join(folder, f"{name}.parquet"))
+    return folder, lambda: [os.link(*pair) for pair in late]
+
+
+def _expected(spark, name, d):
+    pages, lines = tables.api_pages(spark, d), tables.match_lines(spark, d)
+    first = stream_pages.first_copies(pages)
+    if name == "dedup_feed":
+        return first.select("match_seq_num", "match_id", "page_id", "landed_at")
+    if name == "hero_win_rate":
+        return players.hero_win_rate(
+            page_src.typed_page_matches(first.select("page_id", "landed_at", "position", "match"))
+        )
+    if name == "duplicate_match_ids":
+        elems = page_src.page_elements(pages).where("match_id is not null and match_seq_num is not null")
+        pairs = elems.groupBy("match_id", "match_seq_num").agg(F.min("landed_at").alias("landed_at"))
+        return stream_pages.duplicate_ids(pairs)
+    if name == "archive_pages":
+        rows = store.archive_pages(pages, tables.seq_ranges(spark, d)).select("range_label", "match_seq_num")
+        return rows.join(ep.existing_archive_index(lines), ["range_label", "match_seq_num"], "left_anti")
+    if name == "merge_into_store":
+        return store.merge_pages_into_store(tables.match_records(spark, d), pages)
+    return (
+        with_status(lines, rules.need_id_and_seq)
+        .groupBy("source_file", "parse_status")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
+@pytest.mark.parametrize(
+    "name", ["dedup_feed", "hero_win_rate", "duplicate_match_ids", "archive_pages", "merge_into_store", "line_quality"]
+)
+def test_entry_points_resume_over_folder_tables(spark, tables_dir, split_tables, workdir, name):
+    """Older pages arrive last; a second run goes on from the state of the first."""
+    folder, release = split_tables
+    run, state = getattr(ep, f"run_stream_{name}"), os.path.join(workdir, "state")
+    if name == "archive_pages":
+        # The archive is indexed when the stream starts; only pages arrive later.
+        release()
+    run(spark, folder, state).collect()
+    if name != "archive_pages":
+        release()
+    got, want = run(spark, folder, state), _expected(spark, name, tables_dir)
+    _same(got.select(*want.columns), want)
+
+
+def test_hourly_counts_of_closed_hours(spark, tables_dir):
+    """Every hour that ended two hours before the latest start is closed, with all its matches."""
+    hours, latest = _matches_of_hours(spark, tables_dir)
+    got = {r.start_hour: r.matches for r in ep.run_stream_hourly_match_counts(spark, tables_dir).collect()}
+    closed = {h: n for h, n in hours.items() if h + timedelta(hours=1) <= latest - timedelta(hours=2)}
+    assert got == closed and len(got) > 1

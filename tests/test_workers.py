@@ -1,5 +1,5 @@
-"""Python workers must not need this package on their import path: run the
-stream that ships a function to them from a process started elsewhere."""
+"""The library must not need to be installed: run a stream from a process started
+in another folder."""
 
 import os
 import subprocess
@@ -19,7 +19,7 @@ print("ROWS", len(rows))
 """
 
 
-def test_stateful_stream_from_another_folder(data_root):
+def test_stream_from_another_folder(data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     elsewhere = tempfile.mkdtemp(prefix="matchlake-cwd-")
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
