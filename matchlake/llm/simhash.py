@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.components import component_labels
 from matchlake.llm.text import text_key
+from matchlake.operators.components import component_labels
 from matchlake.session import reliable_checkpoint
 
 RADIUS = 3

@@ -8,6 +8,7 @@ import numpy as np
 from xxhash import xxh64_intdigest
 
 from matchlake.llm import simhash
+from matchlake.operators.components import component_labels
 from tests.llm.odd_rows import TEXTS, documents, no_documents
 
 
@@ -58,8 +59,6 @@ def test_groups_of_clustered_fingerprints(spark):
     want = plain_components(values)
     table = spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], "fingerprint long")
     for flip_above in (simhash.FLIP_ABOVE, 1):
-        from matchlake.llm.components import component_labels
-
         found = {r.node % 2**64: r.label for r in component_labels(simhash.near_links(table, flip_above=flip_above)).collect()}
         groups = {}
         for v in values:
