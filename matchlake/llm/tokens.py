@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Distinct words a worker remembers before it starts afresh, and characters encoded at a time.
 REMEMBERED_WORDS = 600_000
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -72,12 +72,14 @@ class WordEncoder:
             return None
 
     def _forget(self):
-        self.place: dict[str, int] = {}
+        # An Arrow array takes a tenth of the memory of a dict of words.
+        self.words = pa.array([], pa.string())
         self.ids = np.empty(0, np.uint32)
         self.first = np.empty(0, np.int64)
         self.count = np.empty(0, np.int64)
 
-    def _learn(self, words: list[str]):
+    def _learn(self, words: list[str]) -> dict[str, int]:
+        """Remember the ids of new words; returns their places."""
         ids, counts, others = [self.ids], [self.count], words
         if self.direct:
             plain = [(w, self._plain_word(w)) for w in words]
@@ -91,18 +93,22 @@ class WordEncoder:
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(found.ids, np.uint32))
             counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        places = dict(zip(words, range(len(self.words), len(self.words) + len(words))))
+        self.words = pa.concat_arrays([self.words, pa.array(words, pa.string())])
         self.ids, self.count = np.concatenate(ids), np.concatenate(counts)
         self.first = np.cumsum(self.count) - self.count
+        return places
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.place) + len(distinct) > REMEMBERED_WORDS:
+        if len(self.words) + len(words.dictionary) > REMEMBERED_WORDS:
             self._forget()
-        self._learn([w for w in distinct if w not in self.place])
-        place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
+        found = pc.index_in(words.dictionary, value_set=self.words)
+        place = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        fresh = words.dictionary.filter(found.is_null()).to_pylist()
+        places = self._learn(fresh)
+        place[place < 0] = np.fromiter(map(places.__getitem__, fresh), np.int64, len(fresh))
         at = place[words.indices.to_numpy(zero_copy_only=False)]
         n = self.count[at]
         ends = np.concatenate([[0], np.cumsum(n)])
@@ -126,7 +132,7 @@ class WordEncoder:
     def encode_ended(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Like encode, with end_id after each text's ids."""
         ids, counts = self.encode(texts)
-        return np.insert(ids, np.cumsum(counts), end_id).astype(np.uint32), counts + 1
+        return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
 
 @functools.lru_cache(maxsize=1)
