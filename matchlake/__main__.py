@@ -9,6 +9,8 @@
     python -m matchlake rearchive --lines-table L --ranges R --out ...
     python -m matchlake load-store --archive ... --out ...
     python -m matchlake merge-pages --store /data/store --pages P
+    python -m matchlake build-history --matches M --archive ... --pages P --out ...
+    python -m matchlake gap-plan --tables /data/tables --out ...
     python -m matchlake duplicate-check --matches M --out ...
     python -m matchlake fifth-pick-report --matches M --out ...
     python -m matchlake stream dedup_feed --tables /data/tables --state /data/state/feed --out ...
@@ -20,6 +22,7 @@ import argparse
 import sys
 
 from matchlake import entry_points as ep
+from matchlake.operators import gaps
 from matchlake.plans import archive_jobs, store, typed_jobs
 from matchlake.session import build_session
 from matchlake.sources.lines import read_archive_text
@@ -74,6 +77,18 @@ def main(argv=None) -> int:
     r.add_argument("--ranges", required=True)
     r.add_argument("--out", required=True)
 
+    h = sub.add_parser("build-history", help="start the typed store from stored rows, archive and pages")
+    src = h.add_mutually_exclusive_group(required=True)
+    src.add_argument("--archive")
+    src.add_argument("--lines-table")
+    h.add_argument("--matches", required=True)
+    h.add_argument("--pages", required=True)
+    h.add_argument("--out", required=True)
+
+    g = sub.add_parser("gap-plan", help="write the downloader's config of stretches never delivered")
+    g.add_argument("--tables", required=True)
+    g.add_argument("--out", required=True)
+
     m = sub.add_parser("merge-pages")
     m.add_argument("--store", required=True)
     m.add_argument("--pages", required=True)
@@ -111,6 +126,12 @@ def main(argv=None) -> int:
         )
     elif args.command == "rearchive":
         store.run_rearchive_lines(_lines(spark, args), spark.read.parquet(args.ranges), args.out)
+    elif args.command == "build-history":
+        store.run_build_match_history(
+            spark.read.parquet(args.matches), _lines(spark, args), spark.read.parquet(args.pages), args.out
+        )
+    elif args.command == "gap-plan":
+        gaps.write_download_config(ep.run_feed_gap_plan(spark, args.tables), args.out)
     elif args.command == "merge-pages":
         store.run_merge_pages_into_store(spark, args.store, spark.read.parquet(args.pages))
     return 0

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import status as rules
 from matchlake.functions.columns import lineup_used
-from matchlake.operators import accounts, components, lineups, players, quality, ranges, ratings
+from matchlake.functions.schema import MATCH_COLUMNS
+from matchlake.operators import accounts, components, form, gaps, items, lineups, players, quality, ranges, ratings, revisions
 from matchlake.plans import archive_jobs, store
 from matchlake.session import scratch_dir
+from matchlake.sources import inventory, tables
 from matchlake.sources import pages as page_src
-from matchlake.sources import tables
-from matchlake.sources.lines import with_status
+from matchlake.sources.lines import ok_lines, typed_rows, with_status
 from matchlake.streaming import common as stream_common
 from matchlake.streaming import lines as stream_lines
 from matchlake.streaming import pages as stream_pages
@@ -112,6 +113,11 @@ def run_account_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.account_win_rate(_records(spark, tables_dir, ("account_id", "player_slot")))
 
 
+def run_player_form_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every game of every named player with the games and wins before it."""
+    return form.player_form_history(_records(spark, tables_dir, ("account_id", "player_slot", "hero_id")))
+
+
 def run_account_top_heroes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each named account's three most played heroes."""
     return accounts.account_top_heroes(_records(spark, tables_dir, ("account_id", "hero_id")))
@@ -279,6 +285,15 @@ def run_reused_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.reused_match_ids(pairs)
 
 
+def run_revised_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields on which copies of a match in the typed table, the archive and pages disagree."""
+    records = tables.match_records(spark, tables_dir).select(*MATCH_COLUMNS)
+    archived = typed_rows(ok_lines(tables.match_lines(spark, tables_dir), rules.need_id_and_seq), "line")
+    elements = page_src.page_elements(tables.api_pages(spark, tables_dir)).where("match_id is not null and match_seq_num is not null")
+    landed = page_src.typed_page_matches(elements).select(*MATCH_COLUMNS)
+    return revisions.revised_matches(records.unionByName(archived).unionByName(landed))
+
+
 def run_late_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches starting more than an hour behind the feed so far."""
     return quality.late_matches(_records(spark, tables_dir, ("hero_id",)))
@@ -400,6 +415,25 @@ def run_load_match_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.load_match_store(tables.match_lines(spark, tables_dir))
 
 
+def run_build_match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per match from stored rows, the archive and landed pages, with its origin."""
+    return store.build_match_history(
+        tables.match_records(spark, tables_dir),
+        run_load_match_store(spark, tables_dir),
+        store.latest_page_copies(tables.api_pages(spark, tables_dir)),
+    )
+
+
+def run_hero_item_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games and win rate of each hero with each item held at the end, from the raw archive."""
+    return items.hero_item_win_rate(tables.match_lines(spark, tables_dir))
+
+
+def run_archive_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the archived matches with its JSON types and how often it occurs."""
+    return inventory.field_inventory(tables.match_lines(spark, tables_dir))
+
+
 def run_rearchive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ok archive lines placed under the current ranges, one per (range, number)."""
     return store.rearchive_lines(
@@ -471,6 +505,15 @@ def run_resume_download_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranges.range_progress(_feed(spark, tables_dir), pending)
 
 
+def run_feed_gap_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested stretches of the feed never fully delivered, without overlaps."""
+    return gaps.feed_gap_plan(
+        tables.seq_ranges(spark, tables_dir),
+        tables.range_done(spark, tables_dir),
+        page_src.page_spans(tables.api_pages(spark, tables_dir)),
+    )
+
+
 def run_range_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of requested ranges that share sequence numbers."""
     return ranges.range_overlaps(tables.seq_ranges(spark, tables_dir))

@@ -179,6 +179,35 @@ def merge_pages_into_store(records: DataFrame, pages: DataFrame) -> DataFrame:
     return merge_matches(records, latest_page_copies(pages))
 
 
+def build_match_history(records: DataFrame, archived: DataFrame, page_matches: DataFrame) -> DataFrame:
+    """One typed row per sequence number of any source, with the source's name as origin.
+
+    A page match comes before an archived one, and that before a stored record; whole
+    rows are taken, never single fields.
+    """
+    row = F.struct(*MATCH_COLUMNS)
+    sources = [("store", records), ("archive", archived), ("page", page_matches)]
+    ranked = [
+        df.select(row.alias("r"), F.lit(name).alias("origin"), F.lit(rank).alias("rank"))
+        for rank, (name, df) in enumerate(sources)
+    ]
+    best = (
+        ranked[0].unionByName(ranked[1]).unionByName(ranked[2])
+        .groupBy(F.col("r.match_seq_num").alias("seq"))
+        .agg(F.max_by(F.struct("r", "origin"), "rank").alias("b"))
+    )
+    return best.select("b.r.*", "b.origin")
+
+
+def run_build_match_history(records: DataFrame, lines: DataFrame, pages: DataFrame, out_dir: str) -> DataFrame:
+    """Write the history, which later pages can be merged into, and the quarantine of lines that are not ok."""
+    ok, bad = _ok_archive_lines(lines, once=True)
+    history = build_match_history(records, typed_rows(smallest_copy(ok), "line"), latest_page_copies(pages))
+    write_table(history, os.path.join(out_dir, "matches"))
+    write_table(bad, os.path.join(out_dir, "quarantine"))
+    return records.sparkSession.read.parquet(os.path.join(out_dir, "matches"))
+
+
 STORE_SCHEMA = T.StructType(
     list(MATCH_SCHEMA.fields)
     + [

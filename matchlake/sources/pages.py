@@ -90,6 +90,19 @@ def unnest_pages(pages: DataFrame) -> DataFrame:
     return page_elements(pages).select("page_id", "position", "match_seq_num", "match")
 
 
+def page_spans(pages: DataFrame) -> DataFrame:
+    """Half-open stretches (lo, hi) of the feed that used pages delivered.
+
+    A page holds every match from start_at_seq to its last one.  Each match gives
+    the stretch up to itself; together they cover what the page does.
+    """
+    used = classify_pages(pages).where(F.col("page_kind") == USED)
+    elems = used.select("start_at_seq", F.explode("matches").alias("match")).where(starts_object(F.col("match")))
+    seq = F.from_json(F.col("match"), ELEMENT_KEYS, {"mode": "PERMISSIVE"})["match_seq_num"]
+    spans = elems.select(F.col("start_at_seq").alias("lo"), F.inline(F.array(F.struct(F.try_add(seq, F.lit(1)).alias("hi")))))
+    return spans.where("lo < hi")
+
+
 def typed_page_matches(elements: DataFrame) -> DataFrame:
     """Typed matches of page elements, with page provenance columns kept."""
     return typed_rows(elements, "match", "page_id", "landed_at", "position")
