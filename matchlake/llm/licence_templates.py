@@ -69,6 +69,11 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+#: Words of one-line statements that don't tell which licence is meant.
+FILLERS = frozenset(
+    "a been by dedicated has in international is license licensed of project public domain released terms the this to under version work".split()
+)
+
 #: (identifier, text) of each template.
 TEMPLATES = [
     ("MIT", MIT),

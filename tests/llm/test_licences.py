@@ -37,5 +37,18 @@ def test_licences_within_documents(spark):
     assert all(0.8 <= r.similarity <= 1 for r in found)
 
 
+def names(text):
+    return [x["licence"] for x in licences.scan_text(text)]
+
+
+def test_licences_inside_paragraphs():
+    # A made-up notice.
+    notice = "(c) Example Ltd. All articles on this site are licensed under CC BY 4.0. Write to the editor for more."
+    assert names(notice) == ["CC-BY-4.0"]
+    prose = " ".join((PROSE * 20).split())
+    assert names(f"{prose} {' '.join(MIT.split())} {prose}") == ["MIT"]
+    assert names("This project is licensed under the terms of the Example license, as is all of our work.") == []
+
+
 def test_odd_rows(spark):
     assert licences.find_licences(documents(spark)).count() == licences.find_licences(no_documents(spark)).count() == 0
