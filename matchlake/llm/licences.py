@@ -3,7 +3,7 @@
 Text is normalised to lower-case words and numbers; line breaks don't matter.  A
 span of words is a licence if its similarity with a template is high enough.  Of
 spans that overlap, the one with the most bigrams in common, times similarity,
-stands.  A one-line statement also has to name its licence.
+stands, and the text left around it is searched again.  A one-line statement also has to name its licence.
 
 Null and empty texts have no licence.  A licence found twice gives two rows.
 """
@@ -123,7 +123,17 @@ def scan_text(text: str, min_similarity: float = MIN_SIMILARITY) -> list[dict]:
     lowered = text.lower()
     words = WORD.findall(lowered)
     ids = np.fromiter(map(_index()[0].get, zip(words, words[1:]), repeat(-1)), np.int64)
-    found = _best_spans(ids, words, min_similarity)
+    found, left = [], [(0, len(ids))]
+    while left:
+        start, end = left.pop()
+        spans = [(start + a, start + b, *rest) for a, b, *rest in _best_spans(ids[start:end], words[start : end + 1], min_similarity)]
+        found += spans
+        for a, b, *_ in sorted(spans):
+            left.append((start, a - 1))
+            start = b + 1
+        if spans:
+            left.append((start, end))
+        left = [(a, b) for a, b in left if a < b]
     if not found:
         return []
     breaks = [m.start() for m in re.finditer("\n", lowered)]

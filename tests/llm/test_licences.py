@@ -50,5 +50,15 @@ def test_licences_inside_paragraphs():
     assert names("This project is licensed under the terms of the Example license, as is all of our work.") == []
 
 
+def test_every_licence_of_a_passage():
+    bsd = dict(TEMPLATES)["BSD-3-Clause"]
+    gpl = "This work is licensed under the GNU General Public License, version 3."
+    assert names(f"{gpl}\nReleased under the MIT License.") == ["GPL-3.0-only", "MIT"]
+    assert names(MIT + bsd) == ["MIT", "BSD-3-Clause"]
+    assert names(MIT * 3) == ["MIT"] * 3
+    # Between two whole copies, a copy that has lost its end.
+    assert names(MIT + MIT[:900] + MIT) == ["MIT"] * 3
+
+
 def test_odd_rows(spark):
     assert licences.find_licences(documents(spark)).count() == licences.find_licences(no_documents(spark)).count() == 0
