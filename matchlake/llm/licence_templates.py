@@ -1,4 +1,11 @@
-"""Public licence texts, notices and one-line statements, by SPDX identifier."""
+"""Public licence texts, notices and one-line statements, by SPDX identifier.
+
+Longer texts are files of licence_texts, named by their licence.  The full text of
+a GNU licence doesn't say whether later versions may be used, so its name has
+neither "-only" nor "-or-later".
+"""
+
+from importlib.resources import files
 
 #: Names of years and owners are left out.
 MIT = """
@@ -54,15 +61,21 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License.
 """
 
-GPL_NOTICE = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
-version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
-You should have received a copy of the GNU General Public License along with this program. If not, see
+#: For GNU licences: what is licensed, the versions allowed, the licence's name.
+GNU_NOTICE = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} License as
+published by the Free Software Foundation, {versions}.
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} License for more details.
+You should have received a copy of the GNU {name} License along with this {work}. If not, see
 <https://www.gnu.org/licenses/>.
 """
+GNU_LICENCES = [
+    ("GPL", "General Public", ["1", "2", "3"]),
+    ("LGPL", "Lesser General Public", ["2.1", "3"]),
+    ("LGPL", "Library General Public", ["2"]),
+    ("AGPL", "Affero General Public", ["3"]),
+]
 
 MPL_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
@@ -71,9 +84,59 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 
 #: Words of one-line statements that don't tell which licence is meant.
 FILLERS = frozenset(
-    "a been by dedicated has in international is license licensed of project public domain released terms the this to under version work".split()
+    "a been dedicated distributed has in international is license licensed of project public domain released terms unported the this to under version work".split()
 )
 
+
+def _gnu_templates() -> list[tuple[str, str]]:
+    """Notices and statements of the GNU licences, for one version and for later ones too."""
+    found = []
+    for short, name, versions in GNU_LICENCES:
+        for v in versions:
+            only, later = (f"{short}-{v if '.' in v else v + '.0'}-{end}" for end in ("only", "or-later"))
+            for work in ("program", "library"):
+                found += [
+                    (later, GNU_NOTICE.format(work=work, name=name, versions=f"either version {v} of the License, or (at your option) any later version")),
+                    (only, GNU_NOTICE.format(work=work, name=name, versions=f"version {v} of the License")),
+                ]
+            found += [
+                (only, f"This work is licensed under the GNU {name} License, version {v}."),
+                (only, f"Released under the GNU {name} License, version {v}."),
+                (only, f"Released under the GNU {name} License v{v}."),
+                (only, f"Released under the {short} v{v}."),
+                (only, f"Released under the {short}v{v}."),
+                (later, f"This work is licensed under the GNU {name} License, version {v} or later."),
+            ]
+    return found
+
+
+def _creative_commons_templates() -> list[tuple[str, str]]:
+    """Statements of the Creative Commons licences, by their short and long names."""
+    kinds = {
+        "BY": "Attribution",
+        "BY-SA": "Attribution-ShareAlike",
+        "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }
+    found = []
+    for kind, name in kinds.items():
+        found += [
+            (f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0."),
+            (f"CC-{kind}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License."),
+            (f"CC-{kind}-3.0", f"Licensed under CC {kind} 3.0."),
+            (f"CC-{kind}-3.0", f"This work is licensed under a Creative Commons {name.replace('NoDerivatives', 'NoDerivs')} 3.0 Unported License."),
+        ]
+    return found
+
+
+FULL_TEXTS = [
+    (file.name.removesuffix(".txt"), file.read_text("utf-8"))
+    for file in sorted((files(__package__) / "licence_texts").iterdir(), key=lambda f: f.name)
+    if file.name.endswith(".txt")
+]
+
 #: (identifier, text) of each template.
 TEMPLATES = [
     ("MIT", MIT),
@@ -81,22 +144,21 @@ TEMPLATES = [
     ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
     ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
     ("Apache-2.0", APACHE_NOTICE),
-    ("GPL-2.0-or-later", GPL_NOTICE.format(2)),
-    ("GPL-3.0-or-later", GPL_NOTICE.format(3)),
     ("MPL-2.0", MPL_NOTICE),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("BSD-3-Clause", "Released under the 3-Clause BSD License."),
+    ("BSD-2-Clause", "Released under the 2-Clause BSD License."),
+    ("ISC", "Released under the ISC License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "Released under the zlib License."),
+    ("Unlicense", "Released under the Unlicense."),
     ("CC0-1.0", "This work has been dedicated to the public domain under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *_gnu_templates(),
+    *_creative_commons_templates(),
+    *FULL_TEXTS,
 ]

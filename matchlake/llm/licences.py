@@ -55,8 +55,7 @@ def _index() -> tuple[dict[tuple[str, str], int], np.ndarray, np.ndarray, list[f
 def best_licence(pairs: list[tuple[str, str]], min_similarity: float = MIN_SIMILARITY) -> tuple[str, float] | None:
     """The template most similar to a text as a whole (the first of equals) and its similarity, if that is high enough."""
     # 2 * min(a, b) / (a + b) bounds the similarity of texts with a and b bigrams.
-    reach = (2 - min_similarity) / min_similarity
-    near = [(name, own, n) for name, own, n in _templates() if n <= reach * len(pairs) and len(pairs) <= reach * n]
+    near = [(name, own, n) for name, own, n in _templates() if 2 * min(n, len(pairs)) >= min_similarity * (n + len(pairs)) - 1e-9]
     if not near:
         return None
     counts = Counter(pairs)

@@ -60,5 +60,12 @@ def test_every_licence_of_a_passage():
     assert names(MIT + MIT[:900] + MIT) == ["MIT"] * 3
 
 
+def test_every_template_is_told_from_the_others():
+    for name, text in TEMPLATES:
+        assert names(f"{PROSE}\n{text}\n{PROSE}") == [name], text[:300]
+    assert names("This work is licensed under the GNU Lesser General Public License, version 3.") == ["LGPL-3.0-only"]
+    assert {"AGPL-3.0", "Apache-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "Unlicense", "Zlib", "BSL-1.0"} <= {name for name, _ in TEMPLATES}
+
+
 def test_odd_rows(spark):
     assert licences.find_licences(documents(spark)).count() == licences.find_licences(no_documents(spark)).count() == 0
