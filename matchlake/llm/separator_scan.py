@@ -1,9 +1,10 @@
 """Document boundaries of flat token files.
 
 A flat token file is nothing but ids of equal width, each document ended by a
-separator id; there is no index.  Files are cut into blocks, separators are found
-by one vectorised comparison per block, and documents that span blocks are put
-together by a prefix scan: each block takes over the last separator before it.
+separator id; there is no index.  Files are cut into blocks by their sizes, each
+task reads only its own blocks and finds their separators by one vectorised
+comparison, and documents that span blocks are put together by a prefix scan: each
+block takes over the last separator before it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_TOKENS = 1 << 20
+BLOCKS_PER_TASK = 16
 
 
 def separator_positions(block: Column, separator_id: int, width: int) -> Column:
@@ -28,24 +30,47 @@ def separator_positions(block: Column, separator_id: int, width: int) -> Column:
     return find.asNondeterministic()(block)
 
 
+def separators_in_file(file: Column, block: Column, separator_id: int, width: int, block_tokens: int) -> Column:
+    """Positions of the separator in a block of a file that the workers can open; nothing else of it is read."""
+
+    @F.arrow_udf("array<int>")
+    def find(files: pa.Array, blocks: pa.Array) -> pa.Array:
+        hits = []
+        for name, number in zip(files.to_pylist(), blocks.to_pylist()):
+            ids = np.fromfile(name.removeprefix("file:"), f"<u{width}", block_tokens, offset=number * block_tokens * width)
+            hits.append(np.flatnonzero(ids == separator_id))
+        return pa.array(hits, pa.list_(pa.int32()))
+
+    return find.asNondeterministic()(file, block)
+
+
 def document_lengths(spark: SparkSession, path: str, separator_id: int, width: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """One row per document of the token files at path: file, start, n_tokens, ended.
 
     start counts the file's ids before the document; n_tokens leaves out the
     separator.  Ids after a file's last separator are one more document, with
-    ended false.  Empty files have none.  A file is held by one task at a time and
-    can have up to 2 GB; bytes after the last whole id raise an error.
+    ended false.  Empty files have none; bytes after the last whole id raise an error.
+
+    Files under file: paths, mounted storage among them, can have any size.  In other
+    stores, which only Spark reads, a file is held by one task and can have up to 2 GB.
     """
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length", "content").where("length > 0")
+    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file").where("length > 0")
     whole = F.when(F.col("length") % width == 0, F.col("length")).otherwise(F.raise_error(F.concat(F.lit("not whole ids: "), "file")).cast("long"))
-    count = F.floor((whole - 1) / (block_tokens * width)).cast("int")
-    cut = F.transform(F.sequence(F.lit(0), count), lambda i: F.substring("content", i * (block_tokens * width) + 1, F.lit(block_tokens * width)))
-    blocks = files.select("file", F.expr(f"length div {width}").alias("file_tokens"), F.posexplode(cut).alias("block", "ids"))
+    numbers = F.sequence(F.lit(0), F.floor((whole - 1) / (block_tokens * width)).cast("int"))
+    file_tokens = F.expr(f"length div {width}").alias("file_tokens")
     shift = F.col("block").cast("long") * block_tokens
-    found = blocks.select(
-        "file", "block", "file_tokens", (shift + F.expr(f"octet_length(ids) div {width}")).alias("stop"),
-        separator_positions(F.col("ids"), separator_id, width).alias("hits"),
-    )
+    stop = F.least(shift + block_tokens, "file_tokens").alias("stop")
+    # Names and sizes alone; contents are not read for these.
+    listed = files.agg(F.min(F.col("file").startswith("file:")).alias("mounted"), F.sum(F.ceil(F.col("length") / (block_tokens * width))).alias("blocks")).first()
+    if listed["mounted"]:
+        tasks = max(min(listed["blocks"], spark.sparkContext.defaultParallelism), listed["blocks"] // BLOCKS_PER_TASK)
+        blocks = files.select("file", file_tokens, F.explode(numbers).alias("block")).repartition(tasks, "file", "block")
+        hits = separators_in_file(F.col("file"), F.col("block"), separator_id, width, block_tokens)
+    else:
+        cut = F.transform(numbers, lambda i: F.substring("content", i * (block_tokens * width) + 1, F.lit(block_tokens * width)))
+        blocks = files.select("file", file_tokens, F.posexplode(cut).alias("block", "ids"))
+        hits = separator_positions(F.col("ids"), separator_id, width)
+    found = blocks.select("file", "block", "file_tokens", stop, hits.alias("hits"))
     ends = F.transform("hits", lambda p: p + shift)
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.withColumn("ends", ends).withColumn("opened", F.coalesce(F.max(F.array_max("ends") + 1).over(before), F.lit(0)))

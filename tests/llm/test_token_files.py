@@ -87,6 +87,26 @@ def test_separators_across_blocks(spark, workdir):
         assert sorted((os.path.basename(x.file), x.start, x.n_tokens, x.ended) for x in rows) == sorted(want)
 
 
+def test_a_file_of_more_than_2_gb(spark, workdir):
+    """A sparse file, which takes no room on disk."""
+    n, ends = (1 << 30) + 1000, [5, 1 << 20, (1 << 30) + 7]
+    with open(os.path.join(workdir, "large"), "wb") as f:
+        for end in ends:
+            f.seek(2 * end)
+            f.write(b"\x09\x00")
+        f.truncate(2 * n)
+    rows = separator_scan.document_lengths(spark, workdir, 9).orderBy("start").collect()
+    starts = [0, *(end + 1 for end in ends)]
+    assert [(r.start, r.n_tokens, r.ended) for r in rows] == [(s, e - s, e < n) for s, e in zip(starts, [*ends, n])]
+
+
+def test_a_store_that_only_spark_reads(spark, workdir):
+    np.array([5, 9, 6, 6, 9, 5], "<u2").tofile(os.path.join(workdir, "ids"))
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./ids", f"file:{workdir}")
+    rows = separator_scan.document_lengths(spark, "viewfs://tokens/ids", 9, block_tokens=2).orderBy("start").collect()
+    assert [(r.start, r.n_tokens, r.ended) for r in rows] == [(0, 1, True), (2, 2, True), (5, 1, False)]
+
+
 def test_half_an_id_is_an_error(spark, workdir):
     with open(os.path.join(workdir, "odd"), "wb") as f:
         f.write(b"\x01\x00\x02")
