@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchlake.functions import status as rules
 from matchlake.functions.columns import lineup_used
 from matchlake.functions.schema import MATCH_COLUMNS
-from matchlake.operators import accounts, components, form, gaps, items, lineups, players, quality, ranges, ratings, revisions
+from matchlake.operators import accounts, components, form, gaps, items, lineups, players, quality, ranges, ratings, revisions, skill
 from matchlake.plans import archive_jobs, store
 from matchlake.session import scratch_dir
 from matchlake.sources import inventory, tables
@@ -235,6 +235,11 @@ def usable_page_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.select("match_seq_num", "m.*")
 
 
+def run_match_skill_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A skill level for every decided match: the mean rating of its named players."""
+    return skill.match_skill_ratings(_records(spark, tables_dir, ("account_id", "player_slot")))
+
+
 def run_draft_win_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit on the typed history, save the model and the log-loss report, and
     return the Radiant win chance of every usable page match."""

@@ -72,6 +72,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def written_table(df, purpose: str):
+    """df written as Parquet to a new folder under the checkpoint folder, and read back.
+
+    For steps that repeat: a checkpoint keeps what Spark has inferred about its columns, which
+    grows with every step computed from the last one, while a table starts afresh.
+    """
+    path = os.path.join(scratch_dir(df.sparkSession, purpose), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def reliable_checkpoint(df):
     """Materialise df in the checkpoint folder and cut its lineage.
 
