@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import exact_dedup, licences, mixing, packing, page_text, quality, simhash, token_blocks
+from matchlake.llm import exact_dedup, licences, mixing, packing, page_text, quality, secret_scan, simhash, token_blocks
 from matchlake.llm.tokens import token_ids
 from matchlake.session import scratch_dir
 
@@ -69,3 +69,17 @@ def token_files(spark: SparkSession, tables: str) -> DataFrame:
     token_blocks.write_token_blocks(_table(spark, tables, "documents", "doc_id", "text"), path, WRITTEN_END)
     docs = token_blocks.read_token_blocks(spark, path)
     return docs.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, and where all of them are."""
+    found = secret_scan.find_secrets(_table(spark, tables, "documents", "doc_id", "text"))
+    patterns = secret_scan.KINDS[:3]
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in patterns],
+        F.sha2(written(of(*patterns)), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
