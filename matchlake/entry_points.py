@@ -247,7 +247,8 @@ def run_draft_win_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
     score = usable_page_matches(spark, tables_dir)
     scored, model, report = ratings.train_and_score(train, score)
     out_dir = out_dir or scratch_dir(spark, "draft_win_model")
-    model.write().overwrite().save(os.path.join(out_dir, "model"))
+    if model:
+        model.write().overwrite().save(os.path.join(out_dir, "model"))
     spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.mode(
         "overwrite"
     ).text(os.path.join(out_dir, "report"))

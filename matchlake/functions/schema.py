@@ -55,13 +55,10 @@ MATCH_FIELDS = [
 MATCH_SCHEMA = T.StructType([T.StructField(n, t) for n, t in MATCH_FIELDS])
 MATCH_COLUMNS = [n for n, _ in MATCH_FIELDS]
 
-# The same match as JSON text carries start_time in Unix seconds.
-MATCH_JSON_SCHEMA = T.StructType(
-    [
-        T.StructField(n, T.LongType() if n == "start_time" else t)
-        for n, t in MATCH_FIELDS
-    ]
-)
+# The same match as JSON text carries start_time in Unix seconds.  Text fields are parsed
+# as variants, since the JSON reader would turn numbers and objects into text as well.
+_JSON_TYPES = {T.TimestampType(): T.LongType(), T.StringType(): T.VariantType()}
+MATCH_JSON_SCHEMA = T.StructType([T.StructField(n, _JSON_TYPES.get(t, t)) for n, t in MATCH_FIELDS])
 
 CORRUPT_FIELD = "_corrupt_record"
 

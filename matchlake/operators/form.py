@@ -32,7 +32,7 @@ def player_form_history(matches: DataFrame) -> DataFrame:
     decided = matches.where(F.col("radiant_win").isNotNull())
     places = named_places(decided, "player_slot", "hero_id", match_cols=("radiant_win",)).where("player_slot is not null")
     won = side_won(slot_is_radiant(F.col("player_slot")), F.col("radiant_win"))
-    stretch = F.floor(F.col("match_seq_num") / F.lit(STRETCH)).cast("long")
+    stretch = F.expr(f"(match_seq_num - pmod(match_seq_num, {STRETCH})) div {STRETCH}")
     games = reliable_checkpoint(
         places.select("match_seq_num", "position", "account_id", "hero_id", won.alias("won"), stretch.alias("stretch"))
     )

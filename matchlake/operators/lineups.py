@@ -230,7 +230,8 @@ def approx_heavy_four_keys(matches: DataFrame, k: int = 100, tracked: int = 10_0
     sketches = rows.groupBy((F.col("task") % n_groups).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(four, {int(tracked)})").alias("sketch")
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
+    # Grouped by a constant, as combining no sketches at all would fail.
+    merged = sketches.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
     top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"))
     return top.select(F.inline("top")).select(
         F.col("item").alias("four"), F.col("count").cast("long").alias("games_estimate")

@@ -68,6 +68,8 @@ def hero_strength_rating(matches: DataFrame) -> DataFrame:
     """Rating per hero: the L2-penalised logistic model's coefficient, with games
     = lineup positions holding it."""
     heroes = hero_ids(matches)
+    if not heroes:
+        return matches.sparkSession.createDataFrame([], "hero_id int, rating double, games long")
     feats = draft_features(matches, heroes, "radiant_win").select(
         "features", "radiant", "dire", F.col("radiant_win").cast("double").alias("label")
     )
@@ -107,7 +109,8 @@ def baseline_log_loss(labels: DataFrame, share: float, label: str = "label") ->
 def train_and_score(train_matches: DataFrame, score_matches: DataFrame, reg_total: float = 1.0):
     """Fit on the typed history and score page matches.
 
-    Returns (scores, model, report): scores has match_seq_num and p_radiant_win;
+    Returns (scores, model, report): scores has match_seq_num and p_radiant_win, 0.5 for
+    every match if the history has nothing to learn from, when model is None;
     report holds the heroes in the order of the model's coefficients, and log losses
     of the model and of always predicting the training Radiant win share, on the
     scored matches that carry a result.
@@ -117,19 +120,19 @@ def train_and_score(train_matches: DataFrame, score_matches: DataFrame, reg_tota
     train = draft_features(train_matches, heroes, "radiant_win").select(
         "features", F.col("radiant_win").cast("double").alias("label")
     ).persist()
-    model = fit_draft_model(train, reg_total=reg_total, tol=1e-9, max_iter=200)
-    share = train.agg(F.avg("label")).first()[0] or 0.5
-    scored = model.transform(
-        draft_features(score_matches, heroes, "match_seq_num", "radiant_win")
-    ).select(
+    rows, share = train.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))).first()
+    model = fit_draft_model(train, reg_total=reg_total, tol=1e-9, max_iter=200) if rows else None
+    drafts = draft_features(score_matches, heroes, "match_seq_num", "radiant_win")
+    chance = vector_to_array("probability")[1] if model else F.lit(0.5)
+    scored = (model.transform(drafts) if model else drafts).select(
         "match_seq_num",
-        vector_to_array("probability")[1].alias("p_radiant_win"),
+        chance.alias("p_radiant_win"),
         F.col("radiant_win").cast("double").alias("label"),
     )
     known = scored.where(F.col("label").isNotNull())
     report = {
         "heroes": heroes,
-        "training_rows": train.count(),
+        "training_rows": rows,
         "training_radiant_share": share,
         "model_log_loss": log_loss(known, "p_radiant_win"),
         "baseline_log_loss": baseline_log_loss(known, share),

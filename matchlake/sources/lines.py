@@ -83,15 +83,9 @@ def _start_time(seconds: Column) -> Column:
     return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
 
 
-def _text_field(text: Column, name: str, parsed: Column) -> Column:
-    """A parsed text field, null if its JSON value is not a string.
-
-    The JSON reader turns any value into text; only text that could stem from
-    another type is looked up in the line again.
-    """
-    other_type = parsed.rlike(r"^(-?[0-9]|true$|false$|\{|\[)")
-    quoted = text.rlike(f'"{name}"\\s*:\\s*"')
-    return F.when(~other_type | quoted, parsed)
+def _text_field(parsed: Column) -> Column:
+    """The text of a field parsed as a variant, null if its JSON value is not a string."""
+    return F.when(F.schema_of_variant(parsed) == "STRING", F.try_variant_get(parsed, "$", "string"))
 
 
 def typed_rows(df: DataFrame, text: str, *keep: str) -> DataFrame:
@@ -102,13 +96,13 @@ def typed_rows(df: DataFrame, text: str, *keep: str) -> DataFrame:
     sits in a generator, so neither field accesses nor later filters repeat it.
     """
     m = F.from_json(F.col(text), MATCH_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = df.select(*keep, F.col(text).alias("_text"), F.inline(F.array(F.struct(m.alias("_t")))))
+    parsed = df.select(*keep, F.inline(F.array(F.struct(m.alias("_t")))))
 
     def column(field):
         value = F.col(f"_t.{field.name}")
         if field.name == "start_time":
             return _start_time(value)
-        return _text_field(F.col("_text"), field.name, value) if isinstance(field.dataType, T.StringType) else value
+        return _text_field(value) if isinstance(field.dataType, T.VariantType) else value
 
     return parsed.select(*keep, *[column(f).alias(f.name) for f in MATCH_JSON_SCHEMA.fields])
 

@@ -7,7 +7,7 @@ is one match, kept as JSON text with all its fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,12 +20,26 @@ ELEMENT_KEYS = T.StructType(
     [T.StructField("match_id", T.LongType()), T.StructField("match_seq_num", T.LongType())]
 )
 
+#: The start of a JSON string whose text starts like an object; such a string is no match.
+OBJECT_IN_STRING = r'"(?=(?:\s|\\[bfnrt]|\\u00[0-2][0-9a-fA-F])*(?:\{|\\u007[bB]))'
+
 FAILED = "failed"
 TRUNCATED = "truncated"
 ERROR_OBJECT = "error_object"
 USED = "used"
 
 
+def _without_texts(matches: Column, body: Column) -> Column:
+    """The array with null for every string that could be taken for an object.
+
+    Parsed elements are texts either way.  Where the body holds such a string, a copy in
+    which those strings start with another character is parsed to tell them apart.
+    """
+    marked = F.from_json(F.regexp_replace(body, OBJECT_IN_STRING, '"_'), PAGE_SCHEMA, JSON_OPTIONS)
+    told_apart = F.zip_with(matches, marked["result"]["matches"], lambda m, k: F.when(starts_object(k), m))
+    return F.when(body.rlike(OBJECT_IN_STRING), told_apart).otherwise(matches)
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Add ``page_kind`` (failed, truncated, error_object or used) and ``matches``.
 
@@ -50,11 +64,12 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     )
     # A generator again, so that filters on page_kind do not copy the
     # syntax-only parse into themselves.
-    kinds = parsed.select("*", F.inline(F.array(F.struct(kind.alias("page_kind")))))
+    matches = _without_texts(p["result"]["matches"], body)
+    kinds = parsed.select("*", F.inline(F.array(F.struct(kind.alias("page_kind"), matches.alias("_matches")))))
     return kinds.select(
         *pages.columns,
         "page_kind",
-        F.when(F.col("page_kind") == USED, p["result"]["matches"]).alias("matches"),
+        F.when(F.col("page_kind") == USED, F.col("_matches")).alias("matches"),
     )
 
 

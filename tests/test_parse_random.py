@@ -92,12 +92,12 @@ def _body(r):
         roll = r.random()
         if roll < 0.8:
             m = {"match_seq_num": r.choice([r.randint(1, 10**9), str(r.randint(1, 9)), None, 1.5]),
-                 "match_id": r.randint(1, 10**10), "players": []}
+                 "match_id": r.randint(1, 10**10), "players": [], "radiant_name": r.choice(["{brace}", "x"])}
             if r.random() < 0.1:
                 del m["match_seq_num"]
             elems.append(m)
         else:
-            elems.append(r.choice([None, 3, "text", [1, 2]]))
+            elems.append(r.choice([None, 3, "text", [1, 2], '{"match_seq_num": 5}', ' \n{"match_id": 1}', '\t{', 'a {"b": 1}']))
     result = {"status": 1, "matches": elems}
     roll = r.random()
     if roll < 0.08:
