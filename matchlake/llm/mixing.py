@@ -58,9 +58,9 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, max_
 def _running(rows: DataFrame, size: str, place: Column, ranges: int, order: list, by: tuple[str, ...] = ()) -> DataFrame:
     """rows with "total": the sum of size up to and including each row, in order, for each value of by.
 
-    place is the row's position in 0 .. 1 along that order; it deals the rows into ranges.
+    place is the row's position along that order, mostly in 0 .. 1; it deals the rows into ranges.
     """
-    dealt = rows.withColumn("range", F.least(F.floor(place * ranges), F.lit(ranges)).cast("long"))
+    dealt = rows.withColumn("range", F.floor(place * ranges).cast("long"))
     sums = dealt.groupBy(*by, "range").agg(F.sum(size).alias("in_range"))
     earlier = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sums.select(*[F.col(c).alias(f"_{c}") for c in (*by, "range")], F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("shift"))
@@ -108,7 +108,6 @@ def mix_sources(
     turns = timed.where("size > 0").select("size", "row", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("turn"), "total", "source_size", "target")
     turns = turns.select("size", "row", finish(F.col("turn")).alias("time"))
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    # All that is taken finishes at about 1; later turns share the last range.
     taken = _running(turns, "size", F.col("time"), ranges, ["time", "row"]).where(F.col("total") <= budget)
     last = taken.agg(F.max(F.struct("time", "row")).alias("last")).first()["last"]
     if last is None:
