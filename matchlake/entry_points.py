@@ -18,7 +18,26 @@ from pyspark.sql import functions as F
 from matchlake.functions import status as rules
 from matchlake.functions.columns import lineup_used
 from matchlake.functions.schema import MATCH_COLUMNS
-from matchlake.operators import accounts, components, form, gaps, items, lineups, players, quality, ranges, ratings, revisions, skill
+from matchlake.operators import (
+    accounts,
+    components,
+    fetches,
+    form,
+    gaps,
+    items,
+    ladder,
+    lineups,
+    parties,
+    players,
+    quality,
+    ranges,
+    ratings,
+    revisions,
+    shifts,
+    skill,
+    streaks,
+    taste,
+)
 from matchlake.plans import archive_jobs, store
 from matchlake.session import scratch_dir
 from matchlake.sources import inventory, tables
@@ -255,6 +274,44 @@ def run_draft_win_model(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return scored
 
 
+# --- careers ------------------------------------------------------------------
+
+
+def run_account_win_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest winning streak of every named account, and where in the feed it happened."""
+    return streaks.account_win_streaks(_records(spark, tables_dir, ("account_id", "player_slot", "hero_id")))
+
+
+def run_account_play_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every named account's matches grouped into sessions without long pauses."""
+    return streaks.account_play_sessions(_records(spark, tables_dir, ("account_id",)))
+
+
+def run_account_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named accounts scored by whom they beat."""
+    return ladder.account_ladder(_records(spark, tables_dir, ("account_id", "player_slot", "hero_id")))
+
+
+def run_account_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of three to five accounts that keep playing on the same team."""
+    return parties.account_parties(_records(spark, tables_dir, ("account_id", "player_slot")))
+
+
+def run_hero_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five heroes each named account has never played but may like."""
+    return taste.hero_suggestions(_records(spark, tables_dir, ("account_id", "player_slot", "hero_id")))
+
+
+def run_hero_win_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hero's days cut where its win rate shifted."""
+    return shifts.hero_win_rate_shifts(run_daily_hero_win_rate(spark, tables_dir))
+
+
+def run_archive_fetch_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed fetch that delivered, or should have delivered, each archived match."""
+    return fetches.archive_fetch_trace(tables.match_lines(spark, tables_dir), tables.api_pages(spark, tables_dir))
+
+
 # --- quality and volume -------------------------------------------------------
 
 
@@ -330,6 +387,11 @@ def run_duration_stats_by_mode(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.duration_stats_by_mode(_unique(spark, tables_dir, ("hero_id",)))
 
 
+def run_match_volume_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match volume and play time by lobby, mode, cluster and day, with every subtotal."""
+    return quality.match_volume_report(_records(spark, tables_dir))
+
+
 def run_cluster_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches, player places and co-op matches per cluster and UTC day."""
     return quality.cluster_daily_load(_records(spark, tables_dir, ("hero_id",)))

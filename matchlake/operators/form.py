@@ -22,6 +22,15 @@ def _total(column: str, window: Window) -> Column:
     return F.coalesce(F.sum(column).over(window), F.lit(0)).cast("long")
 
 
+def decided_games(matches: DataFrame) -> DataFrame:
+    """One row per game of a named player: match_seq_num, position, account_id, hero_id, won and its stretch of the feed."""
+    decided = matches.where(F.col("radiant_win").isNotNull())
+    places = named_places(decided, "player_slot", "hero_id", match_cols=("radiant_win",)).where("player_slot is not null")
+    won = side_won(slot_is_radiant(F.col("player_slot")), F.col("radiant_win"))
+    stretch = F.expr(f"(match_seq_num - pmod(match_seq_num, {STRETCH})) div {STRETCH}")
+    return places.select("match_seq_num", "position", "account_id", "hero_id", won.alias("won"), stretch.alias("stretch"))
+
+
 def player_form_history(matches: DataFrame) -> DataFrame:
     """One row per game of a named player, with earlier games and wins, overall and on that hero.
 
@@ -29,13 +38,7 @@ def player_form_history(matches: DataFrame) -> DataFrame:
     had played before a stretch enters as an extra row in front of it, so the games of
     a very active account are spread over as many tasks as it has stretches.
     """
-    decided = matches.where(F.col("radiant_win").isNotNull())
-    places = named_places(decided, "player_slot", "hero_id", match_cols=("radiant_win",)).where("player_slot is not null")
-    won = side_won(slot_is_radiant(F.col("player_slot")), F.col("radiant_win"))
-    stretch = F.expr(f"(match_seq_num - pmod(match_seq_num, {STRETCH})) div {STRETCH}")
-    games = reliable_checkpoint(
-        places.select("match_seq_num", "position", "account_id", "hero_id", won.alias("won"), stretch.alias("stretch"))
-    )
+    games = reliable_checkpoint(decided_games(matches))
 
     per_hero = games.groupBy("account_id", "hero_id", "stretch").agg(
         F.count("*").alias("games"), F.count_if("won").alias("wins")

@@ -288,3 +288,20 @@ def league_team_records(matches: DataFrame) -> DataFrame:
     return entries.groupBy("team").agg(
         F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins")
     )
+
+
+def match_volume_report(matches: DataFrame) -> DataFrame:
+    """Matches and seconds played by lobby, mode, cluster and day, with every subtotal.
+
+    level names the columns a row is for, since a null can also be a value.  Matches are
+    counted once in full detail; the subtotals are added up from those counts.
+    """
+    sides = ["lobby_type", "game_mode", "cluster", "start_day"]
+    once = matches.select("match_seq_num", *sides[:3], utc_day(F.col("start_time")).alias("start_day"), "duration").distinct()
+    detail = once.groupBy(*sides).agg(F.count(F.lit(1)).alias("matches"), F.sum("duration").alias("play_seconds"))
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in sides])
+    totals = detail.cube(*sides).agg(
+        level.alias("level"), F.sum("matches").alias("matches"), F.sum("play_seconds").alias("play_seconds")
+    )
+    # The grand total stands even for no matches at all; every other row needs one.
+    return totals.where("matches > 0").select("level", *sides, "matches", "play_seconds")
