@@ -17,7 +17,7 @@ def bare(text):
 def test_copies_equal_plain_groups(spark, monkeypatch, full):
     """A full filter lets every row into the comparison; the result stays the same."""
     if full:
-        monkeypatch.setattr(exact_dedup, "repeat_filter", lambda hashes, rows: (b"\xff" * 8192, 1 << 16))
+        monkeypatch.setattr(exact_dedup, "hash_filter", lambda hashes: (b"\xff" * 8192, 1 << 16))
     groups = {}
     for i, text, _ in TEXTS:
         groups.setdefault(bare(text), []).append((-len(text or ""), i is None, i or 0, i))
@@ -38,10 +38,25 @@ def test_empty_table(spark):
     assert exact_dedup.mark_copies(no_documents(spark)).count() == exact_dedup.drop_copies(no_documents(spark)).count() == 0
 
 
-def test_filter_misses_no_repeated_hash(spark):
-    """Hashes repeat within and across partitions; few others pass."""
-    hashes = spark.range(0, 20_000, 1, 7).selectExpr("xxhash64(case when id % 10 = 0 then id % 1000 else id end) as hash")
-    repeated = exact_dedup.repeat_filter(hashes, 20_000)
-    tested = hashes.groupBy("hash").count().withColumn("again", exact_dedup.maybe_repeated(spark, F.col("hash"), repeated))
-    assert tested.where("count > 1 and not again").count() == 0
-    assert tested.where("count = 1 and again").count() < 0.01 * tested.count()
+@pytest.mark.parametrize("part_rows", [10_000_000, 7_000])
+def test_few_unique_rows_are_marked_at_any_size(spark, monkeypatch, workdir, part_rows):
+    """Hashes repeat within and across files, one very often; the table fills many blocks."""
+    monkeypatch.setattr(exact_dedup, "PART_ROWS", part_rows)
+    key = "case when id % 3 = 0 then 0 when id % 10 = 1 then id % 1000 else id end"
+    spark.range(0, 40_000, 1, 13).selectExpr(f"{key} as key", "'text' as text").write.parquet(f"{workdir}/rows")
+    for table in (spark.read.parquet(f"{workdir}/rows"), spark.read.parquet(f"{workdir}/rows").repartition(5)):
+        assert len(exact_dedup._parts(table.select("key"), 40_000)) in ((1,) if part_rows > 40_000 else (5, 7))
+        tested = exact_dedup.with_repeats_marked(table, F.xxhash64("key"))
+        counts = tested.groupBy("key").agg(F.count("*").alias("n"), F.min("again").alias("again"))
+        assert tested.count() == 40_000
+        assert counts.where("n > 1 and not again").count() == 0
+        assert counts.where("n = 1 and again").count() < 0.01 * counts.count()
+
+
+def test_parts_give_the_same_documents(spark, monkeypatch, workdir):
+    documents(spark).repartition(6).write.parquet(f"{workdir}/docs")
+    docs = spark.read.parquet(f"{workdir}/docs")
+    whole = sorted(map(str, exact_dedup.drop_copies(docs).collect()))
+    monkeypatch.setattr(exact_dedup, "PART_ROWS", 8)
+    assert len(exact_dedup._parts(docs, 47)) > 3
+    assert sorted(map(str, exact_dedup.drop_copies(docs).collect())) == whole
