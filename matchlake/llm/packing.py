@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CAPACITY = 4096
-DOCS_PER_GROUP = 4_000
+PIECES_PER_GROUP = 4_000
+#: Bytes of text that make a token, at a low estimate.
+BYTES_PER_TOKEN = 3
 
 
 def first_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -78,6 +80,8 @@ def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed: int = 4
     return pieces.withColumn("pack_group", group).groupBy("pack_group").applyInArrow(fit, schema)
 
 
-def group_count(docs: DataFrame) -> int:
-    """Groups for a table of documents: DOCS_PER_GROUP documents each."""
-    return max(1, docs.count() // DOCS_PER_GROUP)
+def group_count(docs: DataFrame, text_col: str = "text") -> int:
+    """Groups for a table of documents: about PIECES_PER_GROUP pieces each, so long documents need more of them."""
+    full = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") / (BYTES_PER_TOKEN * CAPACITY)
+    pieces = docs.agg(F.sum(F.floor(full) + 1)).first()[0] or 0
+    return max(1, pieces // PIECES_PER_GROUP)

@@ -49,6 +49,10 @@ class _BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, frozenset, bool | None]] = []
+        # What the open elements amount to, kept up to date so that deep nesting costs no more.
+        self.names: dict[str, int] = {}
+        self.places: dict[str, list[int]] = {}
+        self.marks: list[bool] = []
         self.parts: list[str] = []
         self.linked = self.links = self.hidden = 0
 
@@ -56,26 +60,39 @@ class _BlockParser(HTMLParser):
         words = "".join(self.parts).split()
         if words:
             text = " ".join(words)
-            around = frozenset().union(*(names for _, names, _ in self.open))
-            marks = [main for _, _, main in self.open if main is not None]
             share = self.linked / max(1, sum(map(len, self.parts)))
-            features = ["any", f"words {len(words).bit_length()}", f"links {round(3 * share)}", f"ends {text[-1] in '.!?:'}", f"owned {'©' in text}", *around]
-            self.blocks.append(Block(text, features, bool(marks) and marks[-1]))
+            features = ["any", f"words {len(words).bit_length()}", f"links {round(3 * share)}", f"ends {text[-1] in '.!?:'}", f"owned {'©' in text}", *self.names]
+            self.blocks.append(Block(text, features, bool(self.marks) and self.marks[-1]))
         self.parts, self.linked = [], 0
 
+    def open_element(self, tag: str, names: frozenset, main: bool | None):
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, names, main))
+        for name in names:
+            self.names[name] = self.names.get(name, 0) + 1
+        if main is not None:
+            self.marks.append(main)
+        self.links += tag == "a"
+        self.hidden += tag in HIDDEN
+
     def close_to(self, at: int):
-        for tag, _, _ in self.open[at:]:
+        while len(self.open) > at:
+            tag, names, main = self.open.pop()
+            self.places[tag].pop()
+            for name in names:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
+            if main is not None:
+                self.marks.pop()
             self.links -= tag == "a"
             self.hidden -= tag in HIDDEN
-        del self.open[at:]
 
     def find(self, tag: str, within=frozenset()) -> int | None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                return at
-            if self.open[at][0] in within:
-                return None
-        return None
+        """Place of the innermost open element of that kind, unless one of within is open inside it."""
+        last = lambda t: self.places[t][-1] if self.places.get(t) else -1
+        at = last(tag)
+        return at if at >= 0 and all(last(t) <= at for t in within) else None
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -90,9 +107,7 @@ class _BlockParser(HTMLParser):
         given = dict(attrs)
         named = " ".join(given.get(a) or "" for a in ("class", "id", "role")).lower()
         main = True if "data-main" in given else False if "data-other" in given else None
-        self.open.append((tag, frozenset([f"<{tag}>", *NAMES.findall(named)]), main))
-        self.links += tag == "a"
-        self.hidden += tag in HIDDEN
+        self.open_element(tag, frozenset([f"<{tag}>", *NAMES.findall(named)]), main)
 
     def handle_endtag(self, tag):
         if tag in BLOCK:

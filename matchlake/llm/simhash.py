@@ -185,7 +185,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stay = groups.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("stay")
     )
-    keys = stay.select(F.col("stay.doc_id").alias("stay_id"), F.col("stay.text_key").alias("stay_key"))
-    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"))
-    kept = held.join(keys, F.col("id").eqNullSafe(F.col("stay_id")) & (F.col("key") == F.col("stay_key")), "left_semi")
-    return kept.dropDuplicates(["id", "key"]).select("doc.*")
+    # One key that is never null serves the join and the removal of equal rows, so documents are shuffled once.
+    pair = lambda id, key: F.concat_ws(":", F.coalesce(id.cast("string"), F.lit("none")), key.cast("string")).alias("pair")
+    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), pair(F.col(id_col), text_key(F.col(text_col))))
+    kept = held.join(stay.select(pair(F.col("stay.doc_id"), F.col("stay.text_key"))), "pair", "left_semi")
+    return kept.dropDuplicates(["pair"]).select("doc.*")

@@ -43,3 +43,9 @@ def test_a_page_made_up_for_the_test(spark):
         "Third part, after the advert, ends the article.",
     ]
     assert found[2] == found[3] == found[4] == "" and found[5] is not None
+
+
+def test_unclosed_tags_take_linear_time():
+    """A broken page made up for the test; nesting this deep took hours when every block looked at all open tags."""
+    blocks = page_text.page_blocks("<div>a" + "<font class='x'><div>b</div>" * 100_000)
+    assert len(blocks) == 100_001 and {"<font>", "x"} <= set(blocks[-1].features)
