@@ -38,7 +38,7 @@ from matchlake.operators import (
     streaks,
     taste,
 )
-from matchlake.plans import archive_jobs, store
+from matchlake.plans import archive_jobs, player_table, store
 from matchlake.session import scratch_dir
 from matchlake.sources import inventory, tables
 from matchlake.sources import pages as page_src
@@ -492,6 +492,12 @@ def run_build_match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_build_player_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One record per named player with all their games, written so that one can be read by itself."""
+    players_seen = player_table.player_table(run_build_match_history(spark, tables_dir))
+    return player_table.write_player_table(players_seen, os.path.join(out_dir or scratch_dir(spark, "players"), "players"))
+
+
 def run_hero_item_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games and win rate of each hero with each item held at the end, from the raw archive."""
     return items.hero_item_win_rate(tables.match_lines(spark, tables_dir))
