@@ -24,6 +24,7 @@ from matchlake.operators import (
     fetches,
     form,
     gaps,
+    habits,
     items,
     ladder,
     lineups,
@@ -302,6 +303,11 @@ def run_hero_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taste.hero_suggestions(_records(spark, tables_dir, ("account_id", "player_slot", "hero_id")))
 
 
+def run_similar_hero_habits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of accounts that play the same heroes in the same proportions, as second accounts of one person do."""
+    return habits.similar_hero_habits(_records(spark, tables_dir, ("account_id", "player_slot", "hero_id")))
+
+
 def run_hero_win_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hero's days cut where its win rate shifted."""
     return shifts.hero_win_rate_shifts(run_daily_hero_win_rate(spark, tables_dir))

@@ -21,7 +21,7 @@ def hero_games(matches: DataFrame) -> DataFrame:
     return played.select("account_id", F.col("p.hero_id").alias("heroes"), F.col("p.n").alias("games"))
 
 
-def _counts(batch: pa.RecordBatch, heroes: np.ndarray) -> np.ndarray:
+def game_counts(batch: pa.RecordBatch, heroes: np.ndarray) -> np.ndarray:
     """Games of a batch of hero_games as a matrix of accounts by heroes."""
     lists = batch.column("heroes")
     rows = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
@@ -44,7 +44,7 @@ def hero_suggestions(matches: DataFrame, tastes: int = TASTES, suggestions: int
     def together(batches):
         total = np.zeros((len(heroes), len(heroes)))
         for batch in batches:
-            counts = _counts(batch, heroes)
+            counts = game_counts(batch, heroes)
             shares = counts / counts.sum(axis=1, keepdims=True)
             total += shares.T @ shares
         yield pa.RecordBatch.from_arrays([pa.array(range(len(heroes)), pa.int32()), pa.array(list(total), pa.list_(pa.float64()))], ["hero", "row"])
@@ -57,7 +57,7 @@ def hero_suggestions(matches: DataFrame, tastes: int = TASTES, suggestions: int
 
     def suggest(batches):
         for batch in batches:
-            counts = _counts(batch, heroes)
+            counts = game_counts(batch, heroes)
             scores = counts / counts.sum(axis=1, keepdims=True) @ directions @ directions.T
             ranked = np.where(counts > 0, -np.inf, np.round(scores, 9))
             order = np.argsort(-ranked, axis=1, kind="stable")[:, :suggestions]
