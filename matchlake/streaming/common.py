@@ -5,13 +5,17 @@ id (``.../batch_id=<n>``), overwritten when a batch is replayed.  A batch reads
 only the state of earlier batches, so replaying batch n after a failure yields
 exactly what its first attempt would have, and the checkpoint decides which
 batches have committed.
+
+State that grows with the feed is split by stretches of its key as well
+(``.../stretch=<k>/batch_id=<n>``), so a batch costs what its own rows touch,
+however old they are and however long the stream has run.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,27 +56,46 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, sort_by: str | None = None) -> None:
-    """Write one batch's rows; sorting by a key lets later reads skip row groups."""
-    if sort_by is not None and sort_by in df.columns:
-        df = df.sortWithinPartitions(sort_by)
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's rows of a batch-keyed table."""
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def exists(spark: SparkSession, root: str) -> bool:
-    """Whether a path exists on its file system."""
-    return path_exists(spark, root)
+#: Sequence numbers or ids that one folder of a state table spans.
+STRETCH = 1_000_000
 
 
-def earlier_batches(
-    spark: SparkSession, root: str, batch_id: int, schema: T.StructType
-) -> DataFrame:
-    """State written by batches before batch_id (empty if none)."""
-    if not exists(spark, root):
+def _stretch(key: str) -> Column:
+    return F.expr(f"{key} div {STRETCH}").alias("stretch")
+
+
+def write_state(df: DataFrame, root: str, batch_id: int, key: str) -> None:
+    """Write one batch's rows of a state table, in one folder for each stretch of the key."""
+    (
+        df.select("*", _stretch(key), F.lit(batch_id).cast("long").alias("batch_id"))
+        .repartitionByRange("stretch", key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("stretch", "batch_id")
+        .parquet(root)
+    )
+
+
+def state_near(rows: DataFrame, root: str, batch_id: int, schema: T.StructType, key: str) -> DataFrame:
+    """What batches before batch_id wrote in the stretches of these rows; no other folder is listed or read."""
+    spark = rows.sparkSession
+    touched = rows.select(_stretch(key)).distinct().collect() if exists(spark, root) else []
+    folders = [os.path.join(root, f"stretch={r.stretch}") for r in touched]
+    folders = [f for f in folders if exists(spark, f)]
+    if not folders:
         return spark.createDataFrame([], schema)
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(with_batch).parquet(root)
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    df = spark.read.schema(_with_batch(schema)).option("basePath", root).parquet(*folders)
+    return df.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
+
+
+def exists(spark: SparkSession, root: str) -> bool:
+    """Whether a path exists on its file system."""
+    return path_exists(spark, root)
 
 
 def read_all_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -101,7 +124,7 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 def earlier_batches_with_id(
     spark: SparkSession, root: str, batch_id: int, schema: T.StructType
 ) -> DataFrame:
-    """Like earlier_batches, keeping the batch_id column."""
+    """What batches before batch_id wrote, with its batch_id column (empty if none)."""
     if not exists(spark, root):
         return spark.createDataFrame([], _with_batch(schema))
     df = spark.read.schema(_with_batch(schema)).parquet(root)

@@ -23,14 +23,15 @@ from matchlake.sources.pages import page_elements, typed_page_matches
 from matchlake.sources.writers import latest_version
 from matchlake.streaming.common import (
     batch_path,
-    earlier_batches,
     earlier_batches_with_id,
     exists,
     newest_batch,
     read_all_batches,
     read_all_batches_with_id,
     run_until_caught_up,
+    state_near,
     write_batch,
+    write_state,
 )
 
 FEED_SCHEMA = T.StructType(
@@ -56,11 +57,6 @@ def first_copies(pages: DataFrame) -> DataFrame:
     return best.select("match_seq_num", "b.*")
 
 
-def _seq_bounds(df: DataFrame, key: str = "match_seq_num"):
-    """Smallest and largest key of a micro-batch's rows."""
-    return tuple(df.agg(F.min(key), F.max(key)).first())
-
-
 LANDING = ("landed_at", "page_id")
 
 
@@ -75,13 +71,9 @@ def _improved(found: DataFrame, seen_root: str, batch_id: int, schema: T.StructT
     """Rows of this batch's numbers that no earlier batch has seen from an earlier page.
 
     Pages can arrive out of order, so a number counts again if an older page
-    brings it; ``old`` then holds the row that it replaces.  Only the slice of
-    the seen state between the batch's smallest and largest number is read: state
-    files are sorted by number, so Parquet statistics skip the rest of the history.
+    brings it; ``old`` then holds the row that it replaces.
     """
-    lo, hi = _seq_bounds(found)
-    in_batch = F.col("match_seq_num").between(lo, hi) if lo is not None else F.lit(False)
-    seen = _earliest(earlier_batches(found.sparkSession, seen_root, batch_id, schema).where(in_batch))
+    seen = _earliest(state_near(found, seen_root, batch_id, schema, "match_seq_num"))
     old = seen.select("match_seq_num", F.struct(*[c for c in seen.columns if c != "match_seq_num"]).alias("old"))
     earlier_page = F.struct(*LANDING) < F.struct(*[F.col(f"old.{c}").alias(c) for c in LANDING])
     return found.join(old, "match_seq_num", "left").where(F.col("old").isNull() | earlier_page)
@@ -93,10 +85,10 @@ def stream_dedup_feed(pages_stream: DataFrame, state_dir: str) -> DataFrame:
     columns = FEED_SCHEMA.fieldNames()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Read twice: its number range, then the new copies.
+        # Read twice: the stretches it touches, then the new copies.
         found = first_copies(batch).select(*columns).persist()
         new = _improved(found, feed_root, batch_id, FEED_SCHEMA)
-        write_batch(new.select(*columns), feed_root, batch_id, "match_seq_num")
+        write_state(new.select(*columns), feed_root, batch_id, "match_seq_num")
         found.unpersist()
 
     run_until_caught_up(pages_stream, process, os.path.join(state_dir, "_checkpoint"), "dedup_feed")
@@ -153,7 +145,7 @@ def stream_hero_win_rate(pages_stream: DataFrame, state_dir: str) -> DataFrame:
             .where(F.col("games") > 0)
         )
         write_batch(current, current_root, batch_id)
-        write_batch(new.select(*COUNTED_SCHEMA.fieldNames()), seen_root, batch_id, "match_seq_num")
+        write_state(new.select(*COUNTED_SCHEMA.fieldNames()), seen_root, batch_id, "match_seq_num")
         new.unpersist()
         found.unpersist()
 
@@ -199,9 +191,9 @@ def _first_landings(pairs: DataFrame) -> DataFrame:
 def stream_duplicate_match_ids(pages_stream: DataFrame, state_dir: str) -> DataFrame:
     """Alert once per match id when pages carry it on a second distinct match.
 
-    The state holds, sorted by id, the earliest landing of each number that an id
-    was seen with.  A batch reads the slice of it that its ids fall in, adds what
-    is new, and writes an alert for every id that goes from one number to more.
+    The state holds the earliest landing of each number that an id was seen with.
+    A batch reads the stretches of it that its ids fall in, adds what is new, and
+    writes an alert for every id that goes from one number to more.
     """
     pairs_root, alerts_root = os.path.join(state_dir, "pairs"), os.path.join(state_dir, "alerts")
     log = logging.getLogger(__name__)
@@ -210,13 +202,11 @@ def stream_duplicate_match_ids(pages_stream: DataFrame, state_dir: str) -> DataF
         spark = batch.sparkSession
         elems = page_elements(batch).where(F.col("match_id").isNotNull() & F.col("match_seq_num").isNotNull())
         found = _first_landings(elems).persist()
-        lo, hi = _seq_bounds(found, "match_id")
-        in_batch = F.col("match_id").between(lo, hi) if lo is not None else F.lit(False)
-        known = _first_landings(earlier_batches(spark, pairs_root, batch_id, PAIR_SCHEMA).where(in_batch))
+        known = _first_landings(state_near(found, pairs_root, batch_id, PAIR_SCHEMA, "match_id"))
         seen = known.withColumnRenamed("landed_at", "seen_at")
         joined = found.join(seen, ["match_id", "match_seq_num"], "left").persist()
         new = joined.where(F.col("seen_at").isNull() | (F.col("landed_at") < F.col("seen_at")))
-        write_batch(new.select(*PAIR_SCHEMA.fieldNames()), pairs_root, batch_id, "match_id")
+        write_state(new.select(*PAIR_SCHEMA.fieldNames()), pairs_root, batch_id, "match_id")
         before = known.groupBy("match_id").agg(F.count(F.lit(1)).alias("before"))
         added = joined.where(F.col("seen_at").isNull()).groupBy("match_id").agg(F.count(F.lit(1)).alias("added"))
         had = F.coalesce(F.col("before"), F.lit(0))
@@ -236,13 +226,8 @@ def stream_duplicate_match_ids(pages_stream: DataFrame, state_dir: str) -> DataF
     return duplicate_ids(_first_landings(read_all_batches(pages_stream.sparkSession, pairs_root, PAIR_SCHEMA)))
 
 
-ARCHIVED_SCHEMA = T.StructType(
-    [
-        T.StructField("range_label", T.StringType()),
-        T.StructField("match_seq_num", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
+ARCHIVED_KEY = T.StructType([T.StructField("range_label", T.StringType()), T.StructField("match_seq_num", T.LongType())])
+ARCHIVED_SCHEMA = T.StructType([*ARCHIVED_KEY.fields, T.StructField("line", T.StringType())])
 
 
 def stream_archive_pages(
@@ -259,34 +244,16 @@ def stream_archive_pages(
     index_root = os.path.join(state_dir, "archive_index")
     spark = pages_stream.sparkSession
     if not exists(spark, os.path.join(index_root, "_SUCCESS")):
-        # The archive's own contents are indexed once, sorted by number, so
-        # each batch reads only the slice of the index its numbers fall in.
-        (
-            archived.select("range_label", "match_seq_num")
-            .distinct()
-            .repartitionByRange("match_seq_num")
-            .sortWithinPartitions("match_seq_num")
-            .write.mode("overwrite")
-            .parquet(index_root)
-        )
-    index_schema = T.StructType(
-        [T.StructField("range_label", T.StringType()), T.StructField("match_seq_num", T.LongType())]
-    )
+        # What the archive holds before the stream's first batch.
+        write_state(archived.select(*ARCHIVED_KEY.fieldNames()).distinct(), index_root, -1, "match_seq_num")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cands = archive_pages(batch, ranges).select("range_label", "match_seq_num", "line").persist()
-        lo, hi = _seq_bounds(cands)
-        in_range = F.col("match_seq_num").between(lo, hi) if lo is not None else F.lit(False)
-        have = spark.read.schema(index_schema).parquet(index_root).where(in_range)
-        prior = (
-            earlier_batches(spark, added_root, batch_id, ARCHIVED_SCHEMA)
-            .where(in_range)
-            .select("range_label", "match_seq_num")
-        )
-        new = cands.join(have.unionByName(prior), ["range_label", "match_seq_num"], "left_anti")
+        have = [state_near(cands, root, batch_id, ARCHIVED_KEY, "match_seq_num") for root in (index_root, added_root)]
+        new = cands.join(have[0].unionByName(have[1]), ARCHIVED_KEY.fieldNames(), "left_anti")
         new = new.persist()
-        write_batch(new, added_root, batch_id, "match_seq_num")
+        write_state(new, added_root, batch_id, "match_seq_num")
         # Range partitioning on (range, number) splits a hot range over tasks
         # and keeps each file in feed order.
         (

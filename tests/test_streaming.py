@@ -8,6 +8,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import compare
 from matchlake.operators import players
@@ -244,3 +245,20 @@ def test_hourly_counts_of_closed_hours(spark, tables_dir):
     got = {r.start_hour: r.matches for r in ep.run_stream_hourly_match_counts(spark, tables_dir).collect()}
     closed = {h: n for h, n in hours.items() if h + timedelta(hours=1) <= latest - timedelta(hours=2)}
     assert got == closed and len(got) > 1
+
+
+def test_an_old_page_reads_only_its_own_part_of_the_state(spark, workdir):
+    state = T.StructType([T.StructField("match_seq_num", T.LongType()), T.StructField("page_id", T.LongType())])
+    root = os.path.join(workdir, "seen")
+    for batch_id, start in enumerate([5_000_000, 900_000_000, 901_000_000]):
+        rows = spark.range(start, start + 3_000_000, 1000).select(F.col("id").alias("match_seq_num"), F.lit(batch_id).cast("long").alias("page_id"))
+        common.write_state(rows, root, batch_id, "match_seq_num")
+    # One match from long ago among new ones.
+    found = spark.createDataFrame([(5_000_007,), (902_500_000,), (990_000_000,)], "match_seq_num long")
+    near = common.state_near(found, root, 3, state, "match_seq_num")
+    assert {f.split("stretch=")[1].split("/")[0] for f in near.inputFiles()} == {"5", "902"}
+    assert near.count() == 3000
+    # A batch that runs again does not see its own rows, and writes them once.
+    assert common.state_near(found, root, 2, state, "match_seq_num").count() == 2000
+    common.write_state(rows, root, 2, "match_seq_num")
+    assert common.state_near(found, root, 3, state, "match_seq_num").count() == 3000
