@@ -52,18 +52,6 @@ def _index() -> tuple[dict[tuple[str, str], int], np.ndarray, np.ndarray, list[f
     return numbers, counts, sizes, names
 
 
-def best_licence(pairs: list[tuple[str, str]], min_similarity: float = MIN_SIMILARITY) -> tuple[str, float] | None:
-    """The template most similar to a text as a whole (the first of equals) and its similarity, if that is high enough."""
-    # 2 * min(a, b) / (a + b) bounds the similarity of texts with a and b bigrams.
-    near = [(name, own, n) for name, own, n in _templates() if 2 * min(n, len(pairs)) >= min_similarity * (n + len(pairs)) - 1e-9]
-    if not near:
-        return None
-    counts = Counter(pairs)
-    scored = [(2 * (counts & own).total() / (len(pairs) + n), name) for name, own, n in near]
-    similarity, name = max(scored, key=lambda x: x[0])
-    return (name, similarity) if similarity >= min_similarity else None
-
-
 def _template_spans(ids: np.ndarray, allowed: np.ndarray, size: int, min_similarity: float) -> list[tuple[float, float, int, int]]:
     """(score, similarity, start, stop) of the best span from each start that can have one.
 

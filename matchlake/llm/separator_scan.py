@@ -9,8 +9,11 @@ block takes over the last separator before it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +21,9 @@ from pyspark.sql.window import Window
 BLOCK_TOKENS = 1 << 20
 BLOCKS_PER_TASK = 16
 
+#: Gives the store of a file and the file's path in it.
+Opener = Callable[[str], tuple[fs.FileSystem, str]]
+
 
 def separator_positions(block: Column, separator_id: int, width: int) -> Column:
     """Positions of the separator in a block of ids."""
@@ -30,29 +36,55 @@ def separator_positions(block: Column, separator_id: int, width: int) -> Column:
     return find.asNondeterministic()(block)
 
 
-def separators_in_file(file: Column, block: Column, separator_id: int, width: int, block_tokens: int) -> Column:
-    """Positions of the separator in a block of a file that the workers can open; nothing else of it is read."""
+def open_store(name: str) -> tuple[fs.FileSystem, str]:
+    """The store of a file that Spark names, and the file's path in it: a mounted disk, HDFS, S3, GCS or Azure."""
+    scheme, _, rest = name.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    place, _, path = rest.removeprefix("//").partition("/")
+    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{place}/")
+    return store, f"{root.rstrip('/')}/{path}"
+
+
+def can_read_ranges(name: str, opener: Opener) -> bool:
+    """Whether Arrow has a client for a file's store; without one, only Spark can read the file."""
+    try:
+        store, path = opener(name)
+        return store.get_file_info(path).is_file
+    except (OSError, ValueError, NotImplementedError):
+        return False
+
+
+def separators_in_file(file: Column, block: Column, separator_id: int, width: int, block_tokens: int, opener: Opener) -> Column:
+    """Positions of the separator in a block of a file; nothing else of it is read."""
+    size = block_tokens * width
 
     @F.arrow_udf("array<int>")
     def find(files: pa.Array, blocks: pa.Array) -> pa.Array:
         hits = []
         for name, number in zip(files.to_pylist(), blocks.to_pylist()):
-            ids = np.fromfile(name.removeprefix("file:"), f"<u{width}", block_tokens, offset=number * block_tokens * width)
+            store, path = opener(name)
+            with store.open_input_file(path) as f:
+                left = min(size, f.size() - number * size)
+                ids = np.frombuffer(f.read_at(left, number * size), f"<u{width}")
             hits.append(np.flatnonzero(ids == separator_id))
         return pa.array(hits, pa.list_(pa.int32()))
 
     return find.asNondeterministic()(file, block)
 
 
-def document_lengths(spark: SparkSession, path: str, separator_id: int, width: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def document_lengths(
+    spark: SparkSession, path: str, separator_id: int, width: int = 2, block_tokens: int = BLOCK_TOKENS, opener: Opener = open_store
+) -> DataFrame:
     """One row per document of the token files at path: file, start, n_tokens, ended.
 
     start counts the file's ids before the document; n_tokens leaves out the
     separator.  Ids after a file's last separator are one more document, with
     ended false.  Empty files have none; bytes after the last whole id raise an error.
 
-    Files under file: paths, mounted storage among them, can have any size.  In other
-    stores, which only Spark reads, a file is held by one task and can have up to 2 GB.
+    Files can have any size where opener, which workers call with a file's name, gives
+    a store that Arrow reads.  In stores that only Spark reads, a file is held by one
+    task and can have up to 2 GB.
     """
     files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file").where("length > 0")
     whole = F.when(F.col("length") % width == 0, F.col("length")).otherwise(F.raise_error(F.concat(F.lit("not whole ids: "), "file")).cast("long"))
@@ -61,11 +93,11 @@ def document_lengths(spark: SparkSession, path: str, separator_id: int, width: i
     shift = F.col("block").cast("long") * block_tokens
     stop = F.least(shift + block_tokens, "file_tokens").alias("stop")
     # Names and sizes alone; contents are not read for these.
-    listed = files.agg(F.min(F.col("file").startswith("file:")).alias("mounted"), F.sum(F.ceil(F.col("length") / (block_tokens * width))).alias("blocks")).first()
-    if listed["mounted"]:
+    listed = files.agg(F.min("file").alias("first"), F.sum(F.ceil(F.col("length") / (block_tokens * width))).alias("blocks")).first()
+    if listed["first"] and can_read_ranges(listed["first"], opener):
         tasks = max(min(listed["blocks"], spark.sparkContext.defaultParallelism), listed["blocks"] // BLOCKS_PER_TASK)
         blocks = files.select("file", file_tokens, F.explode(numbers).alias("block")).repartition(tasks, "file", "block")
-        hits = separators_in_file(F.col("file"), F.col("block"), separator_id, width, block_tokens)
+        hits = separators_in_file(F.col("file"), F.col("block"), separator_id, width, block_tokens, opener)
     else:
         cut = F.transform(numbers, lambda i: F.substring("content", i * (block_tokens * width) + 1, F.lit(block_tokens * width)))
         blocks = files.select("file", file_tokens, F.posexplode(cut).alias("block", "ids"))

@@ -8,20 +8,47 @@ from matchlake.llm.licence_templates import MIT, TEMPLATES
 from tests.llm.odd_rows import PROSE, documents, no_documents
 
 
-def dice(a, b):
-    return 2 * (Counter(a) & Counter(b)).total() / max(1, len(a) + len(b))
-
-
-def test_size_bounds_lose_no_template():
+def best_span(words, pairs):
+    """(score, start, stop, licence, similarity) of the best of all spans, compared with every template."""
+    best = (0, 0, 0, None, 0)
+    for (name, text), needed in zip(TEMPLATES, licences._index()[3]):
+        own = Counter(licences.bigrams(text))
+        size = own.total()
+        for start in range(len(pairs)):
+            seen, common = Counter(), 0
+            for stop in range(start, len(pairs)):
+                seen[pairs[stop]] += 1
+                common += seen[pairs[stop]] <= own[pairs[stop]]
+                similarity = 2 * common / (size + stop - start + 1)
+                if similarity >= 0.8 and common * similarity > best[0] + 1e-9 and needed <= set(words[start : stop + 2]):
+                    best = (common * similarity, start, stop + 1, name, similarity)
+    return best
+
+
+def all_licences(words):
+    """Licences and similarities in order: the best span, then those left of it and right of it."""
+    score, start, stop, name, similarity = best_span(words, list(zip(words, words[1:])))
+    if not score:
+        return []
+    return [*all_licences(words[:start]), (name, round(similarity, 9)), *all_licences(words[stop + 1 :])]
+
+
+def test_scan_equals_a_comparison_of_all_spans():
     r = random.Random(6)
-    for _ in range(300):
-        words = r.choice(TEMPLATES)[1].split()
-        for _ in range(r.randint(0, len(words) // 4)):
-            words[r.randrange(len(words))] = r.choice(["", "other", "the"])
-        pairs = licences.bigrams(" ".join(words))
-        best = max(dice(pairs, licences.bigrams(text)) for _, text in TEMPLATES)
-        found = licences.best_licence(pairs)
-        assert (found is None) == (best < 0.8) and (found is None or abs(found[1] - best) < 1e-12)
+    short = [text.split() for _, text in TEMPLATES if len(text.split()) < 30]
+    found = 0
+    for _ in range(40):
+        words = []
+        for _ in range(r.randint(1, 3)):
+            statement = list(r.choice(short))
+            for _ in range(r.randint(0, 2)):
+                statement[r.randrange(len(statement))] = r.choice(["other", "the"])
+            words += PROSE.split()[: r.randint(0, 6)] + statement
+        text = " ".join(words)
+        want = all_licences(licences.WORD.findall(text.lower()))
+        assert [(x["licence"], round(x["similarity"], 9)) for x in licences.scan_text(text)] == want, text
+        found += len(want)
+    assert found > 40
 
 
 def test_licences_within_documents(spark):

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyarrow import fs
 from tokenizers import Tokenizer
 
 from matchlake.llm import separator_scan, token_blocks
@@ -107,6 +108,28 @@ def test_a_store_that_only_spark_reads(spark, workdir):
     assert [(r.start, r.n_tokens, r.ended) for r in rows] == [(0, 1, True), (2, 2, True), (5, 1, False)]
 
 
+def test_blocks_of_a_file_in_another_store(spark, workdir):
+    """A store with a name of its own, which Spark and the workers each reach by their own client."""
+    ids = np.full(10_000, 5, "<u2")
+    ids[[70, 4_000, 9_998]] = 9
+    ids.tofile(os.path.join(workdir, "ids"))
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.blocks.link./ids", f"file:{workdir}")
+
+    def opener(name):
+        return fs.SubTreeFileSystem(workdir, fs.LocalFileSystem()), name.removeprefix("viewfs://blocks/ids/")
+
+    found = separator_scan.document_lengths(spark, "viewfs://blocks/ids", 9, block_tokens=500, opener=opener)
+    assert [(r.start, r.n_tokens, r.ended) for r in found.orderBy("start").collect()] == [(0, 70, True), (71, 3929, True), (4001, 5997, True), (9999, 1, False)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "substring(content" not in plan and "Repartition" in plan
+
+
+def test_names_of_stores():
+    store, path = separator_scan.open_store("file:/data/a b")
+    assert isinstance(store, fs.LocalFileSystem) and path == "/data/a b"
+    assert not separator_scan.can_read_ranges("viewfs://tokens/ids/a", separator_scan.open_store)
+
+
 def test_half_an_id_is_an_error(spark, workdir):
     with open(os.path.join(workdir, "odd"), "wb") as f:
         f.write(b"\x01\x00\x02")
