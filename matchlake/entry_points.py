@@ -492,9 +492,7 @@ def run_load_match_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_build_match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per match from stored rows, the archive and landed pages, with its origin."""
     return store.build_match_history(
-        tables.match_records(spark, tables_dir),
-        run_load_match_store(spark, tables_dir),
-        store.latest_page_copies(tables.api_pages(spark, tables_dir)),
+        _records(spark, tables_dir), tables.match_lines(spark, tables_dir), tables.api_pages(spark, tables_dir)
     )
 
 

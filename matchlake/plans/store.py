@@ -155,54 +155,45 @@ def latest_page_copies(pages: DataFrame) -> DataFrame:
     return typed_page_matches(best.select("b.*"))
 
 
-def merge_matches(records: DataFrame, page_matches: DataFrame) -> DataFrame:
-    """Upsert page matches into typed records by sequence number.
-
-    A number present in the pages takes the page copy; any other number keeps
-    its stored row, repeated identical rows collapsing to one.  Both sides are
-    unioned with a rank and reduced per number in one aggregate, so the page
-    side is computed once and the table is shuffled once (with a partial,
-    map-side step that collapses copies before the shuffle).
+def _one_row_each(records: DataFrame, ok: DataFrame, pages: DataFrame) -> DataFrame:
+    """One typed row per sequence number of any source, with the source's name as origin.
+
+    The latest landed page copy comes before the smallest archived line, and that before
+    the stored record, repeated rows collapsing to one.  Each source has its own column in
+    one aggregate, so whole rows are shuffled once, and only texts that win are parsed.
     """
-    row = F.struct(*MATCH_COLUMNS)
-    both = records.select(row.alias("r"), F.lit(0).alias("_rank")).unionByName(
-        page_matches.select(row.alias("r"), F.lit(1).alias("_rank"))
+    elems = page_elements(pages).where(F.col("match_id").isNotNull() & F.col("match_seq_num").isNotNull())
+    rows = (
+        records.select(F.col("match_seq_num").alias("seq"), F.struct(*MATCH_COLUMNS).alias("stored"))
+        .unionByName(ok.select(F.col("match_seq_num").alias("seq"), "line"), True)
+        .unionByName(elems.select(F.col("match_seq_num").alias("seq"), "match", F.struct("landed_at", "page_id", "position").alias("landing")), True)
     )
-    best = both.groupBy(F.col("r.match_seq_num").alias("_seq")).agg(
-        F.max_by("r", "_rank").alias("r")
+    best = rows.groupBy("seq").agg(
+        F.first("stored", ignorenulls=True).alias("stored"), F.min("line").alias("line"), F.max_by("match", "landing").alias("match")
     )
-    return best.select("r.*")
+    origin = F.when(F.col("match").isNotNull(), "page").when(F.col("line").isNotNull(), "archive").otherwise("store")
+    text = F.coalesce("match", "line")
+    typed = typed_rows(best.select("stored", origin.alias("origin"), text.alias("text")), "text", "stored", "origin")
+    taken = [F.when(F.col("origin") == "store", F.col(f"stored.{c}")).otherwise(F.col(c)).alias(c) for c in MATCH_COLUMNS]
+    return typed.select(*taken, "origin")
 
 
 def merge_pages_into_store(records: DataFrame, pages: DataFrame) -> DataFrame:
     """Typed records with the latest landed copy of every page match upserted."""
-    return merge_matches(records, latest_page_copies(pages))
+    no_lines = records.sparkSession.createDataFrame([], "match_seq_num long, line string")
+    return _one_row_each(records, no_lines, pages).drop("origin")
 
 
-def build_match_history(records: DataFrame, archived: DataFrame, page_matches: DataFrame) -> DataFrame:
-    """One typed row per sequence number of any source, with the source's name as origin.
-
-    A page match comes before an archived one, and that before a stored record; whole
-    rows are taken, never single fields.
-    """
-    row = F.struct(*MATCH_COLUMNS)
-    sources = [("store", records), ("archive", archived), ("page", page_matches)]
-    ranked = [
-        df.select(row.alias("r"), F.lit(name).alias("origin"), F.lit(rank).alias("rank"))
-        for rank, (name, df) in enumerate(sources)
-    ]
-    best = (
-        ranked[0].unionByName(ranked[1]).unionByName(ranked[2])
-        .groupBy(F.col("r.match_seq_num").alias("seq"))
-        .agg(F.max_by(F.struct("r", "origin"), "rank").alias("b"))
-    )
-    return best.select("b.r.*", "b.origin")
+def build_match_history(records: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored records, archive lines and landed pages as one typed table, with the source of each row as origin."""
+    ok, _ = _ok_archive_lines(lines)
+    return _one_row_each(records, ok, pages)
 
 
 def run_build_match_history(records: DataFrame, lines: DataFrame, pages: DataFrame, out_dir: str) -> DataFrame:
     """Write the history, which later pages can be merged into, and the quarantine of lines that are not ok."""
     ok, bad = _ok_archive_lines(lines, once=True)
-    history = build_match_history(records, typed_rows(smallest_copy(ok), "line"), latest_page_copies(pages))
+    history = _one_row_each(records, ok, pages)
     write_table(history, os.path.join(out_dir, "matches"))
     write_table(bad, os.path.join(out_dir, "quarantine"))
     return records.sparkSession.read.parquet(os.path.join(out_dir, "matches"))

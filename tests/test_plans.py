@@ -64,3 +64,9 @@ def test_copies_are_removed_from_narrow_rows(spark, sf001, name):
     plan = _plan(getattr(ep, f"run_{name}")(spark, sf001))
     assert "SortAggregate" not in plan
     assert not re.search(r"Arguments: hashpartitioning[^\n]*\n[^\n]*players", plan)
+
+
+@pytest.mark.parametrize("name", ["merge_pages_into_store", "build_match_history"])
+def test_whole_rows_are_shuffled_once(spark, sf001, name):
+    plan = _plan(getattr(ep, f"run_{name}")(spark, sf001))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
