@@ -64,12 +64,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the checkpoint folder for one run of one job."""
-    base = ensure_checkpoint_dir(spark)
-    path = os.path.join(base, "matchlake", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new, unused path under the checkpoint folder for one run of one job; Spark makes the folder as it writes."""
+    return os.path.join(ensure_checkpoint_dir(spark), "matchlake", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def written_table(df, purpose: str):
