@@ -47,3 +47,22 @@ def test_skills_equal_a_dense_solve(spark, data_root, folder):
 def test_no_matches(spark, data_root):
     matches = tables.match_records(spark, os.path.join(data_root, "sf0.001"), ("account_id", "player_slot"))
     assert skill.match_skill_ratings(matches.limit(0)).count() == 0
+
+
+def test_skills_do_not_depend_on_blocks_and_players_may_keep_together(spark):
+    """Made-up matches: two friends who always play side by side, and many strangers."""
+    rows = []
+    for n in range(300):
+        friends = [(1, 0), (2, 1)] if n % 3 else [(1, 128), (2, 129)]
+        rows.append((n, n % 4 > 0, 0, [*friends, (100 + n % 40, 2), (200 + n % 7, 130), None, (4294967295, 3)]))
+    rows.append((300, True, 0, []))
+    made = spark.createDataFrame(
+        rows + rows[:9], "match_seq_num long, radiant_win boolean, lobby_type int, players array<struct<account_id: long, player_slot: int>>"
+    )
+    want = _best_skills(made.collect())
+    for block_places in (200, 10**6):
+        got = {r.match_seq_num: (r.named_players, r.skill) for r in skill.match_skill_ratings(made, block_places).collect()}
+        assert got.keys() == want.keys()
+        for seq, (n, level) in want.items():
+            assert got[seq][0] == n
+            assert got[seq][1] == level if level is None else abs(got[seq][1] - level) <= 0.0002 * level
