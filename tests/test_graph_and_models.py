@@ -4,6 +4,7 @@ brute-force or exact versions."""
 import os
 
 import numpy as np
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from matchlake import entry_points as ep
@@ -184,3 +185,11 @@ def test_very_large_hero_id(spark, sf001):
     got = {r.hero_id: r for r in ratings.hero_strength_rating(recs.withColumn("players", renamed)).collect()}
     assert got.keys() == want.keys() - {1} | {big}
     assert abs(got[big].rating - want[1].rating) < 1e-3 and got[big].games == want[1].games
+
+
+def test_drafts_are_stored_by_the_heroes_in_them(spark, sf001):
+    recs = tables.match_records(spark, sf001, ("hero_id", "player_slot"))
+    drafts = ratings.draft_features(recs, ratings.hero_ids(recs), "radiant_win")
+    assert all(isinstance(r.features, SparseVector) for r in drafts.limit(50).collect())
+    plan = drafts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate inline" in plan  # lineups are made before heroes are counted in them
