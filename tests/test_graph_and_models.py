@@ -8,6 +8,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from matchlake import entry_points as ep
+from matchlake.functions.columns import lineup_used
 from matchlake.operators import components, lineups, ratings
 from matchlake.sources import tables
 
@@ -193,3 +194,18 @@ def test_drafts_are_stored_by_the_heroes_in_them(spark, sf001):
     assert all(isinstance(r.features, SparseVector) for r in drafts.limit(50).collect())
     plan = drafts._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate inline" in plan  # lineups are made before heroes are counted in them
+
+
+def test_matches_to_score_are_read_once(spark, sf001):
+    recs = tables.match_records(spark, sf001, ("hero_id", "player_slot"))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(number):
+        read.add(1)
+        return number
+
+    numbered = tables.distinct_matches(recs).where(lineup_used()).limit(200).localCheckpoint()
+    marked = numbered.withColumn("lobby_type", counted.asNondeterministic()("lobby_type").cast("int"))
+    scored, _, _ = ratings.train_and_score(recs, marked)
+    assert scored.count() == read.value == 200
